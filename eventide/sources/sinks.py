@@ -32,3 +32,57 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def append_text_lines(lines: DataFrame, path: str) -> None:
     """Append the single string column of ``lines`` to the text folder ``path``."""
     lines.write.mode("append").text(path)
+
+
+def _filesystem(spark, path: str):
+    """Hadoop FileSystem and Path for ``path`` (works for local, HDFS and object stores)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def list_numbered(spark, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``path`` that hold a
+    finished write (a ``_SUCCESS`` marker), ascending."""
+    fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest_version(spark, path: str) -> int | None:
+    """Highest finished version of the versioned table at ``path``."""
+    versions = list_numbered(spark, path, "version")
+    return versions[-1] if versions else None
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/version={version:06d}"
+
+
+def read_latest(spark, path: str, schema: str):
+    """Latest version of the versioned table at ``path``, or None when empty."""
+    v = latest_version(spark, path)
+    if v is None:
+        return None
+    return spark.read.schema(schema).parquet(version_path(path, v))
+
+
+def write_next_version(spark, df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the table at ``path``.
+
+    Readers only see finished versions, so a job may read the current
+    version and write its merge as the next one without ever overwriting a
+    path it is reading from.
+    """
+    current = latest_version(spark, path)
+    target = version_path(path, (current or 0) + 1)
+    df.write.mode("overwrite").parquet(target)
+    return target

@@ -68,4 +68,11 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and not fs.getFileStatus(jpath).isDirectory():
+        # A table stored as one file: stream its folder, keeping only that file.
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        path = jpath.getParent().toString()
     return reader.parquet(path)

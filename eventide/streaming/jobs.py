@@ -1,3 +1,442 @@
-STREAM_STATISTICS_SQL = STREAM_LATE_TABLE_SQL = STREAM_DAILY_STATS_SQL = STREAM_RUNNING_STATS_SQL = ""
-def sensor_stream_job(*a): pass
-stream_late_readings = stream_daily_stats = stream_running_stats = stream_message_ingest = stream_partial_merge = sensor_stream_job
+"""The live job and its branches as Structured Streaming queries.
+
+Messages are read as a file stream with a fixed schema and de-duplicated on
+``msg_id`` by Spark's streaming ``dropDuplicates`` (its state lives in the
+checkpoint, so a message seen in any earlier micro-batch, or before a
+restart, adds nothing). Each micro-batch then runs the batch operators
+through ``foreachBatch`` with a little state carried in storage:
+
+* per sensor, the greatest event time seen so far, which decides lateness
+  together with the batch's own arrival order;
+* the on-time readings of each sensor's open window (the one holding its
+  greatest event time - every older window is closed), which are released
+  when a later reading closes the window.
+
+Every output of batch ``N`` goes to its own ``batch_id=N`` folder in
+overwrite mode, and the state of batch ``N`` is read from the newest
+finished state folder before ``N``. A batch replayed after a failure
+therefore rewrites exactly what it wrote before, and the tables read back
+are the same whatever the micro-batch boundaries.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.functions.timecols import utc_day
+from eventide.operators import ingest, lateness, partials, stats
+from eventide.operators.upsert import latest_per_key
+from eventide.plans.core import READINGS_SQL
+from eventide.plans.jobs import late_text_lines, readings_text_lines
+from eventide.session import fresh_dir
+from eventide.sources.sinks import list_numbered
+from eventide.sources.tables import read_table, stream_table, table_path
+
+STATE_SCHEMA = (
+    "kind STRING, sensor_id BIGINT, max_ts TIMESTAMP, msg_id BIGINT, ts TIMESTAMP, "
+    "value INT, received_at TIMESTAMP, window_start TIMESTAMP"
+)
+
+
+def _batch_dir(root: str, name: str, batch_id: int) -> str:
+    return os.path.join(root, name, f"batch_id={batch_id}")
+
+
+def _write(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet") -> None:
+    df.write.mode("overwrite").format(fmt).save(_batch_dir(root, name, batch_id))
+
+
+def _read_log(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    path = os.path.join(root, name)
+    if not list_numbered(spark, path, "batch_id"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+class SensorStreamBatch:
+    """The work of one micro-batch of the live job (used by ``foreachBatch``)."""
+
+    def __init__(self, sensors: DataFrame, out: str):
+        self.sensors = sensors
+        self.out = out
+
+    def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        root = os.path.join(self.out, "state")
+        earlier = [b for b in list_numbered(spark, root, "batch_id") if b < batch_id]
+        if not earlier:
+            return spark.createDataFrame([], STATE_SCHEMA)
+        return spark.read.schema(STATE_SCHEMA).parquet(_batch_dir(self.out, "state", earlier[-1]))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        msgs = ingest.classify_messages(batch, self.sensors).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._run(spark, msgs, batch_id)
+        finally:
+            msgs.unpersist()
+
+    def _run(self, spark: SparkSession, msgs: DataFrame, batch_id: int) -> None:
+        _write(
+            msgs.where(F.col("reason").isNotNull()).select("msg_id", "queue", "received_at", "reason"),
+            self.out,
+            "rejects",
+            batch_id,
+        )
+        readings = msgs.where(F.col("reason").isNull()).select(
+            "msg_id", "sensor_id", "ts", "value", "received_at"
+        )
+        _write(readings_text_lines(readings).select("line"), self.out, "readings_text", batch_id, "text")
+
+        state = self._previous_state(spark, batch_id)
+        carried = state.where(F.col("kind") == "max").select(
+            "sensor_id", F.col("max_ts").alias("carried_max")
+        )
+        pending = state.where(F.col("kind") == "pending").select(
+            "msg_id", "sensor_id", "ts", "value", "received_at", "window_start"
+        )
+
+        within = lateness.classify_lateness(readings).join(carried, "sensor_id", "left")
+        classified = within.withColumn(
+            "is_late",
+            F.col("is_late") | F.coalesce(F.col("window_end") <= F.col("carried_max"), F.lit(False)),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            late = classified.where(F.col("is_late")).select(
+                "sensor_id", F.col("ts").alias("time"), "value", "received_at", "msg_id"
+            )
+            _write(late, self.out, "late_log", batch_id)
+            _write(late_text_lines(classified).select("line"), self.out, "late_text", batch_id, "text")
+
+            batch_max = readings.groupBy("sensor_id").agg(F.max("ts").alias("batch_max"))
+            new_max = carried.join(batch_max, "sensor_id", "full_outer").select(
+                "sensor_id", F.greatest("carried_max", "batch_max").alias("max_ts")
+            )
+            cols = ["msg_id", "sensor_id", "ts", "value", "received_at", "window_start"]
+            candidates = (
+                classified.where(~F.col("is_late"))
+                .select(*cols)
+                .unionByName(pending)
+                .join(new_max, "sensor_id")
+                .withColumn(
+                    "closed",
+                    (F.col("window_start") + F.expr("INTERVAL 6 HOURS")) <= F.col("max_ts"),
+                )
+                .withColumn("is_late", F.lit(False))
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            try:
+                closing = candidates.where(F.col("closed"))
+                window_rows = stats.window_stats(closing)
+                _write(window_rows, self.out, "stats_log", batch_id)
+                _write(stats.running_window_stats(closing), self.out, "running_log", batch_id)
+                daily = stats.summarize(
+                    closing.withColumn("day", utc_day(F.col("ts"))), ["sensor_id", "day"]
+                ).drop("avg")
+                _write(daily, self.out, "daily_log", batch_id)
+                still_open = candidates.where(~F.col("closed")).select(
+                    F.lit("pending").alias("kind"),
+                    "sensor_id",
+                    F.lit(None).cast("timestamp").alias("max_ts"),
+                    *cols[:1],
+                    *cols[2:],
+                )
+                maxima = new_max.select(
+                    F.lit("max").alias("kind"),
+                    "sensor_id",
+                    "max_ts",
+                    *[F.lit(None).cast(t).alias(c) for c, t in [
+                        ("msg_id", "bigint"), ("ts", "timestamp"), ("value", "int"),
+                        ("received_at", "timestamp"), ("window_start", "timestamp"),
+                    ]],
+                )
+                _write(maxima.unionByName(still_open), self.out, "state", batch_id)
+            finally:
+                candidates.unpersist()
+        finally:
+            classified.unpersist()
+
+
+def start_sensor_stream(
+    spark: SparkSession,
+    source: str,
+    sensors: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Start the live job over the Parquet landing folder ``source``."""
+    stream = stream_table(spark, source, "queue_messages", max_files_per_trigger)
+    writer = (
+        stream.dropDuplicates(["msg_id"])
+        .writeStream.foreachBatch(SensorStreamBatch(sensors, out))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def statistics_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current statistics: one row per closed sensor window (latest write wins)."""
+    log = _read_log(
+        spark,
+        out,
+        "stats_log",
+        "sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, count BIGINT, "
+        "avg DOUBLE, batch_id INT",
+    )
+    return latest_per_key(
+        log, ["sensor_id", "window_start"], F.col("batch_id"), ["sum", "min", "max", "avg"]
+    )
+
+
+def late_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current late table: one row per (sensor_id, time), last arrival winning."""
+    log = _read_log(
+        spark,
+        out,
+        "late_log",
+        "sensor_id BIGINT, time TIMESTAMP, value INT, received_at TIMESTAMP, msg_id BIGINT, batch_id INT",
+    )
+    return latest_per_key(log, ["sensor_id", "time"], lateness.arrival_key(), ["value"])
+
+
+def daily_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current daily table: the day partials of all closed windows, merged."""
+    log = _read_log(
+        spark,
+        out,
+        "daily_log",
+        "sensor_id BIGINT, day DATE, sum BIGINT, min INT, max INT, count BIGINT, batch_id INT",
+    )
+    return stats.with_avg(stats.merge_partial_stats(log, ["sensor_id", "day"]))
+
+
+def running_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Running rows released so far, one per on-time reading of a closed window."""
+    log = _read_log(
+        spark,
+        out,
+        "running_log",
+        "msg_id BIGINT, sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, "
+        "count BIGINT, avg DOUBLE, batch_id INT",
+    )
+    return log.drop("batch_id")
+
+
+def _run_sensor_stream(spark: SparkSession, root: str, name: str) -> str:
+    work = fresh_dir(spark, name)
+    out = os.path.join(work, "tables")
+    query = start_sensor_stream(
+        spark,
+        table_path(root, "queue_messages"),
+        read_table(spark, root, "sensors"),
+        out,
+        os.path.join(work, "checkpoint"),
+    )
+    query.awaitTermination()
+    return out
+
+
+def sensor_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live job over the message history; return the statistics table."""
+    return statistics_table(spark, _run_sensor_stream(spark, root, "sensor_stream"))
+
+
+def stream_late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live job; return the late table it keeps."""
+    return late_table(spark, _run_sensor_stream(spark, root, "stream_late_readings"))
+
+
+def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live job; return the daily table over closed windows."""
+    return daily_table(spark, _run_sensor_stream(spark, root, "stream_daily_stats"))
+
+
+def stream_running_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live job; return the running rows released at window close."""
+    return running_rows(spark, _run_sensor_stream(spark, root, "stream_running_stats"))
+
+
+class IngestBatch:
+    """One micro-batch of the continuous ingest: readings and rejects."""
+
+    def __init__(self, sensors: DataFrame, out: str):
+        self.sensors = sensors
+        self.out = out
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        msgs = ingest.classify_messages(batch, self.sensors, keep_payload=True).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            _write(
+                msgs.where(F.col("reason").isNull()).select(
+                    "msg_id", "sensor_id", "ts", "value", "received_at"
+                ),
+                self.out,
+                "readings",
+                batch_id,
+            )
+            _write(
+                msgs.where(F.col("reason").isNotNull()).select(
+                    "msg_id", "queue", "received_at", "payload", "reason"
+                ),
+                self.out,
+                "rejects",
+                batch_id,
+            )
+        finally:
+            msgs.unpersist()
+
+
+def start_message_ingest(
+    spark, source: str, sensors: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None
+):
+    """Start the continuous ingest over the landing folder ``source``."""
+    stream = stream_table(spark, source, "queue_messages", max_files_per_trigger)
+    return (
+        stream.dropDuplicates(["msg_id"])
+        .writeStream.foreachBatch(IngestBatch(sensors, out))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def ingested_readings(spark: SparkSession, out: str) -> DataFrame:
+    return _read_log(
+        spark,
+        out,
+        "readings",
+        "msg_id BIGINT, sensor_id BIGINT, ts TIMESTAMP, value INT, received_at TIMESTAMP, batch_id INT",
+    ).drop("batch_id")
+
+
+def stream_message_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the message history as a stream; return the readings table."""
+    work = fresh_dir(spark, "stream_message_ingest")
+    out = os.path.join(work, "tables")
+    start_message_ingest(
+        spark,
+        table_path(root, "queue_messages"),
+        read_table(spark, root, "sensors"),
+        out,
+        os.path.join(work, "checkpoint"),
+    ).awaitTermination()
+    return ingested_readings(spark, out)
+
+
+class PartialMergeBatch:
+    """One micro-batch of gateway shipments: quarantine and mergeable rows."""
+
+    def __init__(self, out: str):
+        self.out = out
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        classified = partials.classify_partials(batch)
+        _write(
+            classified.where(F.col("reason").isNotNull()).select(
+                "partial_id", "gateway", "sensor_id", "window_start", "count", "reason"
+            ),
+            self.out,
+            "partial_rejects",
+            batch_id,
+        )
+        rows = classified.where(F.col("reason").isNull())
+        merged = rows.groupBy("sensor_id", "window_start").agg(
+            F.sum("sum").alias("sum"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+            F.sum("count").alias("count"),
+            F.max(F.struct("last_arrival", "last_ts", "partial_id")).alias("label_key"),
+        )
+        _write(merged, self.out, "partial_log", batch_id)
+
+
+def start_partial_merge(spark, source: str, out: str, checkpoint: str, max_files_per_trigger=None):
+    """Start merging gateway shipments from the landing folder ``source``."""
+    stream = stream_table(spark, source, "gateway_partials", max_files_per_trigger)
+    return (
+        stream.dropDuplicates(["partial_id"])
+        .writeStream.foreachBatch(PartialMergeBatch(out))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def merged_partials_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current merged gateway rows: per-batch merges combined once more."""
+    log = _read_log(
+        spark,
+        out,
+        "partial_log",
+        "sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, count BIGINT, "
+        "label_key STRUCT<last_arrival: TIMESTAMP, last_ts: TIMESTAMP, partial_id: BIGINT>, batch_id INT",
+    )
+    merged = log.groupBy("sensor_id", "window_start").agg(
+        F.sum("sum").alias("sum"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.sum("count").alias("count"),
+        F.max("label_key").alias("label_key"),
+    )
+    return merged.select(
+        "sensor_id",
+        "window_start",
+        "sum",
+        "min",
+        "max",
+        "count",
+        (F.col("sum") / F.col("count")).cast("double").alias("avg"),
+        F.col("label_key.last_ts").alias("label_ts"),
+    )
+
+
+def stream_partial_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge gateway shipments as a stream; return the merged rows."""
+    work = fresh_dir(spark, "stream_partial_merge")
+    out = os.path.join(work, "tables")
+    start_partial_merge(
+        spark, table_path(root, "gateway_partials"), out, os.path.join(work, "checkpoint")
+    ).awaitTermination()
+    return merged_partials_table(spark, out)
+
+
+_CLOSED = READINGS_SQL + """
+, newest AS (SELECT sensor_id, max(window_start) AS last_window FROM windowed GROUP BY sensor_id),
+closed AS (SELECT l.* FROM lateness l JOIN newest n USING (sensor_id)
+           WHERE NOT l.is_late AND l.window_start < n.last_window)
+"""
+
+STREAM_STATISTICS_SQL = _CLOSED + """
+SELECT sensor_id, window_start, CAST(sum(value) AS BIGINT) AS sum, min(value) AS min,
+       max(value) AS max, CAST(sum(value) AS DOUBLE) / count(*) AS avg
+FROM closed GROUP BY sensor_id, window_start
+"""
+
+STREAM_LATE_TABLE_SQL = READINGS_SQL + """
+SELECT sensor_id, ts AS time, arg_max(value, (received_at, msg_id)) AS value
+FROM lateness WHERE is_late GROUP BY sensor_id, ts
+"""
+
+STREAM_DAILY_STATS_SQL = _CLOSED + """
+SELECT sensor_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, CAST(sum(value) AS BIGINT) AS sum,
+       min(value) AS min, max(value) AS max, count(*) AS count, CAST(sum(value) AS DOUBLE) / count(*) AS avg
+FROM closed GROUP BY ALL
+"""
+
+STREAM_RUNNING_STATS_SQL = _CLOSED + """
+SELECT msg_id, sensor_id, window_start,
+  CAST(sum(value) OVER w AS BIGINT) AS sum, min(value) OVER w AS min, max(value) OVER w AS max,
+  count(*) OVER w AS count, CAST(sum(value) OVER w AS DOUBLE) / count(*) OVER w AS avg
+FROM closed
+WINDOW w AS (PARTITION BY sensor_id, window_start ORDER BY received_at, msg_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

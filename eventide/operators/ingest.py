@@ -80,6 +80,13 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     )
 
 
+def routed_readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Valid, routed readings before de-duplication (landed copies repeat)."""
+    decoded = decode_messages(messages).where(F.col("reason").isNull())
+    routed = decoded.join(registered_queues(sensors), "queue", "inner")
+    return routed.select("msg_id", "sensor_id", "ts", "value", "received_at")
+
+
 def readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     """Typed readings: ``msg_id, sensor_id, ts, value, received_at``.
 
@@ -87,11 +94,7 @@ def readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     registered. Out-of-range values, retired sensors, error codes and late
     arrivals all stay readings.
     """
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
-    routed = decoded.join(registered_queues(sensors), "queue", "inner")
-    return routed.select("msg_id", "sensor_id", "ts", "value", "received_at").dropDuplicates(
-        ["msg_id"]
-    )
+    return routed_readings(messages, sensors).dropDuplicates(["msg_id"])
 
 
 def payload_rejects(messages: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -36,6 +36,20 @@ def arrival_key() -> Column:
     return F.struct(F.col("received_at").alias("at"), F.col("msg_id").alias("id"))
 
 
+def arrival_rank() -> Column:
+    """Arrival position as one exact number, ordered like :func:`arrival_key`.
+
+    ``received_at`` in microseconds times 10^20 plus ``msg_id`` shifted to be
+    non-negative (below 2^64 < 10^20) fits DECIMAL(38, 0). A single numeric
+    key keeps min/max in hash aggregation, where a struct key would force a
+    sort-based aggregate.
+    """
+    return F.expr(
+        "CAST(CAST(unix_micros(received_at) AS DECIMAL(38,0)) * 100000000000000000000BD"
+        " + (CAST(msg_id AS DECIMAL(38,0)) + 9223372036854775808BD) AS DECIMAL(38,0))"
+    )
+
+
 def assign_windows(readings: DataFrame, length_ms: int = SIX_HOURS_MS) -> DataFrame:
     """Add the epoch-aligned tumbling window ``[window_start, window_end)`` of ``ts``."""
     start = floor_to_window(F.col("ts"), length_ms)
@@ -49,7 +63,7 @@ def window_closers(windowed: DataFrame) -> DataFrame:
     reading in a later window of the same sensor; null for the newest window.
     """
     firsts = windowed.groupBy("sensor_id", "window_start").agg(
-        F.min(arrival_key()).alias("first_arrival")
+        F.min(arrival_rank()).alias("first_arrival")
     )
     later = (
         Window.partitionBy("sensor_id")
@@ -61,17 +75,46 @@ def window_closers(windowed: DataFrame) -> DataFrame:
     )
 
 
-def classify_lateness(readings: DataFrame, length_ms: int = SIX_HOURS_MS) -> DataFrame:
+DEFAULT_SALT_BUCKETS = 16
+
+
+def classify_lateness(
+    readings: DataFrame,
+    length_ms: int = SIX_HOURS_MS,
+    deduplicate: bool = False,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
     """Readings with ``window_start``, ``window_end``, ``is_late`` and ``window_closed``.
 
     ``window_closed`` is true when the sensor has any reading in a later
     window, so the window would have been emitted by a stream that saw the
     whole input; each sensor's newest window is the one still open.
+
+    With ``deduplicate`` the input may repeat a ``msg_id`` (landed copies)
+    and one row per ``msg_id`` is kept. The earliest arrival per window is
+    taken from the raw rows (copies do not change a minimum), and the rows
+    are shuffled once, by (sensor_id, window_start, salt) with the salt a
+    hash of ``msg_id`` modulo ``salt_buckets``: copies meet in one task for
+    de-duplication, the join to the window table needs no further shuffle,
+    and a hot sensor window is spread over ``salt_buckets`` tasks.
     """
     windowed = assign_windows(readings, length_ms)
     closers = window_closers(windowed)
-    joined = windowed.join(closers, ["sensor_id", "window_start"], "inner")
-    is_late = F.coalesce(arrival_key() > F.col("closed_by"), F.lit(False))
+    keys = ["sensor_id", "window_start"]
+    if deduplicate:
+        salt = F.pmod(F.xxhash64("msg_id"), F.lit(int(salt_buckets)))
+        rows = (
+            windowed.withColumn("_salt", salt)
+            .repartition(*keys, "_salt")
+            .dropDuplicates([*keys, "_salt", "msg_id"])
+        )
+        salted = closers.withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(int(salt_buckets) - 1).cast("bigint")))
+        )
+        joined = rows.join(salted, [*keys, "_salt"], "inner").drop("_salt")
+    else:
+        joined = windowed.join(closers, keys, "inner")
+    is_late = F.coalesce(arrival_rank() > F.col("closed_by"), F.lit(False))
     return joined.select(
         *[c for c in windowed.columns],
         is_late.alias("is_late"),

@@ -19,8 +19,9 @@ def readings_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified_of(spark: SparkSession, root: str, length_ms: int = SIX_HOURS_MS) -> DataFrame:
-    """Readings with their window and lateness."""
-    return lateness.classify_lateness(readings_of(spark, root), length_ms)
+    """Readings (one per msg_id) with their window and lateness, in one shuffle."""
+    routed = ingest.routed_readings(messages_of(spark, root), read_table(spark, root, "sensors"))
+    return lateness.classify_lateness(routed, length_ms, deduplicate=True)
 
 
 def decode_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.payload import decode_columns
+from eventide.functions.payload import decode_columns, reading_columns
 
 
 def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -72,18 +72,22 @@ def classify_messages(
     return routed.dropDuplicates(["msg_id"])
 
 
+def valid_readings(messages: DataFrame) -> DataFrame:
+    """``msg_id, queue, received_at, ts, value`` of rows with a valid payload."""
+    cols = reading_columns(F.col("payload"))
+    return messages.where(cols["valid"]).select(
+        "msg_id", "queue", "received_at", cols["ts"].alias("ts"), cols["value"].alias("value")
+    )
+
+
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Valid payloads as ``msg_id, queue, received_at, ts, value``; queue unchecked."""
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
-    return decoded.select("msg_id", "queue", "received_at", "ts", "value").dropDuplicates(
-        ["msg_id"]
-    )
+    return valid_readings(messages).dropDuplicates(["msg_id"])
 
 
 def routed_readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     """Valid, routed readings before de-duplication (landed copies repeat)."""
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
-    routed = decoded.join(registered_queues(sensors), "queue", "inner")
+    routed = valid_readings(messages).join(registered_queues(sensors), "queue", "inner")
     return routed.select("msg_id", "sensor_id", "ts", "value", "received_at")
 
 

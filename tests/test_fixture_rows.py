@@ -148,3 +148,19 @@ def test_records_text(spark):
 def test_bucket_sign(spark, value, bucket):
     df = spark.createDataFrame([(value,)], "value INT")
     assert df.select(stats.value_bucket(F.col("value"))).first()[0] == bucket
+
+
+def test_fast_validity_agrees_with_reasons(spark):
+    from eventide.functions.payload import decode_columns, reading_columns
+
+    df = spark.createDataFrame([(p,) for p, _ in PAYLOADS], "payload BINARY")
+    slow = decode_columns(F.col("payload"))
+    fast = reading_columns(F.col("payload"))
+    rows = df.select(
+        slow["reason"].isNull().alias("ok"),
+        fast["valid"].alias("valid"),
+        slow["value"].eqNullSafe(F.when(fast["valid"], fast["value"])).alias("same_value"),
+        F.unix_millis(slow["ts"]).eqNullSafe(F.when(fast["valid"], F.unix_millis(fast["ts"]))).alias("same_ts"),
+    ).collect()
+    for (payload, _), r in zip(PAYLOADS, rows):
+        assert r["ok"] == r["valid"] and r["same_value"] and r["same_ts"], payload

@@ -440,3 +440,115 @@ FROM closed
 WINDOW w AS (PARTITION BY sensor_id, window_start ORDER BY received_at, msg_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def _hour(col: str):
+    from eventide.functions.timecols import floor_to_window
+
+    return floor_to_window(F.col(col), 3600 * 1000)
+
+
+class RowCountBatch:
+    """Rows per (queue, arrival hour) of one raw micro-batch, copies included."""
+
+    def __init__(self, out: str):
+        self.out = out
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("queue", _hour("received_at").alias("hour")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
+        _write(counts, self.out, "row_log", batch_id)
+
+
+class MessageCountBatch:
+    """Distinct new messages and rejects per (queue, arrival hour) of one batch."""
+
+    def __init__(self, sensors: DataFrame, out: str):
+        self.sensors = sensors
+        self.out = out
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        msgs = ingest.classify_messages(batch, self.sensors)
+        counts = msgs.groupBy("queue", _hour("received_at").alias("hour")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count("reason").alias("rejected")
+        )
+        _write(counts, self.out, "message_log", batch_id)
+
+
+def start_ingest_monitor(
+    spark, source: str, sensors: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None
+):
+    """Start the two counting streams over the landing folder ``source``.
+
+    Rows are counted on the raw stream; messages and rejects after Spark's
+    streaming de-duplication on ``msg_id``, so a repeat arriving in a later
+    micro-batch adds a row but not a message. Returns both queries.
+    """
+    raw = stream_table(spark, source, "queue_messages", max_files_per_trigger)
+    rows_q = (
+        raw.writeStream.foreachBatch(RowCountBatch(out))
+        .option("checkpointLocation", os.path.join(checkpoint, "rows"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    msgs_q = (
+        stream_table(spark, source, "queue_messages", max_files_per_trigger)
+        .dropDuplicates(["msg_id"])
+        .writeStream.foreachBatch(MessageCountBatch(sensors, out))
+        .option("checkpointLocation", os.path.join(checkpoint, "messages"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    return rows_q, msgs_q
+
+
+def ingest_monitor_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current counts per (queue, hour): per-batch counts added up."""
+    rows = _read_log(
+        spark, out, "row_log", "queue STRING, hour TIMESTAMP, row_count BIGINT, batch_id INT"
+    ).groupBy("queue", "hour").agg(F.sum("row_count").alias("row_count"))
+    msgs = _read_log(
+        spark,
+        out,
+        "message_log",
+        "queue STRING, hour TIMESTAMP, messages BIGINT, rejected BIGINT, batch_id INT",
+    ).groupBy("queue", "hour").agg(
+        F.sum("messages").alias("messages"), F.sum("rejected").alias("rejected")
+    )
+    joined = rows.join(msgs, ["queue", "hour"], "full_outer")
+    return joined.select(
+        "queue",
+        "hour",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+    )
+
+
+def stream_ingest_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Count the message history as it streams in; return the hourly counts."""
+    work = fresh_dir(spark, "stream_ingest_monitor")
+    out = os.path.join(work, "tables")
+    for q in start_ingest_monitor(
+        spark,
+        table_path(root, "queue_messages"),
+        read_table(spark, root, "sensors"),
+        out,
+        os.path.join(work, "checkpoint"),
+    ):
+        q.awaitTermination()
+    return ingest_monitor_table(spark, out)
+
+
+_HOUR_SQL = (
+    "make_timestamp(epoch_us(received_at) - ((epoch_us(received_at) % 3600000000) + 3600000000)"
+    " % 3600000000)::TIMESTAMPTZ"
+)
+
+STREAM_INGEST_MONITOR_SQL = READINGS_SQL + f"""
+, r AS (SELECT queue, {_HOUR_SQL} AS hour, count(*) AS row_count FROM queue_messages GROUP BY ALL),
+m AS (SELECT queue, {_HOUR_SQL} AS hour, count(*) AS messages, count(reason) AS rejected
+      FROM routed GROUP BY ALL)
+SELECT r.queue, r.hour, r.row_count, m.messages, m.rejected FROM r JOIN m USING (queue, hour)
+"""

@@ -100,3 +100,19 @@ def test_stream_partial_merge(spark):
     _stage(files, 3, landing)
     sj.start_partial_merge(spark, landing, out, ckpt, 1).awaitTermination()
     assert_same_rows(sj.merged_partials_table(spark, out), duck(src), GATEWAY_WINDOW_STATS_SQL)
+
+
+def test_stream_ingest_monitor_counts_repeats_once(spark):
+    src = data_dir("odd")
+    files = _land(src, "queue_messages", ["received_at", "msg_id"], 4)
+    landing = tempfile.mkdtemp(prefix="eventide-landing-")
+    work = tempfile.mkdtemp(prefix="eventide-monitor-")
+    out, ckpt = os.path.join(work, "tables"), os.path.join(work, "checkpoint")
+    sensors = read_table(spark, src, "sensors")
+    _stage(files, 2, landing)
+    for q in sj.start_ingest_monitor(spark, landing, sensors, out, ckpt, 1):
+        q.awaitTermination()
+    _stage(files, 4, landing)
+    for q in sj.start_ingest_monitor(spark, landing, sensors, out, ckpt, 1):
+        q.awaitTermination()
+    assert_same_rows(sj.ingest_monitor_table(spark, out), duck(src), sj.STREAM_INGEST_MONITOR_SQL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import approx, fleet, forecast, partials, stats
+from eventide.operators import approx, clusters, fleet, forecast, partials, stats
 from eventide.plans.core import READINGS_SQL, classified_of, readings_of
 from eventide.sources.tables import read_table
 
@@ -47,6 +47,13 @@ def window_zscore_alerts(spark: SparkSession, root: str) -> DataFrame:
     return fleet.window_zscore_alerts(stats.window_stats(classified_of(spark, root)))
 
 
+def sensor_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of sensors of a kind with similar daily profiles."""
+    return clusters.sensor_profile_clusters(
+        stats.window_stats(classified_of(spark, root)), _sensors(spark, root)
+    )
+
+
 def window_avg_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, the next six-hour window's forecast average and back-test error."""
     return forecast.window_avg_forecast(stats.window_stats(classified_of(spark, root)))

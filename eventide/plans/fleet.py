@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import approx, clusters, fleet, forecast, partials, stats
+from eventide.operators import approx, clusters, faults, fleet, forecast, partials, stats
 from eventide.plans.core import READINGS_SQL, classified_of, readings_of
 from eventide.sources.tables import read_table
 
@@ -54,6 +54,14 @@ def sensor_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fault_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fault type per ticket predicted from the two days of readings before it."""
+    features = faults.ticket_features(
+        readings_of(spark, root), read_table(spark, root, "maintenance_log"), _sensors(spark, root)
+    )
+    return faults.fault_classifier(features)
+
+
 def window_avg_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, the next six-hour window's forecast average and back-test error."""
     return forecast.window_avg_forecast(stats.window_stats(classified_of(spark, root)))

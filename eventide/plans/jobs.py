@@ -44,6 +44,11 @@ def _sources(spark: SparkSession, root: str):
     return read_table(spark, root, "queue_messages"), read_table(spark, root, "sensors")
 
 
+def _classified(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Readings with lateness, de-duplicated and classified in one shuffle."""
+    return lateness.classify_lateness(ingest.routed_readings(messages, sensors), deduplicate=True)
+
+
 def message_ingest_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Land raw messages as typed readings.
 
@@ -120,7 +125,7 @@ def daily_rollup_job(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     out = _out(spark, out_dir, "daily_rollup")
     messages, sensors = _sources(spark, root)
-    classified = lateness.classify_lateness(ingest.readings(messages, sensors))
+    classified = _classified(messages, sensors)
     daily = (
         lateness.on_time(classified)
         .withColumn("day", utc_day_string(F.col("ts")))
@@ -187,7 +192,7 @@ def statistics_upsert(spark: SparkSession, root: str, out_dir: str | None = None
     if read_latest(spark, path, STATISTICS_SCHEMA) is None:
         write_next_version(spark, read_table(spark, root, "stored_stats"), path)
     messages, sensors = _sources(spark, root)
-    new_rows = stats.window_stats(lateness.classify_lateness(ingest.readings(messages, sensors)))
+    new_rows = stats.window_stats(_classified(messages, sensors))
     target = _upsert_statistics(spark, new_rows, path)
     return spark.read.schema(STATISTICS_SCHEMA).parquet(target)
 
@@ -201,7 +206,7 @@ def late_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> D
         write_next_version(spark, read_table(spark, root, "stored_late"), path)
     stored = read_latest(spark, path, LATE_SCHEMA)
     messages, sensors = _sources(spark, root)
-    new_rows = _late_table(lateness.classify_lateness(ingest.readings(messages, sensors)))
+    new_rows = _late_table(_classified(messages, sensors))
     merged = merge_by_key(stored, new_rows, ["sensor_id", "time"], ["value"], F.current_timestamp())
     target = write_next_version(spark, merged, path)
     return spark.read.schema(LATE_SCHEMA).parquet(target)
@@ -223,7 +228,7 @@ def late_text(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     """Append one text line per late reading to the ``late_text`` folder."""
     out = _out(spark, out_dir, "late_text")
     messages, sensors = _sources(spark, root)
-    lines = late_text_lines(lateness.classify_lateness(ingest.readings(messages, sensors)))
+    lines = late_text_lines(_classified(messages, sensors))
     path = os.path.join(out, "late_text")
     return _write_lines(spark, lines, path)
 

@@ -48,13 +48,18 @@ def registered_queues(sensors: DataFrame) -> DataFrame:
 
 
 def classify_messages(
-    messages: DataFrame, sensors: DataFrame, keep_payload: bool = False
+    messages: DataFrame,
+    sensors: DataFrame,
+    keep_payload: bool = False,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """One row per distinct ``msg_id`` with its sensor, reading and reason.
 
     ``reason`` is null for messages that become readings; otherwise it is the
     first of ``no_payload``, ``not_utf8``, ``bad_format``, ``value_range``,
-    ``time_range`` and ``unknown_queue`` that applies.
+    ``time_range`` and ``unknown_queue`` that applies. Pass
+    ``deduplicate=False`` for input that already holds each msg_id once
+    (a micro-batch after streaming de-duplication) to skip the shuffle.
     """
     decoded = decode_messages(messages, keep_payload=keep_payload)
     routed = decoded.join(registered_queues(sensors), "queue", "left").select(

@@ -73,7 +73,9 @@ class SensorStreamBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = ingest.classify_messages(batch, self.sensors).persist(StorageLevel.MEMORY_AND_DISK)
+        msgs = ingest.classify_messages(batch, self.sensors, deduplicate=False).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             self._run(spark, msgs, batch_id)
         finally:
@@ -271,9 +273,9 @@ class IngestBatch:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        msgs = ingest.classify_messages(batch, self.sensors, keep_payload=True).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        msgs = ingest.classify_messages(
+            batch, self.sensors, keep_payload=True, deduplicate=False
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write(
                 msgs.where(F.col("reason").isNull()).select(
@@ -469,7 +471,7 @@ class MessageCountBatch:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        msgs = ingest.classify_messages(batch, self.sensors)
+        msgs = ingest.classify_messages(batch, self.sensors, deduplicate=False)
         counts = msgs.groupBy("queue", _hour("received_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("messages"), F.count("reason").alias("rejected")
         )

@@ -27,9 +27,6 @@ REJECT_REASONS = (
 # does not pass.
 PAYLOAD_PATTERN = r"^[+-]?[0-9]+ [+-]?[0-9]+( |\z)"
 
-# The same shape with the two leading pieces captured.
-PAYLOAD_GROUPS = r"^([+-]?[0-9]+) ([+-]?[0-9]+)(?: |\z)"
-
 # Milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
@@ -68,16 +65,18 @@ def decode_columns(payload: Column) -> dict[str, Column]:
 def reading_columns(payload: Column) -> dict[str, Column]:
     """Cheap form of :func:`decode_columns` for the readings path.
 
-    Returns ``value``, ``ts`` and ``valid`` only. Each piece is captured by
-    one regular expression and cast once, so a filter on ``valid`` pushed
-    below the projection does not repeat the whole reason test per column.
-    A payload is valid exactly when :func:`decode_columns` gives no reason.
+    Returns ``value``, ``ts`` and ``valid`` only: one pattern test, one split
+    and one cast per piece, without the ordered reason test, so a filter on
+    ``valid`` pushed below the projection stays cheap. A payload is valid
+    exactly when :func:`decode_columns` gives no reason.
     """
     text = payload.cast("string")
-    value = F.regexp_extract(text, PAYLOAD_GROUPS, 1).try_cast("int")
-    ts_ms = F.regexp_extract(text, PAYLOAD_GROUPS, 2).try_cast("bigint")
+    pieces = F.split(text, " ", 3)
+    value = F.get(pieces, 0).try_cast("int")
+    ts_ms = F.get(pieces, 1).try_cast("bigint")
     valid = (
         F.is_valid_utf8(text)
+        & text.rlike(PAYLOAD_PATTERN)
         & value.isNotNull()
         & ts_ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
     )

@@ -225,3 +225,42 @@ def open_windows_at_end(classified: DataFrame) -> DataFrame:
         .select("sensor_id", "window_start", "sum", "min", "max", "count", _avg(), "max_ts")
     )
 
+
+
+def reconcile_statistics(stored: DataFrame, recomputed: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Keys where stored and recomputed window statistics disagree.
+
+    ``status`` is ``only_stored``, ``only_recomputed`` or ``different``
+    (sum, min or max differ, the averages differ by more than ``rel_tol``
+    of the larger magnitude, or the stored average is missing). Stored
+    copies of a key are identical and count once. Agreeing keys give no row.
+    """
+    keys = ["sensor_id", "window_start"]
+    s = stored.dropDuplicates(keys).select(
+        *keys, *[F.col(c).alias(f"s_{c}") for c in ("sum", "min", "max", "avg")], F.lit(True).alias("_s")
+    )
+    r = recomputed.select(
+        *keys, *[F.col(c).alias(f"r_{c}") for c in ("sum", "min", "max", "avg")], F.lit(True).alias("_r")
+    )
+    j = s.join(r, keys, "full_outer")
+    avg_off = F.abs(F.col("s_avg") - F.col("r_avg")) > F.lit(rel_tol) * F.greatest(
+        F.abs("s_avg"), F.abs("r_avg")
+    )
+    differs = (
+        (F.col("s_sum") != F.col("r_sum"))
+        | (F.col("s_min") != F.col("r_min"))
+        | (F.col("s_max") != F.col("r_max"))
+        | F.col("s_avg").isNull()
+        | F.coalesce(avg_off, F.lit(True))
+    )
+    status = (
+        F.when(F.col("_r").isNull(), F.lit("only_stored"))
+        .when(F.col("_s").isNull(), F.lit("only_recomputed"))
+        .when(differs, F.lit("different"))
+    )
+    return j.select(
+        *keys,
+        status.alias("status"),
+        F.col("s_sum").alias("stored_sum"),
+        F.col("r_sum").alias("recomputed_sum"),
+    ).where(F.col("status").isNotNull())

@@ -126,6 +126,13 @@ def open_windows_at_end(spark: SparkSession, root: str) -> DataFrame:
     return stats.open_windows_at_end(classified_of(spark, root))
 
 
+def stored_stats_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Keys where recomputed window statistics and the stored table disagree."""
+    return stats.reconcile_statistics(
+        read_table(spark, root, "stored_stats"), stats.window_stats(classified_of(spark, root))
+    )
+
+
 # DuckDB statement of the readings, written from the definitions (decode,
 # route by exact queue, one row per msg_id) and a per-sensor running maximum
 # for lateness: a different method from the Spark operators, used as a check.
@@ -303,3 +310,19 @@ SELECT n.sensor_id, n.window_start,
 FROM newest n JOIN lateness l USING (sensor_id, window_start)
 GROUP BY n.sensor_id, n.window_start, n.max_ts
 """
+
+STORED_STATS_RECONCILIATION_SQL = READINGS_SQL + """
+, ws AS (SELECT sensor_id, window_start, CAST(sum(value) AS BIGINT) AS sum, min(value) AS min,
+                max(value) AS max, CAST(sum(value) AS DOUBLE) / count(*) AS avg
+         FROM lateness WHERE NOT is_late GROUP BY sensor_id, window_start),
+st AS (SELECT DISTINCT sensor_id, window_start, sum, min, max, avg FROM stored_stats),
+j AS (SELECT coalesce(st.sensor_id, ws.sensor_id) AS sensor_id,
+             coalesce(st.window_start, ws.window_start) AS window_start,
+             CASE WHEN ws.sensor_id IS NULL THEN 'only_stored'
+                  WHEN st.sensor_id IS NULL THEN 'only_recomputed'
+                  WHEN st.sum <> ws.sum OR st.min <> ws.min OR st.max <> ws.max OR st.avg IS NULL
+                    OR abs(st.avg - ws.avg) > 1e-9 * greatest(abs(st.avg), abs(ws.avg)) THEN 'different'
+             END AS status, st.sum AS stored_sum, ws.sum AS recomputed_sum
+      FROM st FULL OUTER JOIN ws ON st.sensor_id = ws.sensor_id AND st.window_start = ws.window_start)
+SELECT * FROM j WHERE status IS NOT NULL
+"""

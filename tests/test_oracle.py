@@ -31,6 +31,7 @@ CASES = [
     (core, "corrected_window_stats"),
     (core, "late_impact_by_window"),
     (core, "open_windows_at_end"),
+    (core, "stored_stats_reconciliation"),
     (quality, "late_rate_by_sensor_day"),
     (quality, "late_delay_profile"),
     (quality, "duplicate_messages"),

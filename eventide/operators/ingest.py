@@ -106,13 +106,23 @@ def readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     return routed_readings(messages, sensors).dropDuplicates(["msg_id"])
 
 
-def payload_rejects(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+def payload_rejects(messages: DataFrame, sensors: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Messages that do not become readings, once each, with their reason.
 
     Returns ``msg_id, queue, received_at, payload, reason``; queue,
-    received_at and payload as stored.
+    received_at and payload as stored. Copies of a message carry the same
+    payload and queue, so the reason is decided per row and only rejected
+    rows (a small share) reach the de-duplication shuffle.
     """
-    classified = classify_messages(messages, sensors, keep_payload=True)
-    return classified.where(F.col("reason").isNotNull()).select(
-        "msg_id", "queue", "received_at", "payload", "reason"
+    decoded = decode_messages(messages, keep_payload=True)
+    routed = decoded.join(registered_queues(sensors), "queue", "left").select(
+        "msg_id",
+        "queue",
+        "received_at",
+        "payload",
+        F.coalesce(
+            "reason", F.when(F.col("sensor_id").isNull(), F.lit("unknown_queue"))
+        ).alias("reason"),
     )
+    rejected = routed.where(F.col("reason").isNotNull())
+    return rejected.dropDuplicates(["msg_id"]) if deduplicate else rejected

@@ -54,24 +54,16 @@ def message_ingest_job(spark: SparkSession, root: str, out_dir: str | None = Non
 
     Writes ``readings`` partitioned by UTC event day and ``rejects`` with the
     reason of each quarantined message; both are replaced on a rerun. Every
-    distinct msg_id lands in exactly one of them.
+    distinct msg_id lands in exactly one of them. The two outputs come from
+    two passes over the input: readings shuffle only their typed columns and
+    rejects only the rejected rows, so no raw payload of a good message is
+    ever shuffled or cached.
     """
     out = _out(spark, out_dir, "message_ingest")
     messages, sensors = _sources(spark, root)
-    classified = ingest.classify_messages(messages, sensors, keep_payload=True).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        good = classified.where(F.col("reason").isNull()).select(
-            "msg_id", "sensor_id", "ts", "value", "received_at", utc_day(F.col("ts")).alias("day")
-        )
-        write_table(good, os.path.join(out, "readings"), partition_by=["day"])
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            "msg_id", "queue", "received_at", "payload", "reason"
-        )
-        write_table(bad, os.path.join(out, "rejects"))
-    finally:
-        classified.unpersist()
+    good = ingest.readings(messages, sensors).withColumn("day", utc_day(F.col("ts")))
+    write_table(good, os.path.join(out, "readings"), partition_by=["day"])
+    write_table(ingest.payload_rejects(messages, sensors), os.path.join(out, "rejects"))
     return (
         spark.read.option("basePath", os.path.join(out, "readings"))
         .parquet(os.path.join(out, "readings"))
@@ -92,28 +84,19 @@ def history_replay_job(spark: SparkSession, root: str, out_dir: str | None = Non
     each sensor's newest window included), ``late`` (one row per
     (sensor_id, time), last arrival winning) and ``rejects``. A rerun
     overwrites all three. Returns the statistics table.
+
+    The classified readings feed two outputs and are kept (memory, then
+    disk) between them; only their typed columns are kept, never payloads.
     """
     out = _out(spark, out_dir, "history_replay")
     messages, sensors = _sources(spark, root)
-    classified_msgs = ingest.classify_messages(messages, sensors, keep_payload=True).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    write_table(ingest.payload_rejects(messages, sensors), os.path.join(out, "rejects"))
+    classified = _classified(messages, sensors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        readings = classified_msgs.where(F.col("reason").isNull()).select(
-            "msg_id", "sensor_id", "ts", "value", "received_at"
-        )
-        classified = lateness.classify_lateness(readings)
-        window_rows = stats.window_stats(classified).drop("count")
-        write_table(window_rows, os.path.join(out, "statistics"))
+        write_table(stats.window_stats(classified).drop("count"), os.path.join(out, "statistics"))
         write_table(_late_table(classified), os.path.join(out, "late"))
-        write_table(
-            classified_msgs.where(F.col("reason").isNotNull()).select(
-                "msg_id", "queue", "received_at", "payload", "reason"
-            ),
-            os.path.join(out, "rejects"),
-        )
     finally:
-        classified_msgs.unpersist()
+        classified.unpersist()
     return spark.read.parquet(os.path.join(out, "statistics"))
 
 

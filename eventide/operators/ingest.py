@@ -106,23 +106,39 @@ def readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     return routed_readings(messages, sensors).dropDuplicates(["msg_id"])
 
 
+def is_rejected(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``msg_id, queue, received_at, rejected`` per row: whether the message
+    fails to become a reading (bad payload or unregistered queue)."""
+    fast = reading_columns(F.col("payload"))
+    flagged = messages.select("msg_id", "queue", "received_at", fast["valid"].alias("_valid")).join(
+        registered_queues(sensors), "queue", "left"
+    )
+    return flagged.select(
+        "msg_id",
+        "queue",
+        "received_at",
+        (~F.col("_valid") | F.col("sensor_id").isNull()).alias("rejected"),
+    )
+
+
 def payload_rejects(messages: DataFrame, sensors: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Messages that do not become readings, once each, with their reason.
 
     Returns ``msg_id, queue, received_at, payload, reason``; queue,
-    received_at and payload as stored. Copies of a message carry the same
-    payload and queue, so the reason is decided per row and only rejected
-    rows (a small share) reach the de-duplication shuffle.
+    received_at and payload as stored. Rejected rows are found with the
+    cheap validity test and the registry join; the ordered reason is then
+    worked out for those rows only. Copies of a message carry the same
+    payload and queue, so only rejected rows (a small share) reach the
+    de-duplication shuffle.
     """
-    decoded = decode_messages(messages, keep_payload=True)
-    routed = decoded.join(registered_queues(sensors), "queue", "left").select(
-        "msg_id",
-        "queue",
-        "received_at",
-        "payload",
-        F.coalesce(
-            "reason", F.when(F.col("sensor_id").isNull(), F.lit("unknown_queue"))
-        ).alias("reason"),
+    fast = reading_columns(F.col("payload"))
+    flagged = messages.select(
+        "msg_id", "queue", "received_at", "payload", fast["valid"].alias("_valid")
+    ).join(registered_queues(sensors), "queue", "left")
+    rejected = flagged.where(~F.col("_valid") | F.col("sensor_id").isNull())
+    reason = F.coalesce(
+        decode_columns(F.col("payload"))["reason"],
+        F.when(F.col("sensor_id").isNull(), F.lit("unknown_queue")),
     )
-    rejected = routed.where(F.col("reason").isNotNull())
-    return rejected.dropDuplicates(["msg_id"]) if deduplicate else rejected
+    out = rejected.select("msg_id", "queue", "received_at", "payload", reason.alias("reason"))
+    return out.dropDuplicates(["msg_id"]) if deduplicate else out

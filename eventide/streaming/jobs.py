@@ -73,24 +73,19 @@ class SensorStreamBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = ingest.classify_messages(batch, self.sensors, deduplicate=False).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            self._run(spark, msgs, batch_id)
-        finally:
-            msgs.unpersist()
-
-    def _run(self, spark: SparkSession, msgs: DataFrame, batch_id: int) -> None:
         _write(
-            msgs.where(F.col("reason").isNotNull()).select("msg_id", "queue", "received_at", "reason"),
+            ingest.payload_rejects(batch, self.sensors, deduplicate=False).drop("payload"),
             self.out,
             "rejects",
             batch_id,
         )
-        readings = msgs.where(F.col("reason").isNull()).select(
-            "msg_id", "sensor_id", "ts", "value", "received_at"
-        )
+        readings = ingest.routed_readings(batch, self.sensors).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._run(spark, readings, batch_id)
+        finally:
+            readings.unpersist()
+
+    def _run(self, spark: SparkSession, readings: DataFrame, batch_id: int) -> None:
         _write(readings_text_lines(readings).select("line"), self.out, "readings_text", batch_id, "text")
 
         state = self._previous_state(spark, batch_id)
@@ -273,28 +268,13 @@ class IngestBatch:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        msgs = ingest.classify_messages(
-            batch, self.sensors, keep_payload=True, deduplicate=False
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write(
-                msgs.where(F.col("reason").isNull()).select(
-                    "msg_id", "sensor_id", "ts", "value", "received_at"
-                ),
-                self.out,
-                "readings",
-                batch_id,
-            )
-            _write(
-                msgs.where(F.col("reason").isNotNull()).select(
-                    "msg_id", "queue", "received_at", "payload", "reason"
-                ),
-                self.out,
-                "rejects",
-                batch_id,
-            )
-        finally:
-            msgs.unpersist()
+        _write(ingest.routed_readings(batch, self.sensors), self.out, "readings", batch_id)
+        _write(
+            ingest.payload_rejects(batch, self.sensors, deduplicate=False),
+            self.out,
+            "rejects",
+            batch_id,
+        )
 
 
 def start_message_ingest(
@@ -471,9 +451,10 @@ class MessageCountBatch:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        msgs = ingest.classify_messages(batch, self.sensors, deduplicate=False)
-        counts = msgs.groupBy("queue", _hour("received_at").alias("hour")).agg(
-            F.count(F.lit(1)).alias("messages"), F.count("reason").alias("rejected")
+        rejected = ingest.is_rejected(batch, self.sensors)
+        counts = rejected.groupBy("queue", _hour("received_at").alias("hour")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
         )
         _write(counts, self.out, "message_log", batch_id)
 

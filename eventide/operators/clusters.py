@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import SIX_HOURS_MS
+from eventide.session import checkpoint_root
 
 SLOT_COLUMNS = ["p00", "p06", "p12", "p18"]
 
@@ -79,6 +80,7 @@ def kmeans_by_group(
     max_iterations: int = 20,
 ) -> DataFrame:
     """Assign every point a ``cluster`` (0..k-1 within its group) and ``distance``."""
+    checkpoint_root(points.sparkSession)
     pts = points.withColumnRenamed(id_col, "_id")
     centroids = _initial_centroids(pts, group, features, k).checkpoint()
     for _ in range(max_iterations):

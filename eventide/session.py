@@ -29,14 +29,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint directory."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by the session's checkpoint directory.
+
+    When the session names none, a ``_checkpoints`` folder under the
+    session's warehouse directory (shared storage on a cluster) becomes the
+    checkpoint directory, so ``DataFrame.checkpoint`` works as well.
+    """
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

@@ -535,3 +535,21 @@ m AS (SELECT queue, {_HOUR_SQL} AS hour, count(*) AS messages, count(reason) AS
       FROM routed GROUP BY ALL)
 SELECT r.queue, r.hour, r.row_count, m.messages, m.rejected FROM r JOIN m USING (queue, hour)
 """
+
+
+def compact_sensor_stream(spark: SparkSession, out: str) -> dict[str, str]:
+    """Write the live job's current statistics, late and daily tables.
+
+    The per-micro-batch logs are read latest-wins (statistics, late) or
+    merged (daily) and written as the next version of ``current/<table>``,
+    so readers get one compact table and the logs up to this point can be
+    archived by whoever owns them. Returns the folder of each version.
+    """
+    from eventide.sources.sinks import write_next_version
+
+    current = os.path.join(out, "current")
+    return {
+        "statistics": write_next_version(spark, statistics_table(spark, out), os.path.join(current, "statistics")),
+        "late": write_next_version(spark, late_table(spark, out), os.path.join(current, "late")),
+        "daily": write_next_version(spark, daily_table(spark, out), os.path.join(current, "daily")),
+    }

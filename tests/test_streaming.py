@@ -116,3 +116,15 @@ def test_stream_ingest_monitor_counts_repeats_once(spark):
     for q in sj.start_ingest_monitor(spark, landing, sensors, out, ckpt, 1):
         q.awaitTermination()
     assert_same_rows(sj.ingest_monitor_table(spark, out), duck(src), sj.STREAM_INGEST_MONITOR_SQL)
+
+
+def test_compaction_matches_log_views(spark, streamed):
+    src, out = streamed
+    written = sj.compact_sensor_stream(spark, out)
+    for name, view in (
+        ("statistics", sj.statistics_table(spark, out)),
+        ("late", sj.late_table(spark, out)),
+        ("daily", sj.daily_table(spark, out)),
+    ):
+        got = sorted(map(repr, spark.read.parquet(written[name]).select(*view.columns).collect()))
+        assert got == sorted(map(repr, view.collect()))

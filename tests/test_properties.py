@@ -80,3 +80,23 @@ def test_lateness_and_running_rows(spark, rows, copies):
         assert (have is None and want is None) or have == base_ms + want * 1000
         best[s] = t if want is None else max(want, t)
     classified.unpersist()
+
+
+def test_repartitioning_changes_nothing(spark):
+    from eventide.operators import ingest
+    from eventide.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    messages = read_table(spark, root, "queue_messages")
+    sensors = read_table(spark, root, "sensors")
+
+    def answer(msgs, salts):
+        c = lateness.classify_lateness(
+            ingest.routed_readings(msgs, sensors), deduplicate=True, salt_buckets=salts
+        )
+        return sorted(map(repr, stats.window_stats(c).collect()))
+
+    base = answer(messages, 16)
+    assert answer(messages.repartition(7), 16) == base
+    assert answer(messages.repartition(3, "queue"), 5) == base

@@ -8,9 +8,15 @@ through ``foreachBatch`` with a little state carried in storage:
 
 * per sensor, the greatest event time seen so far, which decides lateness
   together with the batch's own arrival order;
-* the on-time readings of each sensor's open window (the one holding its
-  greatest event time - every older window is closed), which are released
-  when a later reading closes the window.
+* per sensor, the partial statistics (sum, min, max, count) of its open
+  window - the one holding its greatest event time; every older window is
+  closed. The state is one row per sensor, whatever the data volume.
+
+A window's statistics row is written in the micro-batch that closes it.
+Running rows are computed when their reading arrives (the carried partial
+plus a running aggregate within the batch, which is the same value it has
+at close, since later on-time readings of the window arrive later) and are
+released by the close markers of their windows.
 
 Every output of batch ``N`` goes to its own ``batch_id=N`` folder in
 overwrite mode, and the state of batch ``N`` is read from the newest
@@ -37,8 +43,8 @@ from eventide.sources.sinks import list_numbered
 from eventide.sources.tables import read_table, stream_table, table_path
 
 STATE_SCHEMA = (
-    "kind STRING, sensor_id BIGINT, max_ts TIMESTAMP, msg_id BIGINT, ts TIMESTAMP, "
-    "value INT, received_at TIMESTAMP, window_start TIMESTAMP"
+    "sensor_id BIGINT, max_ts TIMESTAMP, window_start TIMESTAMP, sum BIGINT, min INT, max INT, "
+    "count BIGINT"
 )
 
 
@@ -89,11 +95,14 @@ class SensorStreamBatch:
         _write(readings_text_lines(readings).select("line"), self.out, "readings_text", batch_id, "text")
 
         state = self._previous_state(spark, batch_id)
-        carried = state.where(F.col("kind") == "max").select(
-            "sensor_id", F.col("max_ts").alias("carried_max")
-        )
-        pending = state.where(F.col("kind") == "pending").select(
-            "msg_id", "sensor_id", "ts", "value", "received_at", "window_start"
+        carried = state.select("sensor_id", F.col("max_ts").alias("carried_max"))
+        open_part = state.where(F.col("window_start").isNotNull()).select(
+            "sensor_id",
+            "window_start",
+            F.col("sum").alias("p_sum"),
+            F.col("min").alias("p_min"),
+            F.col("max").alias("p_max"),
+            F.col("count").alias("p_count"),
         )
 
         within = lateness.classify_lateness(readings).join(carried, "sensor_id", "left")
@@ -108,54 +117,81 @@ class SensorStreamBatch:
             _write(late, self.out, "late_log", batch_id)
             _write(late_text_lines(classified).select("line"), self.out, "late_text", batch_id, "text")
 
+            on_time = classified.where(~F.col("is_late"))
+            _write(self._running(on_time, open_part), self.out, "running_log", batch_id)
+
+            keys = ["sensor_id", "window_start"]
+            batch_parts = stats.merge_partial_stats(
+                on_time.select(
+                    *keys,
+                    F.col("value").cast("bigint").alias("sum"),
+                    F.col("value").alias("min"),
+                    F.col("value").alias("max"),
+                    F.lit(1).cast("bigint").alias("count"),
+                ),
+                keys,
+            )
+            parts = stats.merge_partial_stats(
+                batch_parts.unionByName(
+                    open_part.select(
+                        *keys,
+                        F.col("p_sum").alias("sum"),
+                        F.col("p_min").alias("min"),
+                        F.col("p_max").alias("max"),
+                        F.col("p_count").alias("count"),
+                    )
+                ),
+                keys,
+            )
             batch_max = readings.groupBy("sensor_id").agg(F.max("ts").alias("batch_max"))
             new_max = carried.join(batch_max, "sensor_id", "full_outer").select(
                 "sensor_id", F.greatest("carried_max", "batch_max").alias("max_ts")
             )
-            cols = ["msg_id", "sensor_id", "ts", "value", "received_at", "window_start"]
-            candidates = (
-                classified.where(~F.col("is_late"))
-                .select(*cols)
-                .unionByName(pending)
-                .join(new_max, "sensor_id")
+            marked = (
+                parts.join(new_max, "sensor_id")
                 .withColumn(
                     "closed",
                     (F.col("window_start") + F.expr("INTERVAL 6 HOURS")) <= F.col("max_ts"),
                 )
-                .withColumn("is_late", F.lit(False))
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
             try:
-                closing = candidates.where(F.col("closed"))
-                window_rows = stats.window_stats(closing)
-                _write(window_rows, self.out, "stats_log", batch_id)
-                _write(stats.running_window_stats(closing), self.out, "running_log", batch_id)
-                daily = stats.summarize(
-                    closing.withColumn("day", utc_day(F.col("ts"))), ["sensor_id", "day"]
-                ).drop("avg")
-                _write(daily, self.out, "daily_log", batch_id)
-                still_open = candidates.where(~F.col("closed")).select(
-                    F.lit("pending").alias("kind"),
-                    "sensor_id",
-                    F.lit(None).cast("timestamp").alias("max_ts"),
-                    *cols[:1],
-                    *cols[2:],
+                closing = marked.where(F.col("closed"))
+                _write(stats.with_avg(closing.select(*keys, "sum", "min", "max", "count")), self.out, "stats_log", batch_id)
+                _write(closing.select(*keys), self.out, "closed_log", batch_id)
+                daily = stats.merge_partial_stats(
+                    closing.withColumn("day", utc_day(F.col("window_start"))), ["sensor_id", "day"]
                 )
-                maxima = new_max.select(
-                    F.lit("max").alias("kind"),
-                    "sensor_id",
-                    "max_ts",
-                    *[F.lit(None).cast(t).alias(c) for c, t in [
-                        ("msg_id", "bigint"), ("ts", "timestamp"), ("value", "int"),
-                        ("received_at", "timestamp"), ("window_start", "timestamp"),
-                    ]],
+                _write(daily, self.out, "daily_log", batch_id)
+                still_open = marked.where(~F.col("closed")).select(*keys, "sum", "min", "max", "count")
+                next_state = new_max.join(still_open, "sensor_id", "left").select(
+                    "sensor_id", "max_ts", *keys[1:], "sum", "min", "max", "count"
                 )
-                _write(maxima.unionByName(still_open), self.out, "state", batch_id)
+                _write(next_state, self.out, "state", batch_id)
             finally:
-                candidates.unpersist()
+                marked.unpersist()
         finally:
             classified.unpersist()
 
+    @staticmethod
+    def _running(on_time: DataFrame, open_part: DataFrame) -> DataFrame:
+        """Running statistics of each on-time reading: the open window's carried
+        partial plus the running aggregate within this batch."""
+        within = stats.running_window_stats(on_time)
+        j = within.join(open_part, ["sensor_id", "window_start"], "left")
+        total_sum = F.coalesce("p_sum", F.lit(0)) + F.col("sum")
+        total_count = F.coalesce("p_count", F.lit(0)) + F.col("count")
+        return j.select(
+            "msg_id",
+            "sensor_id",
+            "window_start",
+            total_sum.alias("sum"),
+            F.least("p_min", "min").alias("min"),
+            F.greatest("p_max", "max").alias("max"),
+            total_count.alias("count"),
+            (total_sum / total_count).cast("double").alias("avg"),
+        )
+
 
 def start_sensor_stream(
     spark: SparkSession,
@@ -222,8 +258,14 @@ def running_rows(spark: SparkSession, out: str) -> DataFrame:
         "running_log",
         "msg_id BIGINT, sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, "
         "count BIGINT, avg DOUBLE, batch_id INT",
+    ).drop("batch_id")
+    closed = _read_log(
+        spark, out, "closed_log", "sensor_id BIGINT, window_start TIMESTAMP, batch_id INT"
+    ).select("sensor_id", "window_start")
+    released = log.join(closed, ["sensor_id", "window_start"], "left_semi")
+    return released.select(
+        "msg_id", "sensor_id", "window_start", "sum", "min", "max", "count", "avg"
     )
-    return log.drop("batch_id")
 
 
 def _run_sensor_stream(spark: SparkSession, root: str, name: str) -> str:

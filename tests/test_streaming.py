@@ -93,11 +93,14 @@ def test_stream_partial_merge(spark):
     from eventide.plans.fleet import GATEWAY_WINDOW_STATS_SQL
 
     src = data_dir("odd")
-    files = _land(src, "gateway_partials", ["shipped_at", "partial_id"], 3)
+    files = _land(src, "gateway_partials", ["shipped_at", "partial_id"], 4)
     landing = tempfile.mkdtemp(prefix="eventide-landing-")
     work = tempfile.mkdtemp(prefix="eventide-partials-")
     out, ckpt = os.path.join(work, "tables"), os.path.join(work, "checkpoint")
-    _stage(files, 3, landing)
+    # Stop after two shipments' files, restart for the rest.
+    _stage(files, 2, landing)
+    sj.start_partial_merge(spark, landing, out, ckpt, 1).awaitTermination()
+    _stage(files, 4, landing)
     sj.start_partial_merge(spark, landing, out, ckpt, 1).awaitTermination()
     assert_same_rows(sj.merged_partials_table(spark, out), duck(src), GATEWAY_WINDOW_STATS_SQL)
 

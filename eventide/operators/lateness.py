@@ -151,12 +151,15 @@ def late_records(classified: DataFrame) -> DataFrame:
     )
 
 
-def watermark_progress(readings: DataFrame, block_ms: int | None = None) -> DataFrame:
+def watermark_progress(
+    readings: DataFrame, block_ms: int | None = None, deduplicate: bool = False
+) -> DataFrame:
     """For each reading, ``max_seen_before``: the greatest ts of its sensor among
     readings that arrived strictly before it (null for the first arrival).
 
     Uses the two-level prefix of :mod:`eventide.operators.prefix`, so a busy
-    sensor is spread over its arrival blocks instead of one task.
+    sensor is spread over its arrival blocks instead of one task. With
+    ``deduplicate`` the input may repeat a msg_id; copies count once.
     """
     from eventide.operators.prefix import DEFAULT_BLOCK_MS, arrival_block, prefix_aggregate
 
@@ -167,5 +170,6 @@ def watermark_progress(readings: DataFrame, block_ms: int | None = None) -> Data
         [F.col("received_at"), F.col("msg_id")],
         {"max_seen_before": ("max", "ts")},
         inclusive=False,
+        dedup_on="msg_id" if deduplicate else None,
     )
     return out.select("msg_id", "sensor_id", "received_at", "ts", "max_seen_before")

@@ -45,6 +45,7 @@ def prefix_aggregate(
     order: list[Column],
     aggs: dict[str, tuple[str, str]],
     inclusive: bool = True,
+    dedup_on: str | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
@@ -52,8 +53,15 @@ def prefix_aggregate(
     ``inclusive`` the current row is counted, otherwise only rows before it.
     ``block`` must not decrease along ``order`` within a key. Min and max
     are null, and sum and count 0, when no row precedes an exclusive frame.
+
+    With ``dedup_on``, rows repeating that column are copies and count once.
+    Copies share their key and block, so they are dropped inside the
+    (key, block) partitioning the running scan needs anyway: the rows are
+    shuffled once for both.
     """
     blocked = df.withColumn("_block", block)
+    if dedup_on is not None:
+        blocked = blocked.repartition(*keys, "_block").dropDuplicates([*keys, "_block", dedup_on])
     per_block = blocked.groupBy(*keys, "_block").agg(
         *[_AGG[kind](col).alias(f"_b_{name}") for name, (kind, col) in aggs.items()]
     )

@@ -107,9 +107,12 @@ def clock_skew_by_sensor(readings: DataFrame) -> DataFrame:
     )
 
 
-def previous_in_ts_order(readings: DataFrame, fields: list[str], block_ms: int) -> DataFrame:
+def previous_in_ts_order(
+    readings: DataFrame, fields: list[str], block_ms: int, deduplicate: bool = False
+) -> DataFrame:
     """Add ``prev``, the struct ``(ts, msg_id, *fields)`` of the reading just
-    before each reading of its sensor in (ts, msg_id) order; null for the first."""
+    before each reading of its sensor in (ts, msg_id) order; null for the first.
+    With ``deduplicate`` the input may repeat a msg_id; copies count once."""
     me = F.struct(F.col("ts"), F.col("msg_id"), *[F.col(f) for f in fields])
     return prefix_aggregate(
         readings.withColumn("_me", me),
@@ -118,15 +121,22 @@ def previous_in_ts_order(readings: DataFrame, fields: list[str], block_ms: int)
         [F.col("ts"), F.col("msg_id")],
         {"prev": ("max", "_me")},
         inclusive=False,
+        dedup_on="msg_id" if deduplicate else None,
     ).drop("_me")
 
 
 def reporting_interval_stats(
-    readings: DataFrame, sensors: DataFrame, block_ms: int = DEFAULT_BLOCK_MS * 60
+    readings: DataFrame,
+    sensors: DataFrame,
+    block_ms: int = DEFAULT_BLOCK_MS * 60,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Per sensor with two or more readings: the actual gap between consecutive
-    readings (ts order) against the nominal interval."""
-    prev = previous_in_ts_order(readings.select("sensor_id", "msg_id", "ts"), [], block_ms)
+    readings (ts order) against the nominal interval. With ``deduplicate``
+    the input may repeat a msg_id; copies count once."""
+    prev = previous_in_ts_order(
+        readings.select("sensor_id", "msg_id", "ts"), [], block_ms, deduplicate
+    )
     gaps = prev.where(F.col("prev").isNotNull()).withColumn(
         "gap_s", (F.unix_millis("ts") - F.unix_millis(F.col("prev.ts"))) / F.lit(1000.0)
     )
@@ -253,12 +263,16 @@ def window_gaps(classified: DataFrame, length_ms: int = SIX_HOURS_MS) -> DataFra
 
 
 def stuck_runs(
-    readings: DataFrame, min_run: int = 20, block_ms: int = DEFAULT_BLOCK_MS * 60
+    readings: DataFrame,
+    min_run: int = 20,
+    block_ms: int = DEFAULT_BLOCK_MS * 60,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Maximal runs of equal consecutive values (ts, msg_id order) of at least
-    ``min_run`` readings, one row per run."""
+    ``min_run`` readings, one row per run. With ``deduplicate`` the input may
+    repeat a msg_id; copies count once."""
     prev = previous_in_ts_order(
-        readings.select("sensor_id", "msg_id", "ts", "value"), ["value"], block_ms
+        readings.select("sensor_id", "msg_id", "ts", "value"), ["value"], block_ms, deduplicate
     )
     starts = prev.withColumn(
         "_start",

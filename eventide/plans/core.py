@@ -44,9 +44,14 @@ def late_split(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_split(classified_of(spark, root))
 
 
+def routed_of(spark: SparkSession, root: str) -> DataFrame:
+    """Routed readings before de-duplication (copies of a message repeat)."""
+    return ingest.routed_readings(messages_of(spark, root), read_table(spark, root, "sensors"))
+
+
 def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
     """Per reading, the greatest ts its sensor had shown before it arrived."""
-    return lateness.watermark_progress(readings_of(spark, root))
+    return lateness.watermark_progress(routed_of(spark, root), deduplicate=True)
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:

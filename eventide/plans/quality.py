@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import quality
-from eventide.plans.core import READINGS_SQL, classified_of, messages_of, readings_of
+from eventide.plans.core import READINGS_SQL, classified_of, messages_of, readings_of, routed_of
 from eventide.sources.tables import read_table
 
 
@@ -36,7 +36,9 @@ def clock_skew_by_sensor(spark: SparkSession, root: str) -> DataFrame:
 
 def reporting_interval_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, actual intervals between readings against the nominal one."""
-    return quality.reporting_interval_stats(readings_of(spark, root), read_table(spark, root, "sensors"))
+    return quality.reporting_interval_stats(
+        routed_of(spark, root), read_table(spark, root, "sensors"), deduplicate=True
+    )
 
 
 def queue_daily_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +70,7 @@ def window_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def stuck_sensor_detection(spark: SparkSession, root: str) -> DataFrame:
     """Runs of 20 or more equal consecutive values."""
-    return quality.stuck_runs(readings_of(spark, root), min_run=20)
+    return quality.stuck_runs(routed_of(spark, root), min_run=20, deduplicate=True)
 
 
 LATE_RATE_BY_SENSOR_DAY_SQL = READINGS_SQL + """

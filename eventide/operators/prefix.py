@@ -59,10 +59,14 @@ def prefix_aggregate(
     (key, block) partitioning the running scan needs anyway: the rows are
     shuffled once for both.
     """
-    blocked = df.withColumn("_block", block)
+    raw = df.withColumn("_block", block)
+    blocked = raw
     if dedup_on is not None:
-        blocked = blocked.repartition(*keys, "_block").dropDuplicates([*keys, "_block", dedup_on])
-    per_block = blocked.groupBy(*keys, "_block").agg(
+        blocked = raw.repartition(*keys, "_block").dropDuplicates([*keys, "_block", dedup_on])
+    # Minima and maxima ignore copies, so their block totals are partially
+    # aggregated straight from the raw rows, before any shuffle.
+    idempotent = all(kind in ("min", "max") for kind, _ in aggs.values())
+    per_block = (raw if idempotent else blocked).groupBy(*keys, "_block").agg(
         *[_AGG[kind](col).alias(f"_b_{name}") for name, (kind, col) in aggs.items()]
     )
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(

@@ -331,3 +331,47 @@ j AS (SELECT coalesce(st.sensor_id, ws.sensor_id) AS sensor_id,
       FROM st FULL OUTER JOIN ws ON st.sensor_id = ws.sensor_id AND st.window_start = ws.window_start)
 SELECT * FROM j WHERE status IS NOT NULL
 """
+
+
+def _java_double_sql(x: str) -> str:
+    """DuckDB text of a double as Java's Double.toString writes it.
+
+    DuckDB prints the shortest round-trip digits; Java uses the same digits,
+    plain for magnitudes in [1e-3, 1e7) and as d.ddd...E<exp> outside.
+    """
+    a = f"CAST(abs({x}) AS VARCHAR)"
+    ip = f"split_part({a}, '.', 1)"
+    fp = f"split_part({a}, '.', 2)"
+    big_digits = f"rtrim({ip} || {fp}, '0')"
+    small_digits = f"rtrim(ltrim({fp}, '0'), '0')"
+    small_exp = f"-(length({fp}) - length(ltrim({fp}, '0')) + 1)"
+
+    def mant(d: str) -> str:
+        return f"(left({d}, 1) || '.' || CASE WHEN length({d}) > 1 THEN substr({d}, 2) ELSE '0' END)"
+
+    e_mant = f"split_part({a}, 'e', 1)"
+    e_form = (
+        f"(CASE WHEN contains({e_mant}, '.') THEN {e_mant} ELSE {e_mant} || '.0' END)"
+        f" || 'E' || CAST(CAST(split_part({a}, 'e', 2) AS INTEGER) AS VARCHAR)"
+    )
+    sci = (
+        f"CASE WHEN contains({a}, 'e') THEN {e_form} "
+        f"WHEN abs({x}) >= 1e7 THEN {mant(big_digits)} || 'E' || CAST(length({ip}) - 1 AS VARCHAR) "
+        f"ELSE {mant(small_digits)} || 'E' || CAST({small_exp} AS VARCHAR) END"
+    )
+    plain = f"(CASE WHEN contains({a}, '.') THEN {a} ELSE {a} || '.0' END)"
+    return (
+        f"(CASE WHEN {x} = 0 THEN '0.0' ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || "
+        f"(CASE WHEN abs({x}) >= 1e-3 AND abs({x}) < 1e7 THEN {plain} ELSE {sci} END) END)"
+    )
+
+
+DAILY_RECORDS_SQL = READINGS_SQL + f"""
+, ws AS (SELECT sensor_id, window_start, CAST(sum(value) AS BIGINT) AS sum, min(value) AS min,
+                max(value) AS max, CAST(sum(value) AS DOUBLE) / count(*) AS avg
+         FROM lateness WHERE NOT is_late GROUP BY sensor_id, window_start)
+SELECT sensor_id, window_start, strftime(make_timestamp(epoch_us(window_start)), '%Y-%m-%d') AS day,
+       strftime(make_timestamp(epoch_us(window_start)), '%Y-%m-%d') || ' : ' || CAST(sum AS VARCHAR) || ' '
+         || CAST(min AS VARCHAR) || ' ' || CAST(max AS VARCHAR) || ' ' || {_java_double_sql("avg")} AS text
+FROM ws
+"""

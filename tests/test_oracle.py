@@ -26,6 +26,7 @@ CASES = [
     (core, "running_window_stats"),
     (core, "incremental_window_stats"),
     (core, "daily_stats"),
+    (core, "daily_records"),
     (core, "bucket_window_stats"),
     (core, "hourly_window_stats"),
     (core, "corrected_window_stats"),

@@ -92,28 +92,26 @@ def classify_lateness(
 
     With ``deduplicate`` the input may repeat a ``msg_id`` (landed copies)
     and one row per ``msg_id`` is kept. The earliest arrival per window is
-    taken from the raw rows (copies do not change a minimum), and the rows
-    are shuffled once, by (sensor_id, window_start, salt) with the salt a
-    hash of ``msg_id`` modulo ``salt_buckets``: copies meet in one task for
-    de-duplication, the join to the window table needs no further shuffle,
-    and a hot sensor window is spread over ``salt_buckets`` tasks.
+    taken from the raw rows (copies do not change a minimum). Copies are
+    dropped by a hash aggregate on ``msg_id``, which collapses them inside
+    each map task before its shuffle, so even a message copied into a third
+    of all rows costs one row per task.
+
+    The join to the window table is salted: each reading goes to
+    (sensor_id, window_start, hash(msg_id) mod ``salt_buckets``) and the
+    small window table is repeated once per salt, so a sensor window that
+    holds a third of all readings is spread over ``salt_buckets`` tasks.
     """
     windowed = assign_windows(readings, length_ms)
     closers = window_closers(windowed)
     keys = ["sensor_id", "window_start"]
-    if deduplicate:
-        salt = F.pmod(F.xxhash64("msg_id"), F.lit(int(salt_buckets)))
-        rows = (
-            windowed.withColumn("_salt", salt)
-            .repartition(*keys, "_salt")
-            .dropDuplicates([*keys, "_salt", "msg_id"])
-        )
-        salted = closers.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(int(salt_buckets) - 1).cast("bigint")))
-        )
-        joined = rows.join(salted, [*keys, "_salt"], "inner").drop("_salt")
-    else:
-        joined = windowed.join(closers, keys, "inner")
+    rows = windowed.dropDuplicates(["msg_id"]) if deduplicate else windowed
+    salt = F.pmod(F.xxhash64("msg_id"), F.lit(int(salt_buckets)))
+    salted = closers.withColumn(
+        "_salt",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(int(salt_buckets) - 1).cast("bigint"))),
+    )
+    joined = rows.withColumn("_salt", salt).join(salted, [*keys, "_salt"], "inner").drop("_salt")
     is_late = F.coalesce(arrival_rank() > F.col("closed_by"), F.lit(False))
     return joined.select(
         *[c for c in windowed.columns],

@@ -54,15 +54,15 @@ def prefix_aggregate(
     ``block`` must not decrease along ``order`` within a key. Min and max
     are null, and sum and count 0, when no row precedes an exclusive frame.
 
-    With ``dedup_on``, rows repeating that column are copies and count once.
-    Copies share their key and block, so they are dropped inside the
-    (key, block) partitioning the running scan needs anyway: the rows are
-    shuffled once for both.
+    With ``dedup_on``, rows repeating that column are copies and count once;
+    they are dropped by a hash aggregate that collapses copies inside each
+    map task before shuffling, so a heavily copied message cannot swamp a
+    task.
     """
     raw = df.withColumn("_block", block)
     blocked = raw
     if dedup_on is not None:
-        blocked = raw.repartition(*keys, "_block").dropDuplicates([*keys, "_block", dedup_on])
+        blocked = raw.dropDuplicates([dedup_on])
     # Minima and maxima ignore copies, so their block totals are partially
     # aggregated straight from the raw rows, before any shuffle.
     idempotent = all(kind in ("min", "max") for kind, _ in aggs.values())

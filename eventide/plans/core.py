@@ -19,7 +19,7 @@ def readings_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified_of(spark: SparkSession, root: str, length_ms: int = SIX_HOURS_MS) -> DataFrame:
-    """Readings (one per msg_id) with their window and lateness, in one shuffle."""
+    """Readings (one per msg_id) with their window and lateness."""
     routed = ingest.routed_readings(messages_of(spark, root), read_table(spark, root, "sensors"))
     return lateness.classify_lateness(routed, length_ms, deduplicate=True)
 
@@ -44,14 +44,9 @@ def late_split(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_split(classified_of(spark, root))
 
 
-def routed_of(spark: SparkSession, root: str) -> DataFrame:
-    """Routed readings before de-duplication (copies of a message repeat)."""
-    return ingest.routed_readings(messages_of(spark, root), read_table(spark, root, "sensors"))
-
-
 def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
     """Per reading, the greatest ts its sensor had shown before it arrived."""
-    return lateness.watermark_progress(routed_of(spark, root), deduplicate=True)
+    return lateness.watermark_progress(readings_of(spark, root))
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:

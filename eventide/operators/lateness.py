@@ -18,9 +18,11 @@ it. So
    with a third of all readings stays small here;
 3. join ``closed_by`` back on (sensor, window) and compare arrivals.
 
-The join is an ordinary equi-join: adaptive execution broadcasts the window
-table when its measured size is small and splits skewed (sensor, window)
-partitions otherwise.
+The join is salted: each reading goes to (sensor, window, hash(msg_id) mod
+``salt_buckets``) and the small window table is repeated once per salt, so
+a sensor window holding a third of all readings is spread over that many
+tasks; adaptive execution may still turn it into a broadcast join when the
+window table is measured small.
 """
 
 from __future__ import annotations

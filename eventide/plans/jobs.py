@@ -1,9 +1,10 @@
 """Batch jobs that write the service's tables.
 
 Every job writes into the folder it is given (by default a fresh folder
-under the session's checkpoint directory), replaces what it owns on a
-rerun, and returns the main table read back from storage so callers see
-what was really written.
+under the session's checkpoint directory) as versioned tables: a rerun
+writes the next version of each table it owns, which replaces the previous
+one for every reader, and nothing is deleted. Each job returns its main
+table read back from storage so callers see what was really written.
 """
 
 from __future__ import annotations
@@ -21,10 +22,9 @@ from eventide.plans.core import READINGS_SQL
 from eventide.session import fresh_dir
 from eventide.sources.sinks import (
     append_text_lines,
-    overwrite_partitions,
+    latest_version_dir,
     read_latest,
     write_next_version,
-    write_table,
 )
 from eventide.sources.tables import read_table
 
@@ -62,13 +62,9 @@ def message_ingest_job(spark: SparkSession, root: str, out_dir: str | None = Non
     out = _out(spark, out_dir, "message_ingest")
     messages, sensors = _sources(spark, root)
     good = ingest.readings(messages, sensors).withColumn("day", utc_day(F.col("ts")))
-    write_table(good, os.path.join(out, "readings"), partition_by=["day"])
-    write_table(ingest.payload_rejects(messages, sensors), os.path.join(out, "rejects"))
-    return (
-        spark.read.option("basePath", os.path.join(out, "readings"))
-        .parquet(os.path.join(out, "readings"))
-        .select("msg_id", "sensor_id", "ts", "value", "received_at")
-    )
+    target = write_next_version(spark, good, os.path.join(out, "readings"), partition_by=["day"])
+    write_next_version(spark, ingest.payload_rejects(messages, sensors), os.path.join(out, "rejects"))
+    return spark.read.parquet(target).select("msg_id", "sensor_id", "ts", "value", "received_at")
 
 
 def _late_table(classified: DataFrame) -> DataFrame:
@@ -90,21 +86,24 @@ def history_replay_job(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     out = _out(spark, out_dir, "history_replay")
     messages, sensors = _sources(spark, root)
-    write_table(ingest.payload_rejects(messages, sensors), os.path.join(out, "rejects"))
+    write_next_version(spark, ingest.payload_rejects(messages, sensors), os.path.join(out, "rejects"))
     classified = _classified(messages, sensors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(stats.window_stats(classified).drop("count"), os.path.join(out, "statistics"))
-        write_table(_late_table(classified), os.path.join(out, "late"))
+        target = write_next_version(
+            spark, stats.window_stats(classified).drop("count"), os.path.join(out, "statistics")
+        )
+        write_next_version(spark, _late_table(classified), os.path.join(out, "late"))
     finally:
         classified.unpersist()
-    return spark.read.parquet(os.path.join(out, "statistics"))
+    return spark.read.parquet(target)
 
 
 def daily_rollup_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the daily table partitioned by UTC day (``yyyy-MM-dd``).
 
-    Only the days present in the input are replaced, so a rerun rewrites the
-    same days and never duplicates rows.
+    Only the days present in the input are replaced: the next version holds
+    the new rows of those days and the previous version's other days, so a
+    rerun rewrites the same days and never duplicates rows.
     """
     out = _out(spark, out_dir, "daily_rollup")
     messages, sensors = _sources(spark, root)
@@ -116,10 +115,17 @@ def daily_rollup_job(spark: SparkSession, root: str, out_dir: str | None = None)
         .drop("count")
     )
     path = os.path.join(out, "daily")
-    overwrite_partitions(daily, path, ["day"])
+    schema = "sensor_id BIGINT, sum BIGINT, min INT, max INT, avg DOUBLE, day STRING"
+    previous = latest_version_dir(spark, path)
+    if previous is not None:
+        kept = spark.read.schema(schema).parquet(previous).join(
+            daily.select("day").distinct(), "day", "left_anti"
+        )
+        daily = daily.unionByName(kept)
+    target = write_next_version(spark, daily, path, partition_by=["day"])
     return (
-        spark.read.schema("sensor_id BIGINT, sum BIGINT, min INT, max INT, avg DOUBLE, day STRING")
-        .parquet(path)
+        spark.read.schema(schema)
+        .parquet(target)
         .select("sensor_id", "day", "sum", "min", "max", "avg")
     )
 
@@ -140,10 +146,8 @@ def gateway_partial_merge_job(
     out = _out(spark, out_dir, "gateway_partial_merge")
     raw = read_table(spark, root, "gateway_partials")
     merged = partials.merge_gateway_partials(raw)
-    write_table(partials.partial_rejects(raw), os.path.join(out, "partial_rejects"))
-    merged_path = os.path.join(out, "gateway_stats")
-    write_table(merged, merged_path)
-    written = spark.read.parquet(merged_path)
+    write_next_version(spark, partials.partial_rejects(raw), os.path.join(out, "partial_rejects"))
+    written = spark.read.parquet(write_next_version(spark, merged, os.path.join(out, "gateway_stats")))
     stats_path = statistics_path or os.path.join(out, "statistics")
     _upsert_statistics(spark, written, stats_path)
     return written
@@ -227,9 +231,7 @@ def readings_text(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def _write_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write the keyed lines once (Parquet beside the log) and append the text;
     return the keyed lines as written."""
-    keyed = path + "_keyed"
-    write_table(lines, keyed)
-    written = spark.read.parquet(keyed)
+    written = spark.read.parquet(write_next_version(spark, lines, path + "_keyed"))
     append_text_lines(written.select("line"), path)
     return written
 

@@ -7,8 +7,8 @@ from eventide.sources.tables import (
 )
 from eventide.sources.sinks import (
     append_text_lines,
-    overwrite_partitions,
-    write_table,
+    read_latest,
+    write_next_version,
 )
 
 __all__ = [
@@ -16,6 +16,6 @@ __all__ = [
     "read_table",
     "stream_table",
     "append_text_lines",
-    "overwrite_partitions",
-    "write_table",
+    "read_latest",
+    "write_next_version",
 ]

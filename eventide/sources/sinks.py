@@ -1,32 +1,18 @@
-"""Idempotent writers.
-
-Plain Parquet has no MERGE, so every writer replaces exactly the slice it
-owns: a whole table, or the partitions present in the new data (dynamic
-partition overwrite). Rerunning a job with the same input therefore leaves
-the same files, never duplicates.
+"""Non-destructive, idempotent writers.
+
+Plain Parquet has no MERGE. Tables are therefore versioned: every write
+goes to a new, uniquely named ``version=<n>_<id>`` folder, and readers use
+the finished version (one holding a ``_SUCCESS`` marker) with the highest
+number. A rerun writes the next version, which replaces the previous one
+for every reader; nothing is ever deleted or overwritten, and a write that
+dies half-way is simply never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+import uuid
 
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+from pyspark.sql import DataFrame
 
 
 def append_text_lines(lines: DataFrame, path: str) -> None:
@@ -41,48 +27,55 @@ def _filesystem(spark, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def list_numbered(spark, path: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``path`` that hold a
-    finished write (a ``_SUCCESS`` marker), ascending."""
+def _finished_children(spark, path: str, prefix: str) -> list[tuple[int, str, str]]:
+    """``(number, name, full path)`` of the finished ``<prefix>=<n>[_<id>]``
+    sub-folders of ``path``, ascending."""
     fs, jpath = _filesystem(spark, path)
     if not fs.exists(jpath):
         return []
+    jvm = spark.sparkContext._jvm
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
-            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                out.append(int(name.split("=", 1)[1]))
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                number = int(name.split("=", 1)[1].split("_", 1)[0])
+                out.append((number, name, status.getPath().toString()))
     return sorted(out)
 
 
-def latest_version(spark, path: str) -> int | None:
-    """Highest finished version of the versioned table at ``path``."""
-    versions = list_numbered(spark, path, "version")
-    return versions[-1] if versions else None
+def list_numbered(spark, path: str, prefix: str) -> list[int]:
+    """Numbers of the finished ``<prefix>=<n>[_<id>]`` sub-folders of ``path``."""
+    return sorted({n for n, _, _ in _finished_children(spark, path, prefix)})
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/version={version:06d}"
+def latest_version_dir(spark, path: str) -> str | None:
+    """Folder of the newest finished version of the table at ``path``."""
+    found = _finished_children(spark, path, "version")
+    return found[-1][2] if found else None
 
 
 def read_latest(spark, path: str, schema: str):
     """Latest version of the versioned table at ``path``, or None when empty."""
-    v = latest_version(spark, path)
-    if v is None:
+    target = latest_version_dir(spark, path)
+    if target is None:
         return None
-    return spark.read.schema(schema).parquet(version_path(path, v))
+    return spark.read.schema(schema).parquet(target)
 
 
-def write_next_version(spark, df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next version of the table at ``path``.
+def write_next_version(
+    spark, df: DataFrame, path: str, partition_by: list[str] | None = None
+) -> str:
+    """Write ``df`` as the next version of the table at ``path``; return its folder.
 
-    Readers only see finished versions, so a job may read the current
-    version and write its merge as the next one without ever overwriting a
-    path it is reading from.
+    A job may read the current version and write its merge as the next one
+    without ever touching a folder it reads from.
     """
-    current = latest_version(spark, path)
-    target = version_path(path, (current or 0) + 1)
-    df.write.mode("overwrite").parquet(target)
+    versions = list_numbered(spark, path, "version")
+    number = (versions[-1] if versions else 0) + 1
+    target = f"{path.rstrip('/')}/version={number:06d}_{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target

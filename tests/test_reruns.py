@@ -19,10 +19,11 @@ def _same(a, b):
 def test_history_replay_twice(spark, scratch_dir):
     root = data_dir("odd")
     first = rows_of_spark(jobs.history_replay_job(spark, root, out_dir=scratch_dir))
-    late_first = rows_of_spark(spark.read.parquet(os.path.join(scratch_dir, "late")))
+    late_schema = "sensor_id BIGINT, time TIMESTAMP, value INT"
+    late_first = rows_of_spark(read_latest(spark, os.path.join(scratch_dir, "late"), late_schema))
     second = jobs.history_replay_job(spark, root, out_dir=scratch_dir)
     assert sorted(first, key=repr) == sorted(rows_of_spark(second), key=repr)
-    late_second = rows_of_spark(spark.read.parquet(os.path.join(scratch_dir, "late")))
+    late_second = rows_of_spark(read_latest(spark, os.path.join(scratch_dir, "late"), late_schema))
     assert sorted(late_first, key=repr) == sorted(late_second, key=repr)
 
 

@@ -79,3 +79,29 @@ def write_next_version(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
+
+
+def finished_attempts(spark, path: str) -> dict[int, str]:
+    """For each ``batch_id=<n>`` folder of ``path``, one finished
+    ``attempt=<id>`` sub-folder (the first by name). A micro-batch replayed
+    after a failure writes a new attempt with the same content, so any
+    finished attempt stands for its batch."""
+    fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return {}
+    jvm = spark.sparkContext._jvm
+    out: dict[int, str] = {}
+    for batch in fs.listStatus(jpath):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=")):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory()
+            and a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            out[int(name.split("=", 1)[1])] = attempts[0]
+    return out

@@ -18,16 +18,18 @@ plus a running aggregate within the batch, which is the same value it has
 at close, since later on-time readings of the window arrive later) and are
 released by the close markers of their windows.
 
-Every output of batch ``N`` goes to its own ``batch_id=N`` folder in
-overwrite mode, and the state of batch ``N`` is read from the newest
-finished state folder before ``N``. A batch replayed after a failure
-therefore rewrites exactly what it wrote before, and the tables read back
-are the same whatever the micro-batch boundaries.
+Every output of batch ``N`` goes to a new ``batch_id=N/attempt=<id>``
+folder, and readers take one finished attempt per batch; the state of batch
+``N`` is read from the newest finished state before ``N``. A batch replayed
+after a failure writes the same rows again as another attempt, nothing is
+overwritten or deleted, and the tables read back are the same whatever the
+micro-batch boundaries.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +41,7 @@ from eventide.operators.upsert import latest_per_key
 from eventide.plans.core import READINGS_SQL
 from eventide.plans.jobs import late_text_lines, readings_text_lines
 from eventide.session import fresh_dir
-from eventide.sources.sinks import list_numbered
+from eventide.sources.sinks import finished_attempts
 from eventide.sources.tables import read_table, stream_table, table_path
 
 STATE_SCHEMA = (
@@ -48,19 +50,24 @@ STATE_SCHEMA = (
 )
 
 
-def _batch_dir(root: str, name: str, batch_id: int) -> str:
-    return os.path.join(root, name, f"batch_id={batch_id}")
-
-
 def _write(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(_batch_dir(root, name, batch_id))
+    target = os.path.join(root, name, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").format(fmt).save(target)
 
 
 def _read_log(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """One finished attempt of every micro-batch of log ``name``, with ``batch_id``."""
     path = os.path.join(root, name)
-    if not list_numbered(spark, path, "batch_id"):
+    attempts = finished_attempts(spark, path)
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    full = schema + ", attempt STRING"
+    return (
+        spark.read.schema(full)
+        .option("basePath", path)
+        .parquet(*attempts.values())
+        .drop("attempt")
+    )
 
 
 class SensorStreamBatch:
@@ -71,11 +78,11 @@ class SensorStreamBatch:
         self.out = out
 
     def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        root = os.path.join(self.out, "state")
-        earlier = [b for b in list_numbered(spark, root, "batch_id") if b < batch_id]
+        attempts = finished_attempts(spark, os.path.join(self.out, "state"))
+        earlier = [b for b in attempts if b < batch_id]
         if not earlier:
             return spark.createDataFrame([], STATE_SCHEMA)
-        return spark.read.schema(STATE_SCHEMA).parquet(_batch_dir(self.out, "state", earlier[-1]))
+        return spark.read.schema(STATE_SCHEMA).parquet(attempts[max(earlier)])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

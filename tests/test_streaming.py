@@ -131,3 +131,19 @@ def test_compaction_matches_log_views(spark, streamed):
     ):
         got = sorted(map(repr, spark.read.parquet(written[name]).select(*view.columns).collect()))
         assert got == sorted(map(repr, view.collect()))
+
+
+def test_replayed_micro_batch_adds_nothing(spark):
+    src = data_dir("odd")
+    batch = read_table(spark, src, "queue_messages").dropDuplicates(["msg_id"])
+    sensors = read_table(spark, src, "sensors")
+    out = tempfile.mkdtemp(prefix="eventide-replay-")
+    run = sj.SensorStreamBatch(sensors, out)
+    run(batch, 0)
+    once = sorted(map(repr, sj.statistics_table(spark, out).collect()))
+    late_once = sorted(map(repr, sj.late_table(spark, out).collect()))
+    # The same micro-batch executed again, as after a failure before commit.
+    run(batch, 0)
+    assert sorted(map(repr, sj.statistics_table(spark, out).collect())) == once
+    assert sorted(map(repr, sj.late_table(spark, out).collect())) == late_once
+    assert sj.running_rows(spark, out).count() == sj.running_rows(spark, out).dropDuplicates(["msg_id"]).count()

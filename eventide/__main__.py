@@ -3,8 +3,9 @@
     spark-submit --py-files eventide.zip eventide/__main__.py window_stats /data/tables --out /warehouse/ws
     python -m eventide history_replay_job /data/tables --out /warehouse/replay
 
-Reports write their result as Parquet to ``--out``; jobs write their own
-tables into ``--out`` (a fresh folder under the checkpoint directory when
+Reports write their result as the next version of the table at ``--out``
+(nothing there is overwritten); jobs write their own versioned tables into
+``--out`` (a fresh folder under the checkpoint directory when
 omitted). Master, memory and the checkpoint directory come from the usual
 Spark configuration.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from eventide.plans import core, fleet, jobs, quality
 from eventide.session import apply_recommended_conf
+from eventide.sources.sinks import write_next_version
 from eventide.streaming import jobs as stream_jobs
 
 MODULES = (core, quality, fleet, jobs, stream_jobs)
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = fn(spark, args.tables)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            write_next_version(spark, result, args.out)
     if not args.out:
         result.show(20, truncate=False)
 

@@ -79,7 +79,7 @@ def history_replay_job(spark: SparkSession, root: str, out_dir: str | None = Non
     Writes ``statistics`` (one row per sensor window with on-time readings,
     each sensor's newest window included), ``late`` (one row per
     (sensor_id, time), last arrival winning) and ``rejects``. A rerun
-    overwrites all three. Returns the statistics table.
+    writes the next version of all three. Returns the statistics table.
 
     The classified readings feed two outputs and are kept (memory, then
     disk) between them; only their typed columns are kept, never payloads.

@@ -16,7 +16,7 @@ A window's statistics row is written in the micro-batch that closes it.
 Running rows are computed when their reading arrives (the carried partial
 plus a running aggregate within the batch, which is the same value it has
 at close, since later on-time readings of the window arrive later) and are
-released by the close markers of their windows.
+released once their window's statistics row is written.
 
 Every output of batch ``N`` goes to a new ``batch_id=N/attempt=<id>``
 folder, and readers take one finished attempt per batch; the state of batch
@@ -164,8 +164,8 @@ class SensorStreamBatch:
             )
             try:
                 closing = marked.where(F.col("closed"))
+                # The statistics rows double as close markers for the running rows.
                 _write(stats.with_avg(closing.select(*keys, "sum", "min", "max", "count")), self.out, "stats_log", batch_id)
-                _write(closing.select(*keys), self.out, "closed_log", batch_id)
                 daily = stats.merge_partial_stats(
                     closing.withColumn("day", utc_day(F.col("window_start"))), ["sensor_id", "day"]
                 )
@@ -267,7 +267,11 @@ def running_rows(spark: SparkSession, out: str) -> DataFrame:
         "count BIGINT, avg DOUBLE, batch_id INT",
     ).drop("batch_id")
     closed = _read_log(
-        spark, out, "closed_log", "sensor_id BIGINT, window_start TIMESTAMP, batch_id INT"
+        spark,
+        out,
+        "stats_log",
+        "sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, count BIGINT, "
+        "avg DOUBLE, batch_id INT",
     ).select("sensor_id", "window_start")
     released = log.join(closed, ["sensor_id", "window_start"], "left_semi")
     return released.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import java_double_string, utc_day
+from eventide.functions.timecols import SIX_HOURS_MS, java_double_string, utc_day
 from eventide.operators.lateness import arrival_key, assign_windows, on_time
 from eventide.operators.prefix import DEFAULT_BLOCK_MS, arrival_block, prefix_aggregate
 
@@ -42,10 +42,9 @@ def window_stats(classified: DataFrame) -> DataFrame:
     return summarize(on_time(classified), ["sensor_id", "window_start"])
 
 
-def corrected_window_stats(readings: DataFrame, length_ms: int | None = None) -> DataFrame:
+def corrected_window_stats(readings: DataFrame, length_ms: int = SIX_HOURS_MS) -> DataFrame:
     """Per (sensor_id, window_start): statistics of all readings, late ones too."""
-    windowed = assign_windows(readings) if length_ms is None else assign_windows(readings, length_ms)
-    return summarize(windowed, ["sensor_id", "window_start"])
+    return summarize(assign_windows(readings, length_ms), ["sensor_id", "window_start"])
 
 
 def incremental_window_stats(classified: DataFrame) -> DataFrame:

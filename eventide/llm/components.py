@@ -14,9 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps (Kiveris et al., 2014): each node's
     larger neighbours, then its smaller ones, are tied to its smallest neighbour,
-    until every component is one star. Each step groups edges by a node with partial
-    sums; the smallest neighbours are stored before they are joined, so that Spark
-    can split the edges of a node that very many edges meet.
+    until every component is one star. Both steps group edges by a node, with partial
+    minima, and each pair of steps ends in a stored table.
     """
     pairs = edges.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
@@ -28,15 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return pairs.union(pairs.select("root", "root").distinct())
         before = state
         turned = pairs.select(F.col("root").alias("node"), F.col("node").alias("root"))
-        lowest = (
-            pairs.union(turned).groupBy("node").agg(F.min("root").alias("low"))
-            .select("node", F.least("node", "low").alias("low"))
+        lowest = pairs.union(turned).groupBy("node").agg(F.min("root").alias("low"))
+        large = turned.join(lowest, "node").select(
+            F.col("root").alias("node"), F.least("node", "low").alias("root")
         )
-        large = turned.join(stored(lowest, "lowest"), "node").select(
-            F.col("root").alias("node"), F.col("low").alias("root")
-        )
-        large = stored(large.distinct(), "edges")
-        lowest = stored(large.groupBy("node").agg(F.min("root").alias("low")), "lowest")
+        lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(lowest, "node").where("root <> low").select(
             F.col("root").alias("node"), F.col("low").alias("root")
         )

@@ -27,7 +27,7 @@ BINS = BANDS * ROWS
 PERCENT = 75
 
 #: Each round has so many times as many centres in a bucket as the one before.
-MORE_CENTRES = 8
+MORE_CENTRES = 64
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -100,10 +100,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     roots, centres_each = None, 1
     while True:
         slot = F.pmod(F.xxhash64("node", F.lit(len(links))), F.lit(centres_each))
-        centres = stored(
-            members.groupBy("bucket", slot.alias("slot")).agg(F.min("node").alias("centre")),
-            "centres",
-        ).drop("slot")
+        centres = members.groupBy("bucket", slot.alias("slot")).agg(F.min("node").alias("centre"))
+        centres = centres.drop("slot")
         met = members.join(centres, "bucket").where("node <> centre")
         if roots is not None:
             other = roots.select(F.col("node").alias("centre"), F.col("root").alias("other"))
@@ -113,7 +111,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = met.select(
             F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
         )
-        links.append(stored(_linked(stored(pairs.distinct(), "pairs"), sets, percent), "links"))
+        links.append(stored(_linked(pairs.distinct(), sets, percent), "links"))
         roots = connected_components(reduce(DataFrame.union, links))
         # A centre has met all others of its bucket; one component has no pair to find.
         left = (
@@ -148,6 +146,8 @@ def near_duplicates(
     A text without words, or null, has no shingles and is a group of its own. A null
     id counts as the largest. Rows of equal ids are told apart by their texts.
     """
+    if percent < PERCENT:
+        raise ValueError(f"signatures are made for similarities of {PERCENT} percent and more")
     keep = keep or [doc_id]
     row, node, bands = (unused_name(docs, name) for name in ("row", "node", "bands"))
     own = [c for c in keep if c not in ("n_shingles", "component_id", "is_first")]

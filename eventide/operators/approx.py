@@ -47,9 +47,14 @@ def arrival_lag_quantiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_values(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per sensor and UTC day: exact n and an estimate of distinct values (never above n)."""
-    agg = readings.groupBy("sensor_id", utc_day(F.col("ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("value", rsd).alias("_d")
+def distinct_values(readings: DataFrame) -> DataFrame:
+    """Per sensor and UTC day: n and the distinct values, both exact.
+
+    Equal values are summed up first, so a busy sensor's day is one row per value.
+    """
+    values = readings.groupBy("sensor_id", utc_day(F.col("ts")).alias("day"), "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return values.groupBy("sensor_id", "day").agg(
+        F.sum("n").alias("n"), F.count("value").alias("distinct_values")
     )
-    return agg.select("sensor_id", "day", "n", F.least("_d", "n").alias("distinct_values"))

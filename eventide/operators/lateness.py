@@ -60,13 +60,17 @@ def assign_windows(readings: DataFrame, length_ms: int = SIX_HOURS_MS) -> DataFr
     )
 
 
-def window_closers(windowed: DataFrame) -> DataFrame:
+def first_arrivals(windowed: DataFrame) -> DataFrame:
+    """Per (sensor_id, window_start): ``first_arrival``, its readings' earliest."""
+    return windowed.groupBy("sensor_id", "window_start").agg(
+        F.min(arrival_rank()).alias("first_arrival")
+    )
+
+
+def window_closers(firsts: DataFrame) -> DataFrame:
     """Per (sensor_id, window_start): ``closed_by``, the earliest arrival of any
     reading in a later window of the same sensor; null for the newest window.
     """
-    firsts = windowed.groupBy("sensor_id", "window_start").agg(
-        F.min(arrival_rank()).alias("first_arrival")
-    )
     later = (
         Window.partitionBy("sensor_id")
         .orderBy(F.col("window_start").desc())
@@ -105,15 +109,22 @@ def classify_lateness(
     holds a third of all readings is spread over ``salt_buckets`` tasks.
     """
     windowed = assign_windows(readings, length_ms)
-    closers = window_closers(windowed)
-    keys = ["sensor_id", "window_start"]
+    closers = window_closers(first_arrivals(windowed))
     rows = windowed.dropDuplicates(["msg_id"]) if deduplicate else windowed
+    return mark_late(rows, closers, salt_buckets)
+
+
+def mark_late(
+    windowed: DataFrame, closers: DataFrame, salt_buckets: int = DEFAULT_SALT_BUCKETS
+) -> DataFrame:
+    """Add ``is_late`` and ``window_closed`` to readings, from their windows' closers."""
+    keys = ["sensor_id", "window_start"]
     salt = F.pmod(F.xxhash64("msg_id"), F.lit(int(salt_buckets)))
     salted = closers.withColumn(
         "_salt",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(int(salt_buckets) - 1).cast("bigint"))),
     )
-    joined = rows.withColumn("_salt", salt).join(salted, [*keys, "_salt"], "inner").drop("_salt")
+    joined = windowed.withColumn("_salt", salt).join(salted, [*keys, "_salt"], "inner").drop("_salt")
     is_late = F.coalesce(arrival_rank() > F.col("closed_by"), F.lit(False))
     return joined.select(
         *[c for c in windowed.columns],

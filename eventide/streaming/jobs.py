@@ -6,24 +6,18 @@ checkpoint, so a message seen in any earlier micro-batch, or before a
 restart, adds nothing). Each micro-batch then runs the batch operators
 through ``foreachBatch`` with a little state carried in storage:
 
-* per sensor, the greatest event time seen so far, which decides lateness
-  together with the batch's own arrival order;
-* per sensor, the partial statistics (sum, min, max, count) of its open
-  window - the one holding its greatest event time; every older window is
-  closed. The state is one row per sensor, whatever the data volume.
-
-A window's statistics row is written in the micro-batch that closes it.
-Running rows are computed when their reading arrives (the carried partial
-plus a running aggregate within the batch, which is the same value it has
-at close, since later on-time readings of the window arrive later) and are
-released once their window's statistics row is written.
-
-Every output of batch ``N`` goes to a new ``batch_id=N/attempt=<id>``
-folder, and readers take one finished attempt per batch; the state of batch
-``N`` is read from the newest finished state before ``N``. A batch replayed
-after a failure writes the same rows again as another attempt, nothing is
-overwritten or deleted, and the tables read back are the same whatever the
-micro-batch boundaries.
+* per micro-batch, sensor and window, the earliest arrival of a reading.
+
+A reading is late when a reading of a later window of its sensor arrived before it.
+That follows from these earliest arrivals, whatever micro-batch they came in, so the
+tables don't depend on how arrivals are cut: a micro-batch that brings older arrivals
+than one before it corrects what that one showed. Micro-batches land typed readings and
+arrivals; the statistics, late, daily and running tables are derived from both when they
+are read, and ``compact_sensor_stream`` stores them.
+
+Every output of batch ``N`` goes to a new ``batch_id=N/attempt=<id>`` folder, and readers
+take one finished attempt per batch. A batch replayed after a failure writes the same rows
+again as another attempt, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -31,11 +25,9 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import utc_day
 from eventide.operators import ingest, lateness, partials, stats
 from eventide.operators.upsert import latest_per_key
 from eventide.plans.core import READINGS_SQL
@@ -44,15 +36,18 @@ from eventide.session import fresh_dir
 from eventide.sources.sinks import finished_attempts
 from eventide.sources.tables import read_table, stream_table, table_path
 
-STATE_SCHEMA = (
-    "sensor_id BIGINT, max_ts TIMESTAMP, window_start TIMESTAMP, sum BIGINT, min INT, max INT, "
-    "count BIGINT"
+READINGS_LOG = (
+    "msg_id BIGINT, sensor_id BIGINT, ts TIMESTAMP, value INT, received_at TIMESTAMP, batch_id INT"
+)
+ARRIVALS_LOG = (
+    "sensor_id BIGINT, window_start TIMESTAMP, first_arrival DECIMAL(38,0), batch_id INT"
 )
 
 
-def _write(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet") -> None:
+def _write(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet") -> str:
     target = os.path.join(root, name, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").format(fmt).save(target)
+    return target
 
 
 def _read_log(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
@@ -77,13 +72,6 @@ class SensorStreamBatch:
         self.sensors = sensors
         self.out = out
 
-    def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        attempts = finished_attempts(spark, os.path.join(self.out, "state"))
-        earlier = [b for b in attempts if b < batch_id]
-        if not earlier:
-            return spark.createDataFrame([], STATE_SCHEMA)
-        return spark.read.schema(STATE_SCHEMA).parquet(attempts[max(earlier)])
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write(
@@ -92,112 +80,29 @@ class SensorStreamBatch:
             "rejects",
             batch_id,
         )
-        readings = ingest.routed_readings(batch, self.sensors).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._run(spark, readings, batch_id)
-        finally:
-            readings.unpersist()
-
-    def _run(self, spark: SparkSession, readings: DataFrame, batch_id: int) -> None:
+        landed = _write(ingest.routed_readings(batch, self.sensors), self.out, "readings", batch_id)
+        readings = spark.read.parquet(landed)
         _write(readings_text_lines(readings).select("line"), self.out, "readings_text", batch_id, "text")
 
-        state = self._previous_state(spark, batch_id)
-        carried = state.select("sensor_id", F.col("max_ts").alias("carried_max"))
-        open_part = state.where(F.col("window_start").isNotNull()).select(
-            "sensor_id",
-            "window_start",
-            F.col("sum").alias("p_sum"),
-            F.col("min").alias("p_min"),
-            F.col("max").alias("p_max"),
-            F.col("count").alias("p_count"),
-        )
+        windowed = lateness.assign_windows(readings)
+        _write(lateness.first_arrivals(windowed), self.out, "arrivals", batch_id)
+        known = lateness.mark_late(windowed, _closers(spark, self.out))
+        _write(late_text_lines(known).select("line"), self.out, "late_text", batch_id, "text")
+
+
+def _closers(spark: SparkSession, out: str) -> DataFrame:
+    """What closed each sensor window, over all micro-batches so far."""
+    arrivals = _read_log(spark, out, "arrivals", ARRIVALS_LOG)
+    firsts = arrivals.groupBy("sensor_id", "window_start").agg(
+        F.min("first_arrival").alias("first_arrival")
+    )
+    return lateness.window_closers(firsts)
 
-        within = lateness.classify_lateness(readings).join(carried, "sensor_id", "left")
-        classified = within.withColumn(
-            "is_late",
-            F.col("is_late") | F.coalesce(F.col("window_end") <= F.col("carried_max"), F.lit(False)),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            late = classified.where(F.col("is_late")).select(
-                "sensor_id", F.col("ts").alias("time"), "value", "received_at", "msg_id"
-            )
-            _write(late, self.out, "late_log", batch_id)
-            _write(late_text_lines(classified).select("line"), self.out, "late_text", batch_id, "text")
-
-            on_time = classified.where(~F.col("is_late"))
-            _write(self._running(on_time, open_part), self.out, "running_log", batch_id)
-
-            keys = ["sensor_id", "window_start"]
-            batch_parts = stats.merge_partial_stats(
-                on_time.select(
-                    *keys,
-                    F.col("value").cast("bigint").alias("sum"),
-                    F.col("value").alias("min"),
-                    F.col("value").alias("max"),
-                    F.lit(1).cast("bigint").alias("count"),
-                ),
-                keys,
-            )
-            parts = stats.merge_partial_stats(
-                batch_parts.unionByName(
-                    open_part.select(
-                        *keys,
-                        F.col("p_sum").alias("sum"),
-                        F.col("p_min").alias("min"),
-                        F.col("p_max").alias("max"),
-                        F.col("p_count").alias("count"),
-                    )
-                ),
-                keys,
-            )
-            batch_max = readings.groupBy("sensor_id").agg(F.max("ts").alias("batch_max"))
-            new_max = carried.join(batch_max, "sensor_id", "full_outer").select(
-                "sensor_id", F.greatest("carried_max", "batch_max").alias("max_ts")
-            )
-            marked = (
-                parts.join(new_max, "sensor_id")
-                .withColumn(
-                    "closed",
-                    (F.col("window_start") + F.expr("INTERVAL 6 HOURS")) <= F.col("max_ts"),
-                )
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            try:
-                closing = marked.where(F.col("closed"))
-                # The statistics rows double as close markers for the running rows.
-                _write(stats.with_avg(closing.select(*keys, "sum", "min", "max", "count")), self.out, "stats_log", batch_id)
-                daily = stats.merge_partial_stats(
-                    closing.withColumn("day", utc_day(F.col("window_start"))), ["sensor_id", "day"]
-                )
-                _write(daily, self.out, "daily_log", batch_id)
-                still_open = marked.where(~F.col("closed")).select(*keys, "sum", "min", "max", "count")
-                next_state = new_max.join(still_open, "sensor_id", "left").select(
-                    "sensor_id", "max_ts", *keys[1:], "sum", "min", "max", "count"
-                )
-                _write(next_state, self.out, "state", batch_id)
-            finally:
-                marked.unpersist()
-        finally:
-            classified.unpersist()
-
-    @staticmethod
-    def _running(on_time: DataFrame, open_part: DataFrame) -> DataFrame:
-        """Running statistics of each on-time reading: the open window's carried
-        partial plus the running aggregate within this batch."""
-        within = stats.running_window_stats(on_time)
-        j = within.join(open_part, ["sensor_id", "window_start"], "left")
-        total_sum = F.coalesce("p_sum", F.lit(0)) + F.col("sum")
-        total_count = F.coalesce("p_count", F.lit(0)) + F.col("count")
-        return j.select(
-            "msg_id",
-            "sensor_id",
-            "window_start",
-            total_sum.alias("sum"),
-            F.least("p_min", "min").alias("min"),
-            F.greatest("p_max", "max").alias("max"),
-            total_count.alias("count"),
-            (total_sum / total_count).cast("double").alias("avg"),
-        )
+
+def _landed(spark: SparkSession, out: str) -> DataFrame:
+    """All landed readings with their lateness, as ``classify_lateness`` gives it."""
+    readings = _read_log(spark, out, "readings", READINGS_LOG).drop("batch_id")
+    return lateness.mark_late(lateness.assign_windows(readings), _closers(spark, out))
 
 
 def start_sensor_stream(
@@ -222,59 +127,27 @@ def start_sensor_stream(
 
 
 def statistics_table(spark: SparkSession, out: str) -> DataFrame:
-    """Current statistics: one row per closed sensor window (latest write wins)."""
-    log = _read_log(
-        spark,
-        out,
-        "stats_log",
-        "sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, count BIGINT, "
-        "avg DOUBLE, batch_id INT",
-    )
-    return latest_per_key(
-        log, ["sensor_id", "window_start"], F.col("batch_id"), ["sum", "min", "max", "avg"]
+    """Current statistics: one row per closed sensor window with on-time readings."""
+    closed = _landed(spark, out).where("window_closed")
+    return stats.window_stats(closed).select(
+        "sensor_id", "window_start", "sum", "min", "max", "avg"
     )
 
 
 def late_table(spark: SparkSession, out: str) -> DataFrame:
     """Current late table: one row per (sensor_id, time), last arrival winning."""
-    log = _read_log(
-        spark,
-        out,
-        "late_log",
-        "sensor_id BIGINT, time TIMESTAMP, value INT, received_at TIMESTAMP, msg_id BIGINT, batch_id INT",
-    )
-    return latest_per_key(log, ["sensor_id", "time"], lateness.arrival_key(), ["value"])
+    late = _landed(spark, out).where("is_late").withColumn("time", F.col("ts"))
+    return latest_per_key(late, ["sensor_id", "time"], lateness.arrival_key(), ["value"])
 
 
 def daily_table(spark: SparkSession, out: str) -> DataFrame:
-    """Current daily table: the day partials of all closed windows, merged."""
-    log = _read_log(
-        spark,
-        out,
-        "daily_log",
-        "sensor_id BIGINT, day DATE, sum BIGINT, min INT, max INT, count BIGINT, batch_id INT",
-    )
-    return stats.with_avg(stats.merge_partial_stats(log, ["sensor_id", "day"]))
+    """Current daily table over the on-time readings of closed windows."""
+    return stats.daily_stats(_landed(spark, out).where("window_closed"))
 
 
 def running_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Running rows released so far, one per on-time reading of a closed window."""
-    log = _read_log(
-        spark,
-        out,
-        "running_log",
-        "msg_id BIGINT, sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, "
-        "count BIGINT, avg DOUBLE, batch_id INT",
-    ).drop("batch_id")
-    closed = _read_log(
-        spark,
-        out,
-        "stats_log",
-        "sensor_id BIGINT, window_start TIMESTAMP, sum BIGINT, min INT, max INT, count BIGINT, "
-        "avg DOUBLE, batch_id INT",
-    ).select("sensor_id", "window_start")
-    released = log.join(closed, ["sensor_id", "window_start"], "left_semi")
-    return released.select(
+    """Running rows so far, one per on-time reading of a closed window."""
+    return stats.running_window_stats(_landed(spark, out).where("window_closed")).select(
         "msg_id", "sensor_id", "window_start", "sum", "min", "max", "count", "avg"
     )
 
@@ -593,10 +466,8 @@ SELECT r.queue, r.hour, r.row_count, m.messages, m.rejected FROM r JOIN m USING
 def compact_sensor_stream(spark: SparkSession, out: str) -> dict[str, str]:
     """Write the live job's current statistics, late and daily tables.
 
-    The per-micro-batch logs are read latest-wins (statistics, late) or
-    merged (daily) and written as the next version of ``current/<table>``,
-    so readers get one compact table and the logs up to this point can be
-    archived by whoever owns them. Returns the folder of each version.
+    Each is written as the next version of ``current/<table>``, so that readers need
+    not derive it from the landed readings. Returns the folder of each version.
     """
     from eventide.sources.sinks import write_next_version
 

@@ -62,3 +62,12 @@ def test_distinct_values_within_five_percent(spark):
         | (F.col("distinct_values") > F.col("n"))
     )
     assert result.count() > 0 and bad.count() == 0
+
+
+def test_few_distinct_values_are_exact(spark):
+    from eventide.operators.approx import distinct_values
+
+    rows = [(1, "2026-03-02 10:00:00", v) for v in (46, 174, *range(1000, 1008), 46)]
+    readings = spark.createDataFrame(rows, "sensor_id long, ts string, value int")
+    found = distinct_values(readings.withColumn("ts", readings.ts.cast("timestamp"))).collect()
+    assert [(r["n"], r["distinct_values"]) for r in found] == [(11, 10)]

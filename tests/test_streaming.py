@@ -14,9 +14,10 @@ from tests.conftest import assert_same_rows, data_dir, duck
 
 
 def _land(src: str, name: str, order: list[str], parts: int) -> list[str]:
-    """Cut table ``name`` into ``parts`` files in ``order``, oldest first."""
+    """Cut table ``name`` into ``parts`` files in ``order`` (none: as stored), oldest first."""
     table = pq.read_table(os.path.join(src, f"{name}.parquet"))
-    table = table.sort_by([(c, "ascending") for c in order])
+    if order:
+        table = table.sort_by([(c, "ascending") for c in order])
     step = -(-table.num_rows // parts)
     folder = tempfile.mkdtemp(prefix="eventide-land-")
     files = []
@@ -39,8 +40,9 @@ def _stage(files: list[str], upto: int, landing: str) -> None:
 
 @pytest.fixture(scope="module")
 def streamed(spark):
+    """Messages in stored order, so that micro-batches overlap in their arrival times."""
     src = data_dir("odd")
-    files = _land(src, "queue_messages", ["received_at", "msg_id"], 6)
+    files = _land(src, "queue_messages", [], 6)
     landing = tempfile.mkdtemp(prefix="eventide-landing-")
     work = tempfile.mkdtemp(prefix="eventide-stream-")
     out, ckpt = os.path.join(work, "tables"), os.path.join(work, "checkpoint")

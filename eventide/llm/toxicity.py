@@ -29,6 +29,9 @@ VOCABULARY, FEWEST_DOCUMENTS = 20_000, 10
 #: Weight of the absolute penalty, which leaves few words with a say.
 PENALTY = 1e-3
 
+#: Passes over the labelled rows for each model; the partitions that they are kept in.
+ROUNDS, PARTITIONS = 12, 6
+
 
 @dataclass
 class ToxicityChain:
@@ -82,18 +85,18 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
         *(F.col(c).cast("double").alias(f"y{k}") for k, c in enumerate(categories)),
         F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),
     ).dropna(subset=[f"y{k}" for k in range(len(categories))])
-    known = stored(known, "labelled")
+    known = stored(known.coalesce(PARTITIONS), "labelled")
     words = CountVectorizer(
         inputCol="words", outputCol="bag", vocabSize=VOCABULARY, minDF=FEWEST_DOCUMENTS, binary=True
     ).fit(known)
     rows = words.transform(known).drop("words")
     models, thresholds = [], []
     for k, category in enumerate(categories):
-        rows = stored(_inputs(rows, k), "inputs")
+        rows = stored(_inputs(rows, k).coalesce(PARTITIONS), "inputs")
         if rows.select(f"y{k}").distinct().count() != 2:
             raise ValueError(f"category {category} needs labels of both kinds")
         learner = LogisticRegression(
-            featuresCol=f"x{k}", labelCol=f"y{k}", maxIter=60,
+            featuresCol=f"x{k}", labelCol=f"y{k}", maxIter=ROUNDS,
             regParam=PENALTY, elasticNetParam=1.0, standardization=False,
         )
         models.append(learner.fit(rows))

@@ -193,7 +193,8 @@ def test_language_scores(spark, docs, texts):
 def test_toxicity_on_held_out_documents(spark):
     # The insults and threats are made up for the test.
     def text(k):
-        return prose(k, 40) + " stupid" * (k % 4 == 0) + " hurt you" * (k % 8 == 0) + prose(-k, 40)
+        insult, threat = "stupid" * (k % 4 == 0), "hurt you" * (k % 8 == 0)
+        return f"{prose(k, 40)} {insult} {threat} {prose(-k, 40)}"
 
     rows = [(k, text(k), int(k % 4 == 0), int(k % 8 == 0)) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, insult int, threat int")

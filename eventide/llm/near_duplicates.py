@@ -2,19 +2,18 @@
 
 One hash of each shingle serves all bins of a signature (one-permutation hashing);
 empty bins copy a random full one (optimal densification). Documents that agree in
-all bins of a band meet in a bucket. In each bucket, one document is compared with
-all others, on their full shingle sets: a star instead of all pairs. Buckets whose
-documents then lie in one component are done. In the others, more documents become
-centres of stars, until every pair that could join two components was compared.
+all bins of a band meet in a bucket. Each bucket's most central document is compared
+with all others, on their full shingle sets: a star instead of all pairs. Two others can
+only be alike, without being tied to the centre, if they share shingles that the centre
+lacks or are shorter than it; these rare pairs are then found by joins and compared too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import stored, unused_name, with_results
@@ -26,9 +25,6 @@ BANDS, ROWS = 40, 4
 BINS = BANDS * ROWS
 PERCENT = 75
 
-#: Each round has so many times as many centres in a bucket as the one before.
-MORE_CENTRES = 64
-
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash in each bin of sorted distinct ``shingles`` (at least one)."""
@@ -91,42 +87,101 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _stars(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each node beside the centres of its buckets.
+
+    Of each pair: ``n``, the node's shingles; ``own``, those that the centre lacks;
+    ``common``, the number of others; ``near``, whether the two are similar enough.
+    The centre is the node that meets most others over all its buckets. So the many
+    buckets of one large group mostly share a centre, from which its copies differ least.
+    """
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = (
+        members.join(weights, "node")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("weight", "node")).alias("most"))
+        .select("bucket", F.col("most.node").alias("centre"))
+    )
+    met = members.join(centres, "bucket").where("node <> centre").select("centre", "node")
+    middle = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("middle"))
+    return (
+        met.distinct()
+        .join(sets, "node")
+        .join(middle, "centre")
+        .withColumn("own", F.array_except("shingles", "middle"))
+        .withColumn("n", F.size("shingles"))
+        .withColumn("common", F.col("n") - F.size("own"))
+        .withColumn("near", F.expr(f"100 * common >= {percent} * (n + size(middle) - common)"))
+        .select("centre", "node", "n", "own", "common", "near")
+    )
+
+
+def _unsettled(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar enough to join two components of one star.
+
+    Two sets share at most ``least(common)`` shingles with the centre and each other.
+    If that is too few, they also share some of their ``own``: at least ``wanted``,
+    whatever the other set is. So they still share one when each set leaves out its
+    ``wanted - 1`` most frequent ones.
+    """
+    known = stars.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = known.groupBy("centre").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+    rest = stored(known.join(split.where("x <> y").select("centre"), "centre"), "unsettled")
+
+    def pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        """Pairs of a node of ``left``, not near the centre, and any of ``right``."""
+        a = left.where("not near").select(*on, F.col("node").alias("s"), F.col("root").alias("r"))
+        met = a.join(right.select(*on, "node", "root"), on).where("r <> root")
+        return met.select(F.least("s", "node").alias("a"), F.greatest("s", "node").alias("b"))
+
+    words = rest.select(
+        "centre", "node", "root", "near",
+        F.expr(f"ceil({percent} * n / 100) - common").alias("wanted"),
+        F.explode("own").alias("shingle"),
+    )
+    shared = words.groupBy("centre", "shingle").agg(
+        F.count("*").alias("holders"), F.min("root").alias("x"), F.max("root").alias("y"),
+        F.min("near").alias("all_near"),
+    )
+    shared = shared.where("x <> y and not all_near").select("centre", "shingle", "holders")
+    order = Window.partitionBy("centre", "node").orderBy(F.desc("holders"), "shingle")
+    rare = (
+        words.join(shared, ["centre", "shingle"])
+        .withColumn("place", F.row_number().over(order))
+        .where("place >= wanted")
+        .select("centre", "shingle", "node", "root", "near")
+    )
+    rare = stored(rare, "shared-shingles")
+
+    # Without shared ``own``: by sizes alone, of which there are few for each centre.
+    sizes = rest.groupBy("centre", "n", "common").agg(F.min("near").alias("all_near"))
+    far = sizes.where("not all_near").select(
+        "centre", F.col("n").alias("n_far"), F.col("common").alias("common_far")
+    )
+    fitting = far.join(sizes, "centre").where(
+        f"{100 + percent} * least(common, common_far) >= {percent} * (n + n_far)"
+    )
+    fitting = fitting.select("centre", "n", "common", "n_far", "common_far")
+    on = ["centre", "n", "common", "n_far", "common_far"]
+    one = rest.withColumnsRenamed({"n": "n_far", "common": "common_far"})
+    by_size = pairs(
+        one.join(fitting, ["centre", "n_far", "common_far"]),
+        rest.join(fitting, ["centre", "n", "common"]),
+        on,
+    )
+    return pairs(rare, rare, ["centre", "shingle"]).union(by_size).distinct()
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, root) of all links between nodes that share a bucket.
 
-    ``members`` has a row (bucket, node) for each node of a bucket.
+    ``members`` has a row (bucket, node, n) for each of the ``n`` nodes of a bucket.
     """
-    links: list[DataFrame] = []
-    roots, centres_each = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("node", F.lit(len(links))), F.lit(centres_each))
-        centres = members.groupBy("bucket", slot.alias("slot")).agg(F.min("node").alias("centre"))
-        centres = centres.drop("slot")
-        met = members.join(centres, "bucket").where("node <> centre")
-        if roots is not None:
-            other = roots.select(F.col("node").alias("centre"), F.col("root").alias("other"))
-            met = met.join(other, "centre", "left").where(
-                "coalesce(root, node) <> coalesce(other, centre)"
-            )
-        pairs = met.select(
-            F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
-        )
-        links.append(stored(_linked(pairs.distinct(), sets, percent), "links"))
-        roots = connected_components(reduce(DataFrame.union, links))
-        # A centre has met all others of its bucket; one component has no pair to find.
-        left = (
-            members.select("bucket", "node")
-            .join(centres.withColumnRenamed("centre", "node"), ["bucket", "node"], "left_anti")
-            .join(roots, "node", "left")
-        )
-        root = F.coalesce("root", "node")
-        open_buckets = left.groupBy("bucket").agg(F.min(root).alias("x"), F.max(root).alias("y"))
-        members = stored(
-            left.join(open_buckets.where("x <> y").select("bucket"), "bucket"), "members"
-        )
-        if members.isEmpty():
-            return roots
-        centres_each *= MORE_CENTRES
+    stars = stored(_stars(members, sets, percent), "stars")
+    links = stars.where("near").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    roots = connected_components(links)
+    more = stored(_linked(_unsettled(stars, roots, percent), sets, percent), "links")
+    return roots if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicates(
@@ -182,8 +237,9 @@ def near_duplicates(
         .where("x <> y")
         .groupBy("n", "x", "y", "all")
         .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "n")
     )
-    members = stored(met.join(stored(buckets.select("bucket"), "buckets"), "bucket"), "members")
+    members = stored(met.join(stored(buckets, "buckets"), "bucket"), "members")
     wanted = members.select("node").distinct().join(nodes, "node").select(
         F.col("first.id").alias("wanted")
     )

@@ -128,14 +128,19 @@ def _unsettled(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     split = known.groupBy("centre").agg(F.min("root").alias("x"), F.max("root").alias("y"))
     rest = stored(known.join(split.where("x <> y").select("centre"), "centre"), "unsettled")
 
-    def pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        """Pairs of a node of ``left``, not near the centre, and any of ``right``."""
-        a = left.where("not near").select(*on, F.col("node").alias("s"), F.col("root").alias("r"))
-        met = a.join(right.select(*on, "node", "root"), on).where("r <> root")
-        return met.select(F.least("s", "node").alias("a"), F.greatest("s", "node").alias("b"))
+    def fits(shared: str) -> str:
+        """Whether two sets can be similar enough if they share so many ``own``."""
+        both = f"least(common, common_far) + {shared}"
+        return f"{100 + percent} * ({both}) >= {percent} * (n + n_far)"
+
+    def far(rows: DataFrame, *columns: str) -> DataFrame:
+        """Nodes that aren't near the centre, with names for the far side of a pair."""
+        return rows.where("not near").select(
+            "centre", *(F.col(c).alias(f"{c}_far") for c in ("node", "root", "n", "common", *columns))
+        )
 
     words = rest.select(
-        "centre", "node", "root", "near",
+        "centre", "node", "root", "n", "common", "near",
         F.expr(f"ceil({percent} * n / 100) - common").alias("wanted"),
         F.explode("own").alias("shingle"),
     )
@@ -149,27 +154,32 @@ def _unsettled(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         words.join(shared, ["centre", "shingle"])
         .withColumn("place", F.row_number().over(order))
         .where("place >= wanted")
-        .select("centre", "shingle", "node", "root", "near")
+        .drop("wanted", "holders")
     )
     rare = stored(rare, "shared-shingles")
+    # From the rarest shingle that two sets share, each has ``place`` more to share.
+    by_shingle = (
+        far(rare, "shingle", "place")
+        .withColumnRenamed("shingle_far", "shingle")
+        .join(rare, ["centre", "shingle"])
+        .where("root <> root_far")
+        .where(fits("least(place, place_far)"))
+    )
 
     # Without shared ``own``: by sizes alone, of which there are few for each centre.
     sizes = rest.groupBy("centre", "n", "common").agg(F.min("near").alias("all_near"))
-    far = sizes.where("not all_near").select(
+    far_sizes = sizes.where("not all_near").select(
         "centre", F.col("n").alias("n_far"), F.col("common").alias("common_far")
     )
-    fitting = far.join(sizes, "centre").where(
-        f"{100 + percent} * least(common, common_far) >= {percent} * (n + n_far)"
-    )
-    fitting = fitting.select("centre", "n", "common", "n_far", "common_far")
-    on = ["centre", "n", "common", "n_far", "common_far"]
-    one = rest.withColumnsRenamed({"n": "n_far", "common": "common_far"})
-    by_size = pairs(
-        one.join(fitting, ["centre", "n_far", "common_far"]),
-        rest.join(fitting, ["centre", "n", "common"]),
-        on,
+    fitting = far_sizes.join(sizes.drop("all_near"), "centre").where(fits("0"))
+    by_size = (
+        far(rest)
+        .join(fitting, ["centre", "n_far", "common_far"])
+        .join(rest.select("centre", "n", "common", "node", "root"), ["centre", "n", "common"])
+        .where("root <> root_far")
     )
-    return pairs(rare, rare, ["centre", "shingle"]).union(by_size).distinct()
+    pair = F.least("node", "node_far").alias("a"), F.greatest("node", "node_far").alias("b")
+    return by_shingle.select(*pair).union(by_size.select(*pair)).distinct()
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -50,6 +50,19 @@ def test_near_duplicates(spark, docs, texts):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_near_duplicates_in_a_chain(spark):
+    # Made up: each text changes the one before, so that the ends are unlike the middle.
+    words = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(40):
+        words[k * 37 % 120] = f"new{k}"
+        texts.append((k, " ".join(words[: 120 - k % 3])))
+    expected, groups = plain_groups(texts)
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == expected
+    assert groups < len(texts)
+
+
 def test_near_duplicates_in_a_table(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     expected, _ = plain_groups([(r["doc_id"], r["text"]) for r in docs.collect()])

@@ -24,10 +24,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timecols import SIX_HOURS_MS
 from eventide.operators import ingest, lateness, partials, stats
 from eventide.operators.upsert import latest_per_key
 from eventide.plans.core import READINGS_SQL
@@ -37,13 +39,29 @@ from eventide.sources.sinks import finished_attempts
 from eventide.sources.tables import read_table, stream_table, table_path
 
 READINGS_LOG = (
-    "msg_id BIGINT, sensor_id BIGINT, ts TIMESTAMP, value INT, received_at TIMESTAMP, batch_id INT"
+    "msg_id BIGINT, sensor_id BIGINT, ts TIMESTAMP, value INT, received_at TIMESTAMP, "
+    "window_start TIMESTAMP, window_end TIMESTAMP, batch_id INT"
 )
 ARRIVALS_LOG = (
     "sensor_id BIGINT, window_start TIMESTAMP, first_arrival DECIMAL(38,0), batch_id INT"
 )
 
 
+def _open(
+    spark: SparkSession, source: str | DataFrame, name: str, max_files_per_trigger: int | None
+) -> DataFrame:
+    """``source`` itself if it is a stream, else a stream over that Parquet folder."""
+    if isinstance(source, DataFrame):
+        return source
+    return stream_table(spark, source, name, max_files_per_trigger)
+
+
+def _start(stream: DataFrame, work: Callable, checkpoint: str, available_now: bool):
+    """Run ``work`` on each micro-batch: of what has arrived by now, or until stopped."""
+    writer = stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def _write(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet") -> str:
     target = os.path.join(root, name, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").format(fmt).save(target)
@@ -68,9 +86,17 @@ def _read_log(spark: SparkSession, root: str, name: str, schema: str) -> DataFra
 class SensorStreamBatch:
     """The work of one micro-batch of the live job (used by ``foreachBatch``)."""
 
-    def __init__(self, sensors: DataFrame, out: str):
+    def __init__(
+        self,
+        sensors: DataFrame,
+        out: str,
+        length_ms: int = SIX_HOURS_MS,
+        sink: Callable[[DataFrame, int], None] | None = None,
+    ):
         self.sensors = sensors
         self.out = out
+        self.length_ms = length_ms
+        self.sink = sink
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -80,14 +106,17 @@ class SensorStreamBatch:
             "rejects",
             batch_id,
         )
-        landed = _write(ingest.routed_readings(batch, self.sensors), self.out, "readings", batch_id)
-        readings = spark.read.parquet(landed)
+        windowed = lateness.assign_windows(
+            ingest.routed_readings(batch, self.sensors), self.length_ms
+        )
+        readings = spark.read.parquet(_write(windowed, self.out, "readings", batch_id))
         _write(readings_text_lines(readings).select("line"), self.out, "readings_text", batch_id, "text")
 
-        windowed = lateness.assign_windows(readings)
-        _write(lateness.first_arrivals(windowed), self.out, "arrivals", batch_id)
-        known = lateness.mark_late(windowed, _closers(spark, self.out))
+        _write(lateness.first_arrivals(readings), self.out, "arrivals", batch_id)
+        known = lateness.mark_late(readings, _closers(spark, self.out))
         _write(late_text_lines(known).select("line"), self.out, "late_text", batch_id, "text")
+        if self.sink:
+            self.sink(known, batch_id)
 
 
 def _closers(spark: SparkSession, out: str) -> DataFrame:
@@ -102,28 +131,30 @@ def _closers(spark: SparkSession, out: str) -> DataFrame:
 def _landed(spark: SparkSession, out: str) -> DataFrame:
     """All landed readings with their lateness, as ``classify_lateness`` gives it."""
     readings = _read_log(spark, out, "readings", READINGS_LOG).drop("batch_id")
-    return lateness.mark_late(lateness.assign_windows(readings), _closers(spark, out))
+    return lateness.mark_late(readings, _closers(spark, out))
 
 
 def start_sensor_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     sensors: DataFrame,
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    length_ms: int = SIX_HOURS_MS,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ):
-    """Start the live job over the Parquet landing folder ``source``."""
-    stream = stream_table(spark, source, "queue_messages", max_files_per_trigger)
-    writer = (
-        stream.dropDuplicates(["msg_id"])
-        .writeStream.foreachBatch(SensorStreamBatch(sensors, out))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start the live job over ``source``: a Parquet landing folder, or any streaming
+    DataFrame with the columns of queue messages.
+
+    Windows are ``length_ms`` long. ``sink`` is called with each micro-batch's readings
+    (``is_late`` as known by then) and its number, to write them elsewhere too; it sees a
+    micro-batch again, under the same number, if that is replayed after a failure.
+    """
+    stream = _open(spark, source, "queue_messages", max_files_per_trigger)
+    work = SensorStreamBatch(sensors, out, length_ms, sink)
+    return _start(stream.dropDuplicates(["msg_id"]), work, checkpoint, available_now)
 
 
 def statistics_table(spark: SparkSession, out: str) -> DataFrame:
@@ -204,17 +235,18 @@ class IngestBatch:
 
 
 def start_message_ingest(
-    spark, source: str, sensors: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None
+    spark: SparkSession,
+    source: str | DataFrame,
+    sensors: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ):
-    """Start the continuous ingest over the landing folder ``source``."""
-    stream = stream_table(spark, source, "queue_messages", max_files_per_trigger)
-    return (
-        stream.dropDuplicates(["msg_id"])
-        .writeStream.foreachBatch(IngestBatch(sensors, out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Start the continuous ingest over ``source``, a landing folder or a stream."""
+    stream = _open(spark, source, "queue_messages", max_files_per_trigger)
+    work = IngestBatch(sensors, out)
+    return _start(stream.dropDuplicates(["msg_id"]), work, checkpoint, available_now)
 
 
 def ingested_readings(spark: SparkSession, out: str) -> DataFrame:
@@ -267,16 +299,18 @@ class PartialMergeBatch:
         _write(merged, self.out, "partial_log", batch_id)
 
 
-def start_partial_merge(spark, source: str, out: str, checkpoint: str, max_files_per_trigger=None):
-    """Start merging gateway shipments from the landing folder ``source``."""
-    stream = stream_table(spark, source, "gateway_partials", max_files_per_trigger)
-    return (
-        stream.dropDuplicates(["partial_id"])
-        .writeStream.foreachBatch(PartialMergeBatch(out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def start_partial_merge(
+    spark: SparkSession,
+    source: str | DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Start merging gateway shipments from ``source``, a landing folder or a stream."""
+    stream = _open(spark, source, "gateway_partials", max_files_per_trigger)
+    work = PartialMergeBatch(out)
+    return _start(stream.dropDuplicates(["partial_id"]), work, checkpoint, available_now)
 
 
 def merged_partials_table(spark: SparkSession, out: str) -> DataFrame:
@@ -386,28 +420,27 @@ class MessageCountBatch:
 
 
 def start_ingest_monitor(
-    spark, source: str, sensors: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None
+    spark: SparkSession,
+    source: str | DataFrame,
+    sensors: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ):
-    """Start the two counting streams over the landing folder ``source``.
+    """Start the two counting streams over ``source``, a landing folder or a stream.
 
     Rows are counted on the raw stream; messages and rejects after Spark's
     streaming de-duplication on ``msg_id``, so a repeat arriving in a later
     micro-batch adds a row but not a message. Returns both queries.
     """
-    raw = stream_table(spark, source, "queue_messages", max_files_per_trigger)
-    rows_q = (
-        raw.writeStream.foreachBatch(RowCountBatch(out))
-        .option("checkpointLocation", os.path.join(checkpoint, "rows"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    msgs_q = (
-        stream_table(spark, source, "queue_messages", max_files_per_trigger)
-        .dropDuplicates(["msg_id"])
-        .writeStream.foreachBatch(MessageCountBatch(sensors, out))
-        .option("checkpointLocation", os.path.join(checkpoint, "messages"))
-        .trigger(availableNow=True)
-        .start()
+    raw = _open(spark, source, "queue_messages", max_files_per_trigger)
+    rows_q = _start(raw, RowCountBatch(out), os.path.join(checkpoint, "rows"), available_now)
+    msgs_q = _start(
+        raw.dropDuplicates(["msg_id"]),
+        MessageCountBatch(sensors, out),
+        os.path.join(checkpoint, "messages"),
+        available_now,
     )
     return rows_q, msgs_q
 

@@ -8,7 +8,9 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.sources.tables import read_table
+from eventide.operators import lateness, stats
+from eventide.plans.core import readings_of
+from eventide.sources.tables import read_table, stream_table, table_path
 from eventide.streaming import jobs as sj
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -149,3 +151,26 @@ def test_replayed_micro_batch_adds_nothing(spark):
     assert sorted(map(repr, sj.statistics_table(spark, out).collect())) == once
     assert sorted(map(repr, sj.late_table(spark, out).collect())) == late_once
     assert sj.running_rows(spark, out).count() == sj.running_rows(spark, out).dropDuplicates(["msg_id"]).count()
+
+
+def test_live_job_from_a_stream_with_hourly_windows_and_a_sink(spark):
+    src, hour = data_dir("odd"), 3_600_000
+    work = tempfile.mkdtemp(prefix="eventide-stream-")
+    out = os.path.join(work, "tables")
+    seen = []
+    sj.start_sensor_stream(
+        spark,
+        stream_table(spark, table_path(src, "queue_messages"), "queue_messages"),
+        read_table(spark, src, "sensors"),
+        out,
+        os.path.join(work, "checkpoint"),
+        length_ms=hour,
+        sink=lambda readings, batch_id: seen.append((batch_id, readings.count())),
+    ).awaitTermination()
+    readings = readings_of(spark, src)
+    assert seen == [(0, readings.count())]
+    closed = lateness.classify_lateness(readings, hour).where("window_closed")
+    columns = ["sensor_id", "window_start", "sum", "min", "max", "avg"]
+    want = stats.window_stats(closed).select(columns).collect()
+    assert len(want) > 0
+    assert sorted(sj.statistics_table(spark, out).collect()) == sorted(want)

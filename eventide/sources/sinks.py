@@ -69,15 +69,16 @@ def write_next_version(
     """Write ``df`` as the next version of the table at ``path``; return its folder.
 
     A job may read the current version and write its merge as the next one
-    without ever touching a folder it reads from.
+    without ever touching a folder it reads from. With ``partition_by``, rows of one
+    partition are brought together first, so that not every task writes a file for
+    each; adaptive execution splits the large ones.
     """
     versions = list_numbered(spark, path, "version")
     number = (versions[-1] if versions else 0) + 1
     target = f"{path.rstrip('/')}/version={number:06d}_{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").parquet(target, partitionBy=partition_by)
     return target
 
 

@@ -6,8 +6,9 @@ missing slot takes the sensor's overall mean. Sensors of one kind are
 grouped by k-means (Lloyd's iterations) run for all kinds at once with
 DataFrame operations: each iteration joins every profile with the ``k``
 centroids of its own kind (``k`` rows per sensor, never pairs of sensors),
-keeps the nearest, and averages the members of each cluster. The small
-centroid table is checkpointed every iteration so lineage stays short.
+keeps the nearest, and averages the members of each cluster. Profiles (one
+row per sensor) and centroids are checkpointed, so readings are read once
+however many iterations there are.
 Initial centroids are deterministic: the sensors at evenly spaced ranks of
 their kind ordered by overall mean.
 """
@@ -77,16 +78,23 @@ def kmeans_by_group(
     group: str,
     features: list[str],
     k: int = 3,
-    max_iterations: int = 20,
+    max_iterations: int = 100,
 ) -> DataFrame:
-    """Assign every point a ``cluster`` (0..k-1 within its group) and ``distance``."""
+    """Assign every point a ``cluster`` (0..k-1 within its group) and ``distance``.
+
+    Iterations end when no point changes its cluster. If that takes more than
+    ``max_iterations``, a RuntimeError is raised instead of returning unsettled clusters.
+    """
     checkpoint_root(points.sparkSession)
-    pts = points.withColumnRenamed(id_col, "_id")
+    pts = points.withColumnRenamed(id_col, "_id").checkpoint()
     centroids = _initial_centroids(pts, group, features, k).checkpoint()
+    pts = pts.withColumn("_before", F.lit(None).cast("int"))
     for _ in range(max_iterations):
-        assigned = _assign(pts, centroids, group, features)
+        assigned = _assign(pts, centroids, group, features).checkpoint()
+        if assigned.where(~F.col("cluster").eqNullSafe(F.col("_before"))).isEmpty():
+            return assigned.drop("_before").withColumnRenamed("_id", id_col)
         moved = assigned.groupBy(group, "cluster").agg(*[F.avg(f).alias(f) for f in features])
-        new = (
+        centroids = (
             centroids.alias("o")
             .join(moved.alias("n"), [group, "cluster"], "left")
             .select(
@@ -96,27 +104,12 @@ def kmeans_by_group(
             )
             .checkpoint()
         )
-        shift = (
-            new.alias("n")
-            .join(centroids.alias("o"), [group, "cluster"])
-            .agg(
-                F.max(
-                    reduce(
-                        lambda a, b: a + b,
-                        [F.abs(F.col(f"n.{f}") - F.col(f"o.{f}")) for f in features],
-                    )
-                ).alias("shift")
-            )
-            .first()["shift"]
-        )
-        centroids = new
-        if shift is None or shift == 0.0:
-            break
-    return _assign(pts, centroids, group, features).withColumnRenamed("_id", id_col)
+        pts = assigned.withColumn("_before", F.col("cluster")).drop("cluster", "distance")
+    raise RuntimeError(f"clusters still change after {max_iterations} iterations")
 
 
 def sensor_profile_clusters(
-    window_stats: DataFrame, sensors: DataFrame, k: int = 3, max_iterations: int = 20
+    window_stats: DataFrame, sensors: DataFrame, k: int = 3, max_iterations: int = 100
 ) -> DataFrame:
     """Per sensor: its kind, cluster within the kind, distance to the cluster
     centre and its daily profile."""

@@ -68,30 +68,16 @@ def ticket_window_stats(
     """Window statistics of a ticket's sensor from 48 hours before it opened
     until it closed (open-ended while open), one row per (ticket, window).
 
-    Each ticket is expanded into the window starts its period overlaps and
-    equi-joined on (sensor_id, window_start); an open ticket runs to its
-    sensor's newest window.
+    Tickets meet the windows that exist for their sensor, so a stray reading
+    dated far ahead adds one window and not all those before it.
     """
-    step = F.expr(f"INTERVAL {int(length_ms)} MILLISECONDS")
-    newest = window_stats.groupBy("sensor_id").agg(F.max("window_start").alias("last_window"))
-    t = tickets.where(F.col("sensor_id").isNotNull()).join(newest, "sensor_id")
     first = floor_to_window(F.col("opened_at") - F.expr("INTERVAL 48 HOURS"), length_ms)
-    # The last window overlapping [from, closed_at) starts before closed_at.
-    last_closed = floor_to_window(F.col("closed_at") - F.expr("INTERVAL 1 MICROSECOND"), length_ms)
-    last = F.when(F.col("closed_at").isNull(), F.col("last_window")).otherwise(
-        F.least(last_closed, F.col("last_window"))
-    )
-    spans = t.select(
-        "ticket_id", "sensor_id", "fault", first.alias("first_w"), last.alias("last_w")
-    ).where(F.col("last_w") >= F.col("first_w"))
-    expanded = spans.select(
-        "ticket_id",
-        "sensor_id",
-        "fault",
-        F.explode(F.sequence("first_w", "last_w", step)).alias("window_start"),
-    )
-    return expanded.join(window_stats, ["sensor_id", "window_start"]).select(
-        "ticket_id", "window_start", "sensor_id", "fault", "sum", "min", "max", "count", "avg"
+    spans = tickets.select("ticket_id", "sensor_id", "fault", "closed_at", first.alias("first_w"))
+    is_open = F.col("closed_at").isNull() | (F.col("window_start") < F.col("closed_at"))
+    return (
+        window_stats.join(spans, "sensor_id")
+        .where((F.col("window_start") >= F.col("first_w")) & is_open)
+        .select("ticket_id", "window_start", "sensor_id", "fault", "sum", "min", "max", "count", "avg")
     )
 
 

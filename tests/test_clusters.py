@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from eventide.operators.clusters import kmeans_by_group
 
 
@@ -46,3 +48,9 @@ def test_kmeans_matches_lloyd(spark):
         # Three well separated blobs end in three distinct clusters.
         assert len({got[p] for p, _ in pts}) == 3
     assert got["c0"] == 0
+
+
+def test_unsettled_clusters_raise_an_error(spark):
+    df = spark.createDataFrame([(i, "a", float(i * i)) for i in range(40)], "id INT, grp STRING, x DOUBLE")
+    with pytest.raises(RuntimeError):
+        kmeans_by_group(df, "id", "grp", ["x"], k=3, max_iterations=1)

@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventide.operators.faults import ticket_features
+from eventide.operators.faults import FEATURES, ticket_features
 from eventide.plans import fleet
+from eventide.sources.tables import read_table
 from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
@@ -35,7 +36,8 @@ def test_features_of_a_stuck_and_a_silent_sensor(spark):
         "sensor_id BIGINT, queue STRING, transport STRING, interval_s INT",
     )
     got = {r["ticket_id"]: r for r in ticket_features(readings, tickets, sensors).collect()}
-    assert set(got) == {1, 2}
+    assert set(got) == {1, 2, 3}
+    assert all(got[3][name] is None for name in FEATURES)
     assert got[1]["label"] == "stuck" and got[1]["mode_share"] == 1.0
     assert abs(got[1]["coverage"] - 1.0) < 1e-9
     assert got[2]["label"] == "none" and abs(got[2]["coverage"] - 4 * 60 / 172800) < 1e-12
@@ -43,6 +45,8 @@ def test_features_of_a_stuck_and_a_silent_sensor(spark):
 
 def test_held_out_accuracy_beats_majority_class(spark):
     out = fleet.fault_classifier(spark, data_dir("sf0.1")).cache()
+    tickets = read_table(spark, data_dir("sf0.1"), "maintenance_log")
+    assert out.count() == tickets.where("sensor_id is not null").select("ticket_id").distinct().count()
     train = out.where(~F.col("held_out"))
     test = out.where(F.col("held_out"))
     majority = train.groupBy("fault").count().orderBy(F.desc("count"), "fault").first()["fault"]

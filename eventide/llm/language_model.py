@@ -1,18 +1,18 @@
 """How likely documents are under a bigram model of the whole corpus.
 
 Stupid backoff (Brants et al., 2007): a word that was seen after the word before it
-scores by the share of that pair, else by its own share times 0.4. The most frequent
-words make the vocabulary, all others count as one unknown word.
+scores by the share of that pair, else by its own share times 0.4. Every word of the
+corpus has its own count.
 
-Counts live in tables that are partitioned by the pair. A document's score is first
-summed up as if none of its pairs was known. Each known pair has a gain over that, which
-is joined to the documents' pairs and added. Frequent pairs, of which there can only be a
-bounded number, get their gains without a join, so that no task meets all of one.
+The counts of words and pairs live in tables that are partitioned by them, and are
+joined to the documents' pairs. Frequent pairs, of which there can only be a bounded
+number, are scored without a join, so that no task meets all of one. So are the counts
+of common words given to the table of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,145 +23,163 @@ from pyspark.sql.types import StructField, StructType
 from eventide.llm.batches import stored
 from eventide.llm.shingles import hashed_words
 
-VOCABULARY = 50_000
+#: Words that every worker knows; the counts of all others are looked up by a join.
+COMMON = 100_000
 BACKOFF = 0.4
 
-#: Pairs seen less often are left out of the model: of a single one, the only
-#: evidence is the text that is scored.
+#: Pairs seen less often count as unseen: of a single one, the only evidence is the
+#: text that is scored.
 FEWEST = 2
 
-#: A pair is frequent if it makes up at least one in so many of all pairs.
+#: A pair is frequent if it makes up at least one in so many of all pairs. Its words are
+#: as frequent, so they are among as many common ones.
 FREQUENT = 100_000
 
 #: Distinct words or pairs that a task sums up before it passes them on.
 SUMMED = 2_000_000
 
+#: Joins numbers to one key, modulo 2^64.
+_SPREAD = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
+
+
+def _key(columns: Sequence[np.ndarray]) -> np.ndarray:
+    key = columns[0]
+    for column in columns[1:]:
+        key = key * _SPREAD + column
+    return key
+
 
 class _Summed:
-    """Counts by key, merged as they come."""
+    """Counts by one or more columns of integers, merged as they come."""
 
-    def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+    def __init__(self, names: list[str]) -> None:
+        self.names = names
+        self.parts: list[list[np.ndarray]] = [[np.empty(0, np.int64)] * (len(names) + 1)]
         self.size = 0
 
-    def add(self, keys: np.ndarray) -> None:
-        found, n = np.unique(keys, return_counts=True)
-        self.parts.append((found, n))
-        self.size += len(found)
+    def add(self, columns: Sequence[np.ndarray]) -> None:
+        _, at, n = np.unique(_key(columns), return_index=True, return_counts=True)
+        self.parts.append([*(column[at] for column in columns), n])
+        self.size += len(at)
 
     def take(self) -> pa.RecordBatch:
-        keys = np.concatenate([k for k, _ in self.parts] or [np.empty(0, np.int64)])
-        n = np.concatenate([n for _, n in self.parts] or [np.empty(0, np.int64)])
-        found, at = np.unique(keys, return_inverse=True)
-        total = np.bincount(at, n, len(found)).astype(np.int64)
-        self.parts, self.size = [], 0
+        *columns, n = (np.concatenate(part) for part in zip(*self.parts))
+        _, at, to = np.unique(_key(columns), return_index=True, return_inverse=True)
+        total = np.bincount(to, n, len(at)).astype(np.int64)
+        self.parts, self.size = self.parts[:1], 0
         return pa.RecordBatch.from_arrays(
-            [pa.array(found.astype(np.int64)), pa.array(total)], names=["key", "n"]
+            [pa.array(column) for column in (*(c[at] for c in columns), total)],
+            names=[*self.names, "n"],
         )
 
 
-def _count(docs: DataFrame, text: str, keys) -> DataFrame:
-    """Sum up ``keys(texts)``, arrays of integers, over all documents (key, n)."""
+def _count(docs: DataFrame, text: str, names: list[str], columns) -> DataFrame:
+    """Sum up ``columns(texts)``, for each chunk an array for each of ``names``, over all
+    documents (the names, n)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summed = _Summed()
+        summed = _Summed(names)
         for batch in batches:
-            for part in keys(batch.column(0).to_pylist()):
+            for part in columns(batch.column(0).to_pylist()):
                 summed.add(part)
                 if summed.size > SUMMED:
                     yield summed.take()
         yield summed.take()
 
-    counts = docs.select(text).mapInArrow(run, "key bigint, n bigint")
-    return counts.groupBy("key").agg(F.sum("n").alias("n"))
+    counts = docs.select(text).mapInArrow(run, ", ".join(f"{c} bigint" for c in (*names, "n")))
+    return counts.groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 class _Words:
-    """Numbers for words: their place among the vocabulary's sorted hashes."""
+    """Numbers for words: a common one's place, from 1, among their sorted hashes, else the
+    hash. (Only 0 is a likely hash of all small numbers: that of a NUL character.)"""
 
     def __init__(self, hashes: np.ndarray) -> None:
-        self.hashes = hashes
-        self.unknown, self.start = len(hashes), len(hashes) + 1
-        self.base = len(hashes) + 2
+        self.hashes, self.start = hashes, len(hashes) + 1
 
-    def pairs(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each chunk: a number for each word with the one before it, and where
-        each text's begin. A text's first word follows the start."""
+    def pairs(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each chunk: the number of the word before each word, that of the word, and
+        where each text's begin. A text's first word follows the start."""
         for hashes, first in hashed_words(texts):
             words = hashes.view(np.int64)
             at = np.searchsorted(self.hashes, words)
-            known = np.append(self.hashes, 0)[at] == words
-            ids = np.where(known & (at < self.unknown), at, self.unknown)
+            common = (np.append(self.hashes, 0)[at] == words) & (at < len(self.hashes))
+            ids = np.where(common, at + 1, words)
             before = np.roll(ids, 1)
             before[first[:-1][np.diff(first) > 0]] = self.start
-            yield before * self.base + ids, first
+            yield before, ids, first
 
 
 def score_documents(
-    docs: DataFrame, keep: list[str], text: str = "text", vocabulary: int = VOCABULARY
+    docs: DataFrame, keep: list[str], text: str = "text", common: int = COMMON
 ) -> DataFrame:
     """The columns ``keep`` of all ``docs``, with ``n_words`` and ``log_score``, the mean
     natural logarithm of the words' scores. Columns of these names are replaced.
 
     Words are lower-cased (A-Z) and parted by ASCII white space. A text without words, or
-    null, has 0 words and no score.
+    null, has 0 words and no score. ``common`` changes the way to the scores, not them.
     """
     spark = docs.sparkSession
-    hashes = lambda texts: (found.view(np.int64) for found, _ in hashed_words(texts))
-    words = stored(_count(docs, text, hashes), "words")
-    total = words.agg(F.sum("n").alias("n")).head()["n"] or 0
-    top = words.orderBy(F.desc("n"), "key").limit(vocabulary).toPandas().sort_values("key")
-    numbers = _Words(top["key"].to_numpy(np.int64))
-    n = top["n"].to_numpy(np.int64)
+    hashes = lambda texts: ((found.view(np.int64),) for found, _ in hashed_words(texts))
+    words = stored(_count(docs, text, ["word"], hashes), "words")
+    total = words.agg(F.sum("n").alias("n")).head()["n"] or 1
+    top = words.orderBy(F.desc("n"), "word").limit(common).toPandas().sort_values("word")
+    numbers = _Words(top["word"].to_numpy(np.int64))
+    start = numbers.start
     shared = spark.sparkContext.broadcast(numbers)
 
-    pairs = lambda texts: (found for found, _ in shared.value.pairs(texts))
-    counts = stored(_count(docs, text, pairs), "pairs")
-    # Each word's count as a word, and the start's as one before others.
-    starts = counts.where(F.col("key") >= numbers.start * numbers.base).agg(F.sum("n").alias("n"))
-    each = np.append(n, [max(1, total - n.sum()), starts.head()["n"] or 1])
-    alone = np.log(BACKOFF * each / max(1, total))
-    table = spark.createDataFrame(
-        pa.table({"word": np.arange(numbers.base), "as_context": np.log(each), "alone": alone})
-    )
-    word = lambda name: F.broadcast(table.withColumnRenamed("word", name))
-    known = counts.where(F.col("n") >= FEWEST).withColumns({
-        "first": F.expr(f"key div {numbers.base}"),
-        "second": F.expr(f"key % {numbers.base}"),
-    })
-    gains = stored(
-        known.join(word("first").drop("alone"), "first")
-        .join(word("second").drop("as_context"), "second")
-        .select("key", "n", (F.log("n") - F.col("as_context") - F.col("alone")).alias("gain")),
-        "gains",
-    )
-    frequent = gains.where(F.col("n") * FREQUENT >= total).toPandas().sort_values("key")
-    facts = spark.sparkContext.broadcast(
-        (alone, frequent["key"].to_numpy(np.int64), frequent["gain"].to_numpy(np.float64))
-    )
+    pairs = lambda texts: (found[:2] for found in shared.value.pairs(texts))
+    counts = stored(_count(docs, text, ["first", "second"], pairs), "pairs")
+    starts = counts.where(F.col("first") == start).agg(F.sum("n").alias("n")).head()["n"] or 0
+    each = np.array([0, *top["n"], starts])
+    table = spark.createDataFrame(pa.table({"word": np.arange(1, start + 1), "n": each[1:]}))
+
+    def with_count(pairs: DataFrame, name: str) -> DataFrame:
+        """Add ``n_<name>``, the count of the word in column ``name``."""
+        known = F.col(name).between(1, start)
+        near, far = (t.select("word", "n").toDF(name, f"n_{name}") for t in (table, words))
+        return pairs.where(known).join(F.broadcast(near), name).unionByName(
+            pairs.where(~known).join(far, name)
+        )
+
+    often = counts.where(
+        (F.col("n") * FREQUENT >= total)
+        & F.col("first").between(1, start) & F.col("second").between(1, start)
+    ).toPandas()
+    key = _key([often[c].to_numpy(np.int64) for c in ("first", "second")])
+    order = np.argsort(key)
+    facts = spark.sparkContext.broadcast((each, key[order], often["n"].to_numpy(np.int64)[order]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, (unseen, keys, more) = shared.value, facts.value
+        own, (each, keys, counted) = shared.value, facts.value
         for batch in batches:
             done = 0
-            for pairs, first in own.pairs(batch.column("text").to_pylist()):
+            for before, ids, first in own.pairs(batch.column("text").to_pylist()):
                 texts = len(first) - 1
                 rows, kept = (batch.column(c).slice(done, texts) for c in ("row", "kept"))
                 done += texts
-                at = np.searchsorted(keys, pairs)
-                often = np.append(keys, -1)[at] == pairs
-                score = unseen[pairs % own.base] + np.where(often, np.append(more, 0)[at], 0)
-                sums = np.append(0, np.cumsum(score))[first]
+                of = np.repeat(np.arange(texts), np.diff(first))
+                _, one, times = np.unique(
+                    _key([before, ids, of]), return_index=True, return_counts=True
+                )
+                one, times = one[np.argsort(one)], times[np.argsort(one)]
+                before, ids, of = before[one], ids[one], of[one]
+                key = _key([before, ids])
+                at = np.searchsorted(keys, key)
+                often = (np.append(keys, 0)[at] == key) & (at < len(keys))
+                n, a, b = counted[at[often]], each[before[often]], each[ids[often]]
+                score = times[often] * np.log(np.where(n >= FEWEST, n / a, BACKOFF * b / total))
+                sums = np.bincount(of[often], score, texts)
                 yield pa.RecordBatch.from_arrays(
-                    [rows, pa.nulls(texts, pa.int64()), kept,
-                     pa.array(np.diff(first)), pa.array(np.diff(sums))], names
+                    [rows, kept, pa.array(np.diff(first)), pa.array(sums, pa.float64()),
+                     *[pa.nulls(texts, pa.int64())] * 3], names
                 )
-                rare = np.flatnonzero(~often)
-                of = np.searchsorted(first, rare, side="right") - 1
-                n = len(rare)
+                rare = ~often
+                n = int(rare.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.take(pa.array(of)), pa.array(pairs[rare]), pa.nulls(n, kept.type),
-                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64())], names
+                    [rows.take(pa.array(of[rare])), pa.nulls(n, kept.type),
+                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64()),
+                     *(pa.array(c[rare]) for c in (before, ids, times))], names
                 )
 
     own_columns = [c for c in keep if c not in ("n_words", "log_score")]
@@ -170,17 +188,22 @@ def score_documents(
         F.struct(*own_columns).alias("kept"),
         F.col(text).alias("text"),
     )
-    made = StructType.fromDDL("row bigint, key bigint, n_words bigint, score double").fields
+    made = StructType.fromDDL(
+        "row bigint, n_words bigint, score double, first bigint, second bigint, times bigint"
+    ).fields
     kept = StructField("kept", rows.schema["kept"].dataType)
-    schema = StructType([*made[:2], kept, *made[2:]])
+    schema = StructType([made[0], kept, *made[1:]])
     names = schema.names
     parts = stored(rows.mapInArrow(run, schema), "scores")
+    share = F.when(F.col("n") >= FEWEST, F.col("n") / F.col("n_first")).otherwise(
+        BACKOFF * F.col("n_second") / total
+    )
     rare = (
-        parts.where("key is not null").select("row", "key")
-        .join(gains.select("key", "gain"), "key")
-        .groupBy("row").agg(F.sum("gain").alias("gain"))
+        parts.where("first is not null").select("row", "first", "second", "times")
+        .join(with_count(with_count(counts, "first"), "second"), ["first", "second"])
+        .groupBy("row").agg(F.sum(F.col("times") * F.log(share)).alias("more"))
     )
-    total_score = F.col("score") + F.coalesce("gain", F.lit(0.0))
-    return parts.where("key is null").join(rare, "row", "left").select(
+    total_score = F.col("score") + F.coalesce("more", F.lit(0.0))
+    return parts.where("first is null").join(rare, "row", "left").select(
         "kept.*", "n_words", F.try_divide(total_score, "n_words").alias("log_score")
     )

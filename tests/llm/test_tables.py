@@ -184,11 +184,9 @@ def test_language_scores(spark, docs, texts):
     words = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode().split()
     lists = [words(t) for _, t in texts]
     single = Counter(w for own in lists for w in own)
-    top = {w for w, _ in single.most_common()}
     pairs = Counter(p for own in lists for p in zip([None, *own], own))
     before = single | {None: sum(bool(own) for own in lists)}
     total = single.total()
-    assert len(top) < 50_000
 
     def plain(own):
         scores = [
@@ -197,10 +195,11 @@ def test_language_scores(spark, docs, texts):
         ]
         return round(sum(scores) / len(own), 6) if own else None
 
-    found = score_documents(docs, ["doc_id", "n_words"])
-    assert found.columns == ["doc_id", "n_words", "log_score"]
-    got = Counter((r[0], r[1], r[2] and round(r[2], 6)) for r in found.collect())
-    assert got == Counter((i, len(own), plain(own)) for (i, _), own in zip(texts, lists))
+    for common in (100_000, 5, 0):
+        found = score_documents(docs, ["doc_id", "n_words"], common=common)
+        assert found.columns == ["doc_id", "n_words", "log_score"]
+        got = Counter((r[0], r[1], r[2] and round(r[2], 6)) for r in found.collect())
+        assert got == Counter((i, len(own), plain(own)) for (i, _), own in zip(texts, lists))
 
 
 def test_toxicity_on_held_out_documents(spark):

@@ -1,8 +1,10 @@
 """How likely documents are under a bigram model of the whole corpus.
 
 Stupid backoff (Brants et al., 2007): a word that was seen after the word before it
-scores by the share of that pair, else by its own share times 0.4. Every word of the
-corpus has its own count.
+scores by the share of that pair, else by its own share times 0.4. Every word and pair of
+the corpus counts, but a text is scored by what all others hold: its own counts are
+subtracted first. One is added to a word's count where its own share is taken, so that
+words of no other text have a score too, the lowest.
 
 The counts of words and pairs live in tables that are partitioned by them, and are
 joined to the documents' pairs. Frequent pairs, of which there can only be a bounded
@@ -27,10 +29,6 @@ from eventide.llm.shingles import hashed_words
 COMMON = 100_000
 BACKOFF = 0.4
 
-#: Pairs seen less often count as unseen: of a single one, the only evidence is the
-#: text that is scored.
-FEWEST = 2
-
 #: A pair is frequent if it makes up at least one in so many of all pairs. Its words are
 #: as frequent, so they are among as many common ones.
 FREQUENT = 100_000
@@ -110,6 +108,14 @@ class _Words:
             yield before, ids, first
 
 
+def _repeats(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row first occurs, and for every row how often it does."""
+    _, at, to, n = np.unique(
+        _key(columns), return_index=True, return_inverse=True, return_counts=True
+    )
+    return np.sort(at), n[to]
+
+
 def score_documents(
     docs: DataFrame, keep: list[str], text: str = "text", common: int = COMMON
 ) -> DataFrame:
@@ -122,7 +128,7 @@ def score_documents(
     spark = docs.sparkSession
     hashes = lambda texts: ((found.view(np.int64),) for found, _ in hashed_words(texts))
     words = stored(_count(docs, text, ["word"], hashes), "words")
-    total = words.agg(F.sum("n").alias("n")).head()["n"] or 1
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
     top = words.orderBy(F.desc("n"), "word").limit(common).toPandas().sort_values("word")
     numbers = _Words(top["word"].to_numpy(np.int64))
     start = numbers.start
@@ -159,27 +165,33 @@ def score_documents(
                 rows, kept = (batch.column(c).slice(done, texts) for c in ("row", "kept"))
                 done += texts
                 of = np.repeat(np.arange(texts), np.diff(first))
-                _, one, times = np.unique(
-                    _key([before, ids, of]), return_index=True, return_counts=True
+                _, own_second = _repeats([ids, of])
+                own_first = np.where(before == own.start, 1, np.roll(own_second, 1))
+                one, times = _repeats([before, ids, of])
+                before, ids, of, times, own_first, own_second = (
+                    c[one] for c in (before, ids, of, times, own_first, own_second)
                 )
-                one, times = one[np.argsort(one)], times[np.argsort(one)]
-                before, ids, of = before[one], ids[one], of[one]
                 key = _key([before, ids])
                 at = np.searchsorted(keys, key)
                 often = (np.append(keys, 0)[at] == key) & (at < len(keys))
-                n, a, b = counted[at[often]], each[before[often]], each[ids[often]]
-                score = times[often] * np.log(np.where(n >= FEWEST, n / a, BACKOFF * b / total))
-                sums = np.bincount(of[often], score, texts)
+                others = counted[at[often]] - times[often]
+                a = each[before[often]] - own_first[often]
+                b = each[ids[often]] - own_second[often] + 1
+                n_words = np.diff(first)
+                alone = BACKOFF * b / (total + distinct - n_words[of[often]])
+                share = np.where(others > 0, others / np.maximum(a, 1), alone)
+                sums = np.bincount(of[often], times[often] * np.log(share), texts)
                 yield pa.RecordBatch.from_arrays(
-                    [rows, kept, pa.array(np.diff(first)), pa.array(sums, pa.float64()),
-                     *[pa.nulls(texts, pa.int64())] * 3], names
+                    [rows, kept, pa.array(n_words), pa.array(sums, pa.float64()),
+                     *[pa.nulls(texts, pa.int64())] * 5], names
                 )
                 rare = ~often
                 n = int(rare.sum())
                 yield pa.RecordBatch.from_arrays(
                     [rows.take(pa.array(of[rare])), pa.nulls(n, kept.type),
-                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64()),
-                     *(pa.array(c[rare]) for c in (before, ids, times))], names
+                     pa.array(n_words[of[rare]]), pa.nulls(n, pa.float64()),
+                     *(pa.array(c[rare]) for c in (before, ids, times, own_first, own_second))],
+                    names,
                 )
 
     own_columns = [c for c in keep if c not in ("n_words", "log_score")]
@@ -189,17 +201,19 @@ def score_documents(
         F.col(text).alias("text"),
     )
     made = StructType.fromDDL(
-        "row bigint, n_words bigint, score double, first bigint, second bigint, times bigint"
+        "row bigint, n_words bigint, score double, first bigint, second bigint, times bigint, "
+        "own_first bigint, own_second bigint"
     ).fields
     kept = StructField("kept", rows.schema["kept"].dataType)
     schema = StructType([made[0], kept, *made[1:]])
     names = schema.names
     parts = stored(rows.mapInArrow(run, schema), "scores")
-    share = F.when(F.col("n") >= FEWEST, F.col("n") / F.col("n_first")).otherwise(
-        BACKOFF * F.col("n_second") / total
+    share = F.expr(
+        f"if(n > times, (n - times) / (n_first - own_first), "
+        f"{BACKOFF}D * (n_second - own_second + 1) / ({total + distinct} - n_words))"
     )
     rare = (
-        parts.where("first is not null").select("row", "first", "second", "times")
+        parts.where("first is not null").drop("kept", "score")
         .join(with_count(with_count(counts, "first"), "second"), ["first", "second"])
         .groupBy("row").agg(F.sum(F.col("times") * F.log(share)).alias("more"))
     )

@@ -186,12 +186,17 @@ def test_language_scores(spark, docs, texts):
     single = Counter(w for own in lists for w in own)
     pairs = Counter(p for own in lists for p in zip([None, *own], own))
     before = single | {None: sum(bool(own) for own in lists)}
-    total = single.total()
 
     def plain(own):
+        # The counts of all other texts.
+        here = list(zip([None, *own], own))
+        mine, my_pairs = Counter([None, *own]), Counter(here)
+        rest = single.total() - len(own) + len(single)
         scores = [
-            log(pairs[a, b] / before[a]) if pairs[a, b] > 1 else log(BACKOFF * single[b] / total)
-            for a, b in zip([None, *own], own)
+            log((pairs[a, b] - my_pairs[a, b]) / (before[a] - mine[a]))
+            if pairs[a, b] > my_pairs[a, b]
+            else log(BACKOFF * (single[b] - mine[b] + 1) / rest)
+            for a, b in here
         ]
         return round(sum(scores) / len(own), 6) if own else None
 
@@ -202,6 +207,14 @@ def test_language_scores(spark, docs, texts):
         assert got == Counter((i, len(own), plain(own)) for (i, _), own in zip(texts, lists))
 
 
+def test_garbage_scores_below_prose(spark):
+    # Made up: the last text's words and pairs are its own, some of them many times.
+    garbage = " ".join(f"zq{k % 40}x" for k in range(100))
+    rows = [(k, prose(k, 100)) for k in range(200)] + [(200, garbage)]
+    scored = score_documents(spark.createDataFrame(rows, "doc_id int, text string"), ["doc_id"])
+    assert scored.orderBy("log_score").head()["doc_id"] == 200
+
+
 def test_toxicity_on_held_out_documents(spark):
     # The insults and threats are made up for the test.
     def text(k):

@@ -38,6 +38,10 @@ SURROUNDING_CHARS = 2_000
 #: New bytes for each character of a candidate from which it is reported.
 NOVELTY = 0.8
 
+#: Long candidates are measured in pieces of about so many characters: over more, the
+#: compressor also gains from the small alphabet of random keys.
+PIECE_CHARS = 40
+
 #: Parts of names in code and configuration that aren't secrets.
 IDENTIFIERS = """
 abstract access account action address admin algorithm api application args array async
@@ -78,8 +82,11 @@ class SecretFinder:
         self.novelty = novelty
 
     def new_bytes(self, before: str, candidate: str) -> int:
-        """Bytes that ``candidate`` adds to the compressed text before it."""
-        return len(self.pack((before + candidate).encode())) - len(self.pack(before.encode()))
+        """Bytes that the pieces of ``candidate`` each add to the compressed text before it."""
+        n = max(1, round(len(candidate) / PIECE_CHARS))
+        cuts = [k * len(candidate) // n for k in range(n + 1)]
+        packed = sum(len(self.pack((before + candidate[a:b]).encode())) for a, b in zip(cuts, cuts[1:]))
+        return packed - n * len(self.pack(before.encode()))
 
     def find(self, text: str | None) -> list[tuple[str, int, int, int]]:
         if not text:

@@ -3,7 +3,8 @@
 Fixed patterns find common forms. Beyond them, a string in a sensitive context is
 reported if it is new: compressed after the text before it, with a dictionary of
 identifiers, it takes nearly as many bytes as it has. Names and repeated strings
-take few.
+take few. A string of letters alone must also be unlike words in its pairs of letters,
+since the dictionary can't hold all long words.
 """
 
 from __future__ import annotations
@@ -67,6 +68,27 @@ visible warning width window worker workspace write your_api_key_here example ch
 ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789
 """
 
+#: Ordinary words of several languages, for the pairs of letters that words have.
+WORDS = """
+although answer because between bought building children country daughter different enough
+evening everything example family following friend government height however important journey
+knowledge language laughter light little machine measure misunderstanding morning mountain nothing
+people picture question quickly reason responsibility school science something straightforward
+strength thought through together tomorrow uncharacteristically understand weather whether without
+abschluss arbeit aufgabe bedeutung beispiel bewusstsein deutschland entwicklung erfahrung freundschaft
+geschwindigkeit gesellschaft gesundheit jahrhundert krankenhaus landwirtschaft menschen nachricht
+rechtsschutz schiffahrt selbstverständlich sprache straße unabhängigkeit verantwortung versicherung
+wirtschaft wissenschaft zeitung zukunft zwischen
+aujourd beaucoup bibliothèque changement connaissance développement environnement gouvernement
+heureusement jeunesse longtemps malheureusement naissance pourquoi quelque rapidement toujours
+travail vraiment
+ahora ayuntamiento ciudad conocimiento desarrollo español funcionamiento gobierno izquierda mujer
+pequeño pueblo responsabilidades siempre también trabajo universidad verdadero
+"""
+
+#: Share of a string's pairs of letters that words have, from which it is like them.
+LIKE_WORDS = 0.8
+
 
 class SecretFinder:
     """Finds spans (kind, start, end, start of the secret itself), in characters."""
@@ -80,6 +102,16 @@ class SecretFinder:
         )
         self.pack = zstandard.ZstdCompressor(level=3, dict_data=primer).compress
         self.novelty = novelty
+        self.letter_pairs = {
+            word[k : k + 2] for word in re.findall("[a-z]+", (identifiers + WORDS).lower())
+            if word != "abcdefghijklmnopqrstuvwxyz" for k in range(len(word) - 1)
+        }
+
+    def like_words(self, letters: str) -> bool:
+        """Whether ``letters`` has the pairs of letters of words, in whatever case."""
+        low = letters.lower()
+        known = sum(low[k : k + 2] in self.letter_pairs for k in range(len(low) - 1))
+        return known >= LIKE_WORDS * (len(low) - 1)
 
     def new_bytes(self, before: str, candidate: str) -> int:
         """Bytes that the pieces of ``candidate`` each add to the compressed text before it."""
@@ -100,12 +132,14 @@ class SecretFinder:
         base = list(found)
         for m in _CANDIDATE.finditer(text):
             start, end = m.span()
-            if m[0].isalpha() or any(a < end and start < b for _, a, b, _ in base):
+            if any(a < end and start < b for _, a, b, _ in base):
                 continue
             if not _SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start):
                 continue
             before = text[max(0, start - SURROUNDING_CHARS) : start]
-            if self.new_bytes(before, m[0]) >= self.novelty * len(m[0]):
+            if self.new_bytes(before, m[0]) >= self.novelty * len(m[0]) and not (
+                m[0].isalpha() and self.like_words(m[0])
+            ):
                 found.append(("novel", start, end, start))
         order = [*PATTERNS, "novel"]
         return sorted(found, key=lambda x: (x[1], order.index(x[0])))

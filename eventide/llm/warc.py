@@ -1,8 +1,9 @@
 """Write WARC archives from a table, and read archives back, damaged ones too.
 
 Archives are files of gzip members, one for each record. The reader checks every
-record. After a failed check it looks for the next valid member (in plain archives,
-the next version line), goes on from there, and reports the bytes between as a gap.
+record. After a failed check it looks for the next valid member or version line,
+whichever comes first, goes on from there, and reports the bytes between as a gap.
+Plain archives and members of several records are read too.
 """
 
 from __future__ import annotations
@@ -26,11 +27,16 @@ from eventide.llm.batches import stored
 #: Size from which a task starts the next archive, and that of one read.
 ARCHIVE_BYTES = 256_000_000
 READ_BYTES = 1 << 20
+
+#: Bytes unpacked at once; what such a piece holds before damage is lost with it.
+UNPACKED_BYTES = 1 << 12
 MAX_TASKS = 100_000
 
 _DATE = "2026-01-01T00:00:00Z"
-_MAGIC = b"\x1f\x8b\x08"
+_MAGIC = b"\x1f\x8b"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_MARK = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+_MARK_BYTES, _VERSION_BYTES = 7, 10
 _END = b"\r\n\r\n"
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 
@@ -112,35 +118,74 @@ class _Source:
     def skip(self, n: int) -> None:
         self.held, self.at = self.held[n:], self.at + n
 
-    def skip_to(self, mark: bytes) -> None:
-        """Go to the next ``mark`` after this place, or to the end."""
+    def skip_to_mark(self) -> None:
+        """Go to where the next record may start after this place, or to the end."""
         self.skip(1)
-        while (found := self.held.find(mark)) < 0:
-            self.skip(max(0, len(self.held) - len(mark) + 1))
+        while not (found := _MARK.search(self.held)):
+            self.skip(max(0, len(self.held) - _MARK_BYTES + 1))
             if not self.more():
-                found = len(self.held)
+                self.skip(len(self.held))
+                return
+        self.skip(found.start())
+
+
+class _Unpacked:
+    """The content of the gzip member at a source's start, as a file."""
+
+    def __init__(self, source: _Source) -> None:
+        self.source, self.unpack, self.fed, self.error = source, zlib.decompressobj(31), 0, ""
+
+    def read(self, n: int) -> bytes:
+        parts, size = [], 0
+        while size < n and not self.unpack.eof and not self.error:
+            if self.fed == len(self.source.held) and not self.source.more():
+                self.error = "the member has no end"
                 break
-        self.skip(found)
-
-
-def _member(source: _Source) -> tuple[dict, int]:
-    """The record in the gzip member at the source's start, and the member's length."""
-    unpack, parts, fed = zlib.decompressobj(31), [], 0
-    try:
-        while not unpack.eof:
-            if fed == len(source.held) and not source.more():
-                raise ValueError("the member has no end")
-            parts.append(unpack.decompress(source.held[fed:]))
-            fed = len(source.held)
-            if len(parts[0]) >= 7 and not parts[0].startswith(b"WARC/1."):
-                raise ValueError("the member holds no record")
-    except zlib.error as error:
-        raise ValueError(f"the member is damaged: {error}") from None
-    raw = b"".join(parts)
-    record, length = parse_record(raw)
-    if length != len(raw):
-        raise ValueError("the member goes on after its record")
-    return record, fed - len(unpack.unused_data)
+            piece = self.source.held[self.fed : self.fed + UNPACKED_BYTES]
+            try:
+                parts.append(self.unpack.decompress(piece))
+            except zlib.error as error:
+                self.error = f"the member is damaged: {error}"
+                break
+            self.fed += len(piece) - len(self.unpack.unused_data)
+            size += len(parts[-1])
+        if self.error and not size:
+            raise ValueError(self.error)
+        return b"".join(parts)
+
+
+def _member(source: _Source) -> Iterator[dict]:
+    """The records in the gzip member at the source's start, which is moved past them.
+
+    A record counts once the member has ended soundly, or goes on after it.
+    """
+    start, content = source.at, _Unpacked(source)
+    inner, record, failed, several = _Source(content), None, "", False
+    while inner.held or inner.more():
+        if record:
+            yield record | {"offset": start, "length": None}
+            record, several = None, True
+            source.skip(content.fed)
+            content.fed = 0
+        try:
+            found, length = _plain(inner)
+        except ValueError as error:
+            failed = failed or str(error)
+            inner.skip_to_mark()
+            continue
+        if failed:
+            yield {"offset": start, "length": None, "reason": failed}
+            failed, several = "", True
+        record = found
+        inner.skip(length)
+    if not record and not several:
+        raise ValueError(failed or "the member holds no record")
+    length = None if several else content.fed
+    source.skip(content.fed)
+    if record:
+        yield record | {"offset": start, "length": length}
+    if failed:
+        yield {"offset": start, "length": None, "reason": failed}
 
 
 def _plain(source: _Source) -> tuple[dict, int]:
@@ -149,39 +194,49 @@ def _plain(source: _Source) -> tuple[dict, int]:
         try:
             return parse_record(source.held)
         except ValueError:
-            announced = re.search(rb"(?i)\r\ncontent-length:\s*(\d{1,15})\r\n", source.held)
+            if len(source.held) >= _VERSION_BYTES and not _VERSION.match(source.held):
+                raise
             end = source.held.find(_END)
-            whole = announced and 0 <= announced.start() <= end and (
-                len(source.held) >= end + int(announced[1]) + 2 * len(_END)
+            announced = re.search(
+                rb"(?i)\r\ncontent-length:\s*(\d{1,15})\r\n", source.held[: end + 2]
+            ) if end >= 0 else None
+            whole = end >= 0 and (
+                not announced or len(source.held) >= end + int(announced[1]) + 2 * len(_END)
             )
             next_one = _VERSION.search(source.held, 1)
             if whole or next_one and end < 0 or not source.more():
                 raise
 
 
+def _single(source: _Source) -> Iterator[dict]:
+    """The plain record at the source's start, which is moved past it."""
+    record, length = _plain(source)
+    start = source.at
+    source.skip(length)
+    yield record | {"offset": start, "length": length}
+
+
 def read_records(file) -> Iterator[dict]:
     """Every sound record of an archive, and a gap for each run of bytes without one.
 
     Records have ``offset`` and ``length`` in the file. A gap has these, the
-    ``reason`` of the first failed check, and no other field.
+    ``reason`` of the first failed check, and no other field. Where a gzip member holds
+    several records, they and gaps between them have its offset and no length.
     """
     source = _Source(file)
-    source.more()
-    packed = source.held[:2] == _MAGIC[:2] or not _VERSION.match(source.held)
-    read, mark = (_member, _MAGIC) if packed else (_plain, b"WARC/1.")
     gap: tuple[int, str] | None = None
     while source.held or source.more():
+        while len(source.held) < _VERSION_BYTES and source.more():
+            pass
         try:
-            record, length = read(source)
+            for record in _member(source) if source.held[:2] == _MAGIC else _single(source):
+                if gap:
+                    yield {"offset": gap[0], "length": record["offset"] - gap[0], "reason": gap[1]}
+                    gap = None
+                yield record
         except ValueError as error:
             gap = gap or (source.at, str(error))
-            source.skip_to(mark)
-            continue
-        if gap:
-            yield {"offset": gap[0], "length": source.at - gap[0], "reason": gap[1]}
-            gap = None
-        yield record | {"offset": source.at, "length": length}
-        source.skip(length)
+            source.skip_to_mark()
     if gap:
         yield {"offset": gap[0], "length": source.at - gap[0], "reason": gap[1]}
 

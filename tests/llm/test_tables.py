@@ -105,8 +105,17 @@ def test_damaged_archives(packed):
     assert [(r["offset"], r["length"]) for r in gaps] == [(len(parts[0]), len(parts[1]))]
     cut = read(whole[: start + 20])
     assert [r.get("record_id") for r in cut] == ["0", "1", None] and cut[2]["length"] == 20
-    junk = read(b"junk" + whole) if packed else read(whole + b"junk")
-    assert sorted(r["length"] for r in junk if "reason" in r) == [4] and len(junk) == 6
+    for junk in (read(b"junk" + whole), read(whole + b"junk")):
+        assert sorted(r["length"] for r in junk if "reason" in r) == [4] and len(junk) == 6
+    first = read(b"X" + whole[1:])
+    assert [r.get("record_id") for r in first] == [None, "1", "2", "3", "4"]
+    assert (first[0]["offset"], first[0]["length"]) == (0, len(parts[0]))
+    if not packed:
+        one = member(whole)
+        assert [r["payload"] for r in read(one + one)] == payloads * 2
+        inside = read(member(bytes(broken)))
+        assert [r.get("record_id") for r in inside] == ["0", None, "2", "3", "4"]
+        assert len(read(one[:-20] + member(parts[0]))) > 2
     assert read(b"") == []
 
 

@@ -85,7 +85,8 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
         *(F.col(c).cast("double").alias(f"y{k}") for k, c in enumerate(categories)),
         F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),
     ).dropna(subset=[f"y{k}" for k in range(len(categories))])
-    known = stored(known.coalesce(PARTITIONS), "labelled")
+    # A shuffle: coalescing would also leave the scan before it so few tasks.
+    known = stored(known.repartition(PARTITIONS), "labelled")
     words = CountVectorizer(
         inputCol="words", outputCol="bag", vocabSize=VOCABULARY, minDF=FEWEST_DOCUMENTS, binary=True
     ).fit(known)

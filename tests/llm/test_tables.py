@@ -239,3 +239,11 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(sum(column) >= 190 for column in zip(*right))
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id int, text string")
     assert score_toxicity(empty, chain, ["doc_id"]).count() == 2
+
+
+def test_labelled_documents_are_read_in_all_partitions(spark):
+    task = F.translate(F.spark_partition_id().cast("string"), "0123456789", "abcdefghij")
+    rows = spark.range(0, 480, 1, 12).select(
+        F.concat(F.lit("task"), task).alias("text"), (F.col("id") % 2).alias("insult")
+    )
+    assert len([w for w in train_chain(rows, ["insult"]).words.vocabulary if "task" in w]) == 12

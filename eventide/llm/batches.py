@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -23,6 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file at any path that Spark or this process can read."""
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).head()["content"])
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name`` with as many underscores before it as no column of ``df`` has."""
     taken = {c.lower() for c in df.columns}

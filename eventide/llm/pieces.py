@@ -22,7 +22,7 @@ import ahocorasick
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm.batches import with_results
+from eventide.llm.batches import read_bytes, with_results
 
 SPACE = "▁"  # stands for a space in pieces
 REPLACEMENT = "�"
@@ -238,12 +238,7 @@ def _lenient(raw: bytes) -> str:
 
 def read_model(spark: SparkSession, path: str) -> PieceModel:
     """Load a model file from any path that Spark or this process can read."""
-    if "://" in path:
-        model = bytes(spark.read.format("binaryFile").load(path).head()["content"])
-    else:
-        with open(path, "rb") as file:
-            model = file.read()
-    return PieceModel(model)
+    return PieceModel(read_bytes(spark, path))
 
 
 def encode_and_decode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:

@@ -9,22 +9,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm import quality_rules as quality
+from eventide.llm import token_alignment as alignment
 from eventide.llm import toxicity, url_rules, warc
-from eventide.llm.batches import stored
+from eventide.llm.batches import read_bytes, stored
 from eventide.llm.contamination import find_benchmark_passages
 from eventide.llm.language_model import score_documents
+from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.pieces import encode_and_decode, read_model
+from eventide.llm.ranked_search import search
 from eventide.llm.secret_scan import PATTERNS, find_secrets
 from eventide.llm.sharding import shard_documents
 from eventide.session import fresh_dir
 from eventide.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 SHARDS = 40
 URL_RULES = [
     ("block", "net", "/"),
@@ -38,8 +42,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _model_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+def _model_path(name: str = PIECE_MODEL) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,3 +176,43 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a bigram model of all documents."""
     return score_documents(_table(spark, folder, "documents").select("doc_id", "text"), ["doc_id"])
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return search(docs, _table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes.
+
+    The sources, in the order of their names, weigh 3, 1, 2, 3, 1, 2 and so on. The mix
+    has one and a half times the words of all documents, no source more than twice its own.
+    """
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    mixed = mix_sources(
+        _table(spark, folder, "documents").select("doc_id", "source", "text"),
+        lambda sources: sources.withColumn("weight", F.get(F.array(*map(F.lit, (3, 1, 2))), place % 3)),
+        share=1.5,
+        most=2.0,
+    )
+    taken = F.col("size") * F.col("copies")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies' tokens line up in each document, and how usual its links are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    a, b = (
+        kind(read_bytes(spark, _model_path(name)))
+        for kind, name in ((alignment.ByteTokens, BYTE_MODEL), (alignment.PieceTokens, PIECE_MODEL))
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(
+        alignment.align_tokens(docs, a, b).drop("text").withColumn("groups", digest), "aligned"
+    )
+    scored = alignment.score_links(aligned, alignment.link_counts(aligned))
+    return scored.withColumnRenamed("groups", "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

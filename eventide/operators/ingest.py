@@ -77,11 +77,11 @@ def classify_messages(
     return routed.dropDuplicates(["msg_id"])
 
 
-def valid_readings(messages: DataFrame) -> DataFrame:
-    """``msg_id, queue, received_at, ts, value`` of rows with a valid payload."""
+def valid_readings(messages: DataFrame, *more: str) -> DataFrame:
+    """``msg_id, queue, received_at, ts, value`` and ``more`` of rows with a valid payload."""
     cols = reading_columns(F.col("payload"))
     return messages.where(cols["valid"]).select(
-        "msg_id", "queue", "received_at", cols["ts"].alias("ts"), cols["value"].alias("value")
+        "msg_id", "queue", "received_at", cols["ts"].alias("ts"), cols["value"].alias("value"), *more
     )
 
 

@@ -1,11 +1,10 @@
 """Non-destructive, idempotent writers.
 
 Plain Parquet has no MERGE. Tables are therefore versioned: every write
-goes to a new, uniquely named ``version=<n>_<id>`` folder, and readers use
-the finished version (one holding a ``_SUCCESS`` marker) with the highest
-number. A rerun writes the next version, which replaces the previous one
-for every reader; nothing is ever deleted or overwritten, and a write that
-dies half-way is simply never read.
+goes to a new, uniquely named ``version=<n>_<id>`` folder. Once it is finished, the
+version before it is renamed to ``_version-...``, which readers of the table's folder
+skip: they see each row once. Nothing is ever deleted or overwritten. A DataFrame that
+still reads the earlier version has to be used before the next one is written.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ def append_text_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("append").text(path)
 
 
-def _filesystem(spark, path: str):
+def filesystem(spark, path: str):
     """Hadoop FileSystem and Path for ``path`` (works for local, HDFS and object stores)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,7 +29,7 @@ def _filesystem(spark, path: str):
 def _finished_children(spark, path: str, prefix: str) -> list[tuple[int, str, str]]:
     """``(number, name, full path)`` of the finished ``<prefix>=<n>[_<id>]``
     sub-folders of ``path``, ascending."""
-    fs, jpath = _filesystem(spark, path)
+    fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
         return []
     jvm = spark.sparkContext._jvm
@@ -44,11 +43,6 @@ def _finished_children(spark, path: str, prefix: str) -> list[tuple[int, str, st
     return sorted(out)
 
 
-def list_numbered(spark, path: str, prefix: str) -> list[int]:
-    """Numbers of the finished ``<prefix>=<n>[_<id>]`` sub-folders of ``path``."""
-    return sorted({n for n, _, _ in _finished_children(spark, path, prefix)})
-
-
 def latest_version_dir(spark, path: str) -> str | None:
     """Folder of the newest finished version of the table at ``path``."""
     found = _finished_children(spark, path, "version")
@@ -73,36 +67,13 @@ def write_next_version(
     partition are brought together first, so that not every task writes a file for
     each; adaptive execution splits the large ones.
     """
-    versions = list_numbered(spark, path, "version")
-    number = (versions[-1] if versions else 0) + 1
+    before = _finished_children(spark, path, "version")
+    number = (before[-1][0] if before else 0) + 1
     target = f"{path.rstrip('/')}/version={number:06d}_{uuid.uuid4().hex[:12]}"
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     df.write.mode("errorifexists").parquet(target, partitionBy=partition_by)
+    for _, name, folder in before:
+        fs, old = filesystem(spark, folder)
+        fs.rename(old, filesystem(spark, f"{path.rstrip('/')}/_{name.replace('=', '-')}")[1])
     return target
-
-
-def finished_attempts(spark, path: str) -> dict[int, str]:
-    """For each ``batch_id=<n>`` folder of ``path``, one finished
-    ``attempt=<id>`` sub-folder (the first by name). A micro-batch replayed
-    after a failure writes a new attempt with the same content, so any
-    finished attempt stands for its batch."""
-    fs, jpath = _filesystem(spark, path)
-    if not fs.exists(jpath):
-        return {}
-    jvm = spark.sparkContext._jvm
-    out: dict[int, str] = {}
-    for batch in fs.listStatus(jpath):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch_id=")):
-            continue
-        attempts = sorted(
-            a.getPath().toString()
-            for a in fs.listStatus(batch.getPath())
-            if a.isDirectory()
-            and a.getPath().getName().startswith("attempt=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        )
-        if attempts:
-            out[int(name.split("=", 1)[1])] = attempts[0]
-    return out

@@ -1,50 +1,30 @@
-"""The live job and its branches as Structured Streaming queries.
-
-Messages are read as a file stream with a fixed schema and de-duplicated on
-``msg_id`` by Spark's streaming ``dropDuplicates`` (its state lives in the
-checkpoint, so a message seen in any earlier micro-batch, or before a
-restart, adds nothing). Each micro-batch then runs the batch operators
-through ``foreachBatch`` with a little state carried in storage:
-
-* per micro-batch, sensor and window, the earliest arrival of a reading.
-
-A reading is late when a reading of a later window of its sensor arrived before it.
-That follows from these earliest arrivals, whatever micro-batch they came in, so the
-tables don't depend on how arrivals are cut: a micro-batch that brings older arrivals
-than one before it corrects what that one showed. Micro-batches land typed readings and
-arrivals; the statistics, late, daily and running tables are derived from both when they
-are read, and ``compact_sensor_stream`` stores them.
-
-Every output of batch ``N`` goes to a new ``batch_id=N/attempt=<id>`` folder, and readers
-take one finished attempt per batch. A batch replayed after a failure writes the same rows
-again as another attempt, and nothing is overwritten or deleted.
+"""The service's streams: start them, and read the tables that they keep.
+
+Messages come from a Parquet landing folder or any streaming DataFrame. Spark's streaming
+``dropDuplicates`` drops a ``msg_id`` seen in any earlier micro-batch (its state lives in
+the checkpoint, so also one seen before a restart). Each micro-batch then runs batch
+operators through ``foreachBatch``. What it writes is named after it and appears once, so a
+micro-batch that is replayed after a failure adds nothing.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import SIX_HOURS_MS
-from eventide.operators import ingest, lateness, partials, stats
-from eventide.operators.upsert import latest_per_key
+from eventide.operators import ingest, partials
 from eventide.plans.core import READINGS_SQL
-from eventide.plans.jobs import late_text_lines, readings_text_lines
 from eventide.session import fresh_dir
-from eventide.sources.sinks import finished_attempts
+from eventide.sources.partitions import PartitionedTable
 from eventide.sources.tables import read_table, stream_table, table_path
+from eventide.streaming.live import SensorStreamBatch, live_table, write_log
 
-READINGS_LOG = (
-    "msg_id BIGINT, sensor_id BIGINT, ts TIMESTAMP, value INT, received_at TIMESTAMP, "
-    "window_start TIMESTAMP, window_end TIMESTAMP, batch_id INT"
-)
-ARRIVALS_LOG = (
-    "sensor_id BIGINT, window_start TIMESTAMP, first_arrival DECIMAL(38,0), batch_id INT"
-)
+#: Width of the live tables' partitions where months of messages come in at once.
+HISTORY_DAYS = 30
 
 
 def _open(
@@ -62,76 +42,9 @@ def _start(stream: DataFrame, work: Callable, checkpoint: str, available_now: bo
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _write(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet") -> str:
-    target = os.path.join(root, name, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").format(fmt).save(target)
-    return target
-
-
 def _read_log(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """One finished attempt of every micro-batch of log ``name``, with ``batch_id``."""
-    path = os.path.join(root, name)
-    attempts = finished_attempts(spark, path)
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    full = schema + ", attempt STRING"
-    return (
-        spark.read.schema(full)
-        .option("basePath", path)
-        .parquet(*attempts.values())
-        .drop("attempt")
-    )
-
-
-class SensorStreamBatch:
-    """The work of one micro-batch of the live job (used by ``foreachBatch``)."""
-
-    def __init__(
-        self,
-        sensors: DataFrame,
-        out: str,
-        length_ms: int = SIX_HOURS_MS,
-        sink: Callable[[DataFrame, int], None] | None = None,
-    ):
-        self.sensors = sensors
-        self.out = out
-        self.length_ms = length_ms
-        self.sink = sink
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write(
-            ingest.payload_rejects(batch, self.sensors, deduplicate=False).drop("payload"),
-            self.out,
-            "rejects",
-            batch_id,
-        )
-        windowed = lateness.assign_windows(
-            ingest.routed_readings(batch, self.sensors), self.length_ms
-        )
-        readings = spark.read.parquet(_write(windowed, self.out, "readings", batch_id))
-        _write(readings_text_lines(readings).select("line"), self.out, "readings_text", batch_id, "text")
-
-        _write(lateness.first_arrivals(readings), self.out, "arrivals", batch_id)
-        known = lateness.mark_late(readings, _closers(spark, self.out))
-        _write(late_text_lines(known).select("line"), self.out, "late_text", batch_id, "text")
-        if self.sink:
-            self.sink(known, batch_id)
-
-
-def _closers(spark: SparkSession, out: str) -> DataFrame:
-    """What closed each sensor window, over all micro-batches so far."""
-    arrivals = _read_log(spark, out, "arrivals", ARRIVALS_LOG)
-    firsts = arrivals.groupBy("sensor_id", "window_start").agg(
-        F.min("first_arrival").alias("first_arrival")
-    )
-    return lateness.window_closers(firsts)
-
-
-def _landed(spark: SparkSession, out: str) -> DataFrame:
-    """All landed readings with their lateness, as ``classify_lateness`` gives it."""
-    readings = _read_log(spark, out, "readings", READINGS_LOG).drop("batch_id")
-    return lateness.mark_late(readings, _closers(spark, out))
+    """What all micro-batches wrote to log ``name``, with ``batch_id``."""
+    return PartitionedTable(spark, os.path.join(root, name), "batch_id", schema).read()
 
 
 def start_sensor_stream(
@@ -144,46 +57,43 @@ def start_sensor_stream(
     available_now: bool = True,
     length_ms: int = SIX_HOURS_MS,
     sink: Callable[[DataFrame, int], None] | None = None,
+    derived: Iterable[str] = ("late", "daily", "running"),
+    follow: Callable[[DataFrame, int], None] | None = None,
+    part_days: int = 1,
 ):
     """Start the live job over ``source``: a Parquet landing folder, or any streaming
     DataFrame with the columns of queue messages.
 
-    Windows are ``length_ms`` long. ``sink`` is called with each micro-batch's readings
-    (``is_late`` as known by then) and its number, to write them elsewhere too; it sees a
-    micro-batch again, under the same number, if that is replayed after a failure.
+    Windows are ``length_ms`` long. For the parameters after it see
+    :class:`eventide.streaming.live.SensorStreamBatch`.
     """
     stream = _open(spark, source, "queue_messages", max_files_per_trigger)
-    work = SensorStreamBatch(sensors, out, length_ms, sink)
+    work = SensorStreamBatch(spark, sensors, out, length_ms, sink, derived, follow, part_days)
     return _start(stream.dropDuplicates(["msg_id"]), work, checkpoint, available_now)
 
 
 def statistics_table(spark: SparkSession, out: str) -> DataFrame:
     """Current statistics: one row per closed sensor window with on-time readings."""
-    closed = _landed(spark, out).where("window_closed")
-    return stats.window_stats(closed).select(
-        "sensor_id", "window_start", "sum", "min", "max", "avg"
-    )
+    return live_table(spark, out, "statistics").read().drop("count", "part")
 
 
 def late_table(spark: SparkSession, out: str) -> DataFrame:
     """Current late table: one row per (sensor_id, time), last arrival winning."""
-    late = _landed(spark, out).where("is_late").withColumn("time", F.col("ts"))
-    return latest_per_key(late, ["sensor_id", "time"], lateness.arrival_key(), ["value"])
+    return live_table(spark, out, "late").read().drop("part")
 
 
 def daily_table(spark: SparkSession, out: str) -> DataFrame:
     """Current daily table over the on-time readings of closed windows."""
-    return stats.daily_stats(_landed(spark, out).where("window_closed"))
+    daily = live_table(spark, out, "daily").read()
+    return daily.select("sensor_id", "day", "sum", "min", "max", "count", "avg")
 
 
 def running_rows(spark: SparkSession, out: str) -> DataFrame:
     """Running rows so far, one per on-time reading of a closed window."""
-    return stats.running_window_stats(_landed(spark, out).where("window_closed")).select(
-        "msg_id", "sensor_id", "window_start", "sum", "min", "max", "count", "avg"
-    )
+    return live_table(spark, out, "running").read().drop("part")
 
 
-def _run_sensor_stream(spark: SparkSession, root: str, name: str) -> str:
+def _run_sensor_stream(spark: SparkSession, root: str, name: str, derived: str) -> str:
     work = fresh_dir(spark, name)
     out = os.path.join(work, "tables")
     query = start_sensor_stream(
@@ -192,6 +102,8 @@ def _run_sensor_stream(spark: SparkSession, root: str, name: str) -> str:
         read_table(spark, root, "sensors"),
         out,
         os.path.join(work, "checkpoint"),
+        derived=[derived],
+        part_days=HISTORY_DAYS,
     )
     query.awaitTermination()
     return out
@@ -199,22 +111,22 @@ def _run_sensor_stream(spark: SparkSession, root: str, name: str) -> str:
 
 def sensor_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the live job over the message history; return the statistics table."""
-    return statistics_table(spark, _run_sensor_stream(spark, root, "sensor_stream"))
+    return statistics_table(spark, _run_sensor_stream(spark, root, "sensor_stream", "late"))
 
 
 def stream_late_readings(spark: SparkSession, root: str) -> DataFrame:
     """Run the live job; return the late table it keeps."""
-    return late_table(spark, _run_sensor_stream(spark, root, "stream_late_readings"))
+    return late_table(spark, _run_sensor_stream(spark, root, "stream_late_readings", "late"))
 
 
 def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Run the live job; return the daily table over closed windows."""
-    return daily_table(spark, _run_sensor_stream(spark, root, "stream_daily_stats"))
+    return daily_table(spark, _run_sensor_stream(spark, root, "stream_daily_stats", "daily"))
 
 
 def stream_running_stats(spark: SparkSession, root: str) -> DataFrame:
     """Run the live job; return the running rows released at window close."""
-    return running_rows(spark, _run_sensor_stream(spark, root, "stream_running_stats"))
+    return running_rows(spark, _run_sensor_stream(spark, root, "stream_running_stats", "running"))
 
 
 class IngestBatch:
@@ -225,8 +137,8 @@ class IngestBatch:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write(ingest.routed_readings(batch, self.sensors), self.out, "readings", batch_id)
-        _write(
+        write_log(ingest.routed_readings(batch, self.sensors), self.out, "readings", batch_id)
+        write_log(
             ingest.payload_rejects(batch, self.sensors, deduplicate=False),
             self.out,
             "rejects",
@@ -280,7 +192,7 @@ class PartialMergeBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = partials.classify_partials(batch)
-        _write(
+        write_log(
             classified.where(F.col("reason").isNotNull()).select(
                 "partial_id", "gateway", "sensor_id", "window_start", "count", "reason"
             ),
@@ -296,7 +208,7 @@ class PartialMergeBatch:
             F.sum("count").alias("count"),
             F.max(F.struct("last_arrival", "last_ts", "partial_id")).alias("label_key"),
         )
-        _write(merged, self.out, "partial_log", batch_id)
+        write_log(merged, self.out, "partial_log", batch_id)
 
 
 def start_partial_merge(
@@ -400,7 +312,7 @@ class RowCountBatch:
         counts = batch.groupBy("queue", _hour("received_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("row_count")
         )
-        _write(counts, self.out, "row_log", batch_id)
+        write_log(counts, self.out, "row_log", batch_id)
 
 
 class MessageCountBatch:
@@ -416,7 +328,7 @@ class MessageCountBatch:
             F.count(F.lit(1)).alias("messages"),
             F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
         )
-        _write(counts, self.out, "message_log", batch_id)
+        write_log(counts, self.out, "message_log", batch_id)
 
 
 def start_ingest_monitor(
@@ -494,19 +406,3 @@ m AS (SELECT queue, {_HOUR_SQL} AS hour, count(*) AS messages, count(reason) AS
       FROM routed GROUP BY ALL)
 SELECT r.queue, r.hour, r.row_count, m.messages, m.rejected FROM r JOIN m USING (queue, hour)
 """
-
-
-def compact_sensor_stream(spark: SparkSession, out: str) -> dict[str, str]:
-    """Write the live job's current statistics, late and daily tables.
-
-    Each is written as the next version of ``current/<table>``, so that readers need
-    not derive it from the landed readings. Returns the folder of each version.
-    """
-    from eventide.sources.sinks import write_next_version
-
-    current = os.path.join(out, "current")
-    return {
-        "statistics": write_next_version(spark, statistics_table(spark, out), os.path.join(current, "statistics")),
-        "late": write_next_version(spark, late_table(spark, out), os.path.join(current, "late")),
-        "daily": write_next_version(spark, daily_table(spark, out), os.path.join(current, "daily")),
-    }

@@ -30,6 +30,7 @@ def test_history_replay_twice(spark, scratch_dir):
 def test_statistics_upsert_twice_changes_nothing(spark, scratch_dir):
     root = data_dir("odd")
     first = jobs.statistics_upsert(spark, root, out_dir=scratch_dir).cache()
+    first.count()  # the next run puts a new version in the place of this one
     second = jobs.statistics_upsert(spark, root, out_dir=scratch_dir)
     _same(first, second)
     # Stored rows that no new row touches keep their stored written_at.
@@ -44,6 +45,7 @@ def test_statistics_upsert_twice_changes_nothing(spark, scratch_dir):
 def test_late_upsert_twice_changes_nothing(spark, scratch_dir):
     root = data_dir("odd")
     first = jobs.late_upsert(spark, root, out_dir=scratch_dir).cache()
+    first.count()  # the next run puts a new version in the place of this one
     second = jobs.late_upsert(spark, root, out_dir=scratch_dir)
     _same(first, second)
     versions = read_latest(spark, os.path.join(scratch_dir, "late"), jobs.LATE_SCHEMA)
@@ -55,3 +57,13 @@ def test_daily_rollup_twice(spark, scratch_dir):
     first = rows_of_spark(jobs.daily_rollup_job(spark, root, out_dir=scratch_dir))
     second = rows_of_spark(jobs.daily_rollup_job(spark, root, out_dir=scratch_dir))
     assert sorted(first, key=repr) == sorted(second, key=repr)
+
+
+def test_a_plain_read_sees_each_reading_once_after_two_runs(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    jobs.message_ingest_job(spark, root, out_dir=scratch_dir)
+    second = jobs.message_ingest_job(spark, root, out_dir=scratch_dir)
+    for table in ("readings", "rejects"):
+        plain = spark.read.parquet(os.path.join(scratch_dir, table))
+        assert plain.count() == plain.select("msg_id").distinct().count() > 0
+    assert second.count() == spark.read.parquet(os.path.join(scratch_dir, "readings")).count()

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from eventide.llm.batches import stored, unused_name
 
 #: Bytes of text that are aligned together; a longer text is aligned alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 #: A group with more links than this is first reduced to its distinct ids.
 LARGE_GROUP = 1 << 12
@@ -86,12 +86,14 @@ class ByteTokens(_Tokens):
         self.fast = tiktoken.Encoding(
             "own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
-        self.slow = Tokenizer.from_str(self.model.decode())
-        self.slow.encode_special_tokens = True
+        self.slow = None
 
     def encode(self, text: str) -> list[int]:
         """Ids of ``text``. The faster encoder can't take long runs of white space."""
         if _LONG_SPACE.search(text):
+            if self.slow is None:
+                self.slow = Tokenizer.from_str(self.model.decode())
+                self.slow.encode_special_tokens = True
             return self.slow.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
@@ -259,8 +261,7 @@ def align_tokens(docs: DataFrame, a: ByteTokens, b: PieceTokens, text: str = "te
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(*shared.value)
         for batch in batches:
-            made = [aligner.align(chunk) for chunk in _chunks(x.as_py() for x in batch)]
-            yield pa.concat_arrays(made) if made else aligner.align([])
+            yield from map(aligner.align, _chunks(x.as_py() for x in batch))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     held = unused_name(docs, "results")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from eventide.session import fresh_dir
 
+#: Bytes of a column that Python functions work on at a time.
+SLICE_BYTES = 1 << 21
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the folder that all executors share, and read it from there.
@@ -39,6 +43,13 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def slices(batch: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """``batch`` in parts of about ``most`` bytes, each of at least one row."""
+    rows = max(1, len(batch) * most // max(1, batch.nbytes))
+    for start in range(0, len(batch), rows):
+        yield batch.slice(start, rows)
+
+
 def with_results(
     df: DataFrame,
     column: Column | str,
@@ -51,15 +62,16 @@ def with_results(
     ``start()`` is called once a task and returns the function that maps one
     value to a tuple of the fields (with ``whole_batches``, a list of values to their
     tuples). A column of ``df`` that has a result's name
-    is replaced; all other columns stay.
+    is replaced; all other columns stay. A worker holds the results of about
+    ``SLICE_BYTES`` of the column at a time.
     """
     fields = StructType.fromDDL(schema)
     types = [(f.name, to_arrow_type(f.dataType)) for f in fields]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = start()
-        for batch in batches:
-            values = batch.to_pylist()
+        for part in chain.from_iterable(map(slices, batches)):
+            values = part.to_pylist()
             results = list(apply(values) if whole_batches else map(apply, values))
             columns = zip(*results) if results else [()] * len(types)
             arrays = [pa.array(list(values), t) for values, (_, t) in zip(columns, types)]

@@ -29,7 +29,7 @@ REPLACEMENT = "�"
 UNKNOWN_TEXT = " ⁇ "  # what an unknown id decodes to
 
 #: Entries that each memo of a worker may hold before it starts again.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 150_000
 
 
 def _boundaries(pieces: Iterable[str]) -> str:

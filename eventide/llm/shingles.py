@@ -9,7 +9,7 @@ import numpy as np
 SHINGLE_WORDS = 5
 
 #: Bytes of text hashed together; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SPACE = np.zeros(256, bool)
@@ -31,18 +31,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse modulo 2^64, grown on demand."""
+    """Powers of the hash base and of its inverse modulo 2^64, kept for usual chunks."""
 
     def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
+        self.kept = None
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            self.up, self.down = (
-                np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, b, np.uint64)]))
-                for b in (_BASE, pow(_BASE, -1, 1 << 64))
-            )
-        return self.up, self.down
+        if n > 2 * CHUNK_BYTES:
+            return self._made(n)
+        if self.kept is None:
+            self.kept = self._made(2 * CHUNK_BYTES)
+        return self.kept
+
+    def _made(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        up, down = (np.full(n, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        up[0] = down[0] = 1
+        return np.cumprod(up, out=up), np.cumprod(down, out=down)
 
 
 _POWERS = _Powers()

@@ -10,6 +10,8 @@ since the dictionary can't hold all long words.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterable
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -129,10 +131,11 @@ class SecretFinder:
                 secret = m.start(pattern.groups)
                 if kind != "assign" or m.end() - secret >= ASSIGNED_CHARS:
                     found.append((kind, m.start(), m.end(), secret))
-        base = list(found)
+        starts, ends = _covered((a, b) for _, a, b, _ in found)
         for m in _CANDIDATE.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for _, a, b, _ in base):
+            k = bisect_right(ends, start)
+            if k < len(ends) and starts[k] < end:
                 continue
             if not _SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start):
                 continue
@@ -145,6 +148,18 @@ class SecretFinder:
         return sorted(found, key=lambda x: (x[1], order.index(x[0])))
 
 
+def _covered(spans: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover, in order."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_secrets(docs: DataFrame, text: str = "text", novelty: float = NOVELTY) -> DataFrame:
     """Add ``secrets``: kind, start, end (exclusive) and secret_start, in characters.
 

@@ -6,116 +6,197 @@ the corpus counts, but a text is scored by what all others hold: its own counts
 subtracted first. One is added to a word's count where its own share is taken, so that
 words of no other text have a score too, the lowest.
 
-The counts of words and pairs live in tables that are partitioned by them, and are
-joined to the documents' pairs. Frequent pairs, of which there can only be a bounded
-number, are scored without a join, so that no task meets all of one. So are the counts
-of common words given to the table of pairs.
+The documents' pairs are shuffled once, by pair, and counted where they meet. They carry
+what the pair adds to its text's score if another text holds it too. Workers know the
+counts of common words; those of others are looked up by a join. Frequent pairs, of which
+there can only be a bounded number, are counted first and scored without a shuffle, so
+that no task meets all of one.
+
+Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from eventide.llm.batches import stored
+from eventide.llm.batches import stored, unused_name
 from eventide.llm.shingles import hashed_words
 
-#: Words that every worker knows; the counts of all others are looked up by a join.
-COMMON = 100_000
 BACKOFF = 0.4
 
-#: A pair is frequent if it makes up at least one in so many of all pairs. Its words are
-#: as frequent, so they are among as many common ones.
+#: A pair is frequent if it makes up at least one in so many of all pairs.
 FREQUENT = 100_000
 
+#: Words that every worker knows. The words of frequent pairs are among them.
+COMMON = 2 * FREQUENT
+
 #: Distinct words or pairs that a task sums up before it passes them on.
 SUMMED = 2_000_000
 
-#: Joins numbers to one key, modulo 2^64.
+#: Joins two numbers to one key, modulo 2^64.
 _SPREAD = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
 
+#: Stands before each text's first word, and is counted as a word where pairs begin.
+START = np.int64(0x5354415254)
+
+#: What a document's pair carries through the shuffle. ``gain`` is what it adds to the
+#: text's score if others hold it too, but for the logarithm of their number. ``first`` and
+#: ``second`` are set where the word isn't common, beside the text's own count of it.
+_PAIR = (
+    "row bigint, key bigint, gain double, times bigint, first bigint, own_first bigint, "
+    "second bigint, own_second bigint, score double, n_words bigint"
+)
+
+
+def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first * _SPREAD + second
 
-def _key(columns: Sequence[np.ndarray]) -> np.ndarray:
-    key = columns[0]
-    for column in columns[1:]:
-        key = key * _SPREAD + column
-    return key
+
+def _pairs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each chunk: the word before each word, the word, and where each text's begin."""
+    for hashes, first in hashed_words(texts):
+        words = hashes.view(np.int64)
+        before = np.roll(words, 1)
+        before[first[:-1][np.diff(first) > 0]] = START
+        yield before, words, first
 
 
 class _Summed:
-    """Counts by one or more columns of integers, merged as they come."""
-
-    def __init__(self, names: list[str]) -> None:
-        self.names = names
-        self.parts: list[list[np.ndarray]] = [[np.empty(0, np.int64)] * (len(names) + 1)]
-        self.size = 0
-
-    def add(self, columns: Sequence[np.ndarray]) -> None:
-        _, at, n = np.unique(_key(columns), return_index=True, return_counts=True)
-        self.parts.append([*(column[at] for column in columns), n])
-        self.size += len(at)
-
-    def take(self) -> pa.RecordBatch:
-        *columns, n = (np.concatenate(part) for part in zip(*self.parts))
-        _, at, to = np.unique(_key(columns), return_index=True, return_inverse=True)
-        total = np.bincount(to, n, len(at)).astype(np.int64)
+    """How often each key came, merged as they come."""
+
+    def __init__(self) -> None:
+        self.parts, self.size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.size += len(self.parts[-1][0])
+
+    def take(self, share: int | None = None) -> pa.RecordBatch:
+        """All counts so far, which start anew; with ``share``, only those of keys that make
+        up at least one in so many."""
+        keys, n = (np.concatenate(part) for part in zip(*self.parts))
         self.parts, self.size = self.parts[:1], 0
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column) for column in (*(c[at] for c in columns), total)],
-            names=[*self.names, "n"],
-        )
+        found, to = np.unique(keys, return_inverse=True)
+        total = np.bincount(to, n, len(found)).astype(np.int64)
+        if share:
+            enough = total * share >= total.sum()
+            found, total = found[enough], total[enough]
+        pair = np.full(len(found), share is not None)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (pair, found, total))], ["pair", "key", "n"])
+
 
+def _count(docs: DataFrame, text: str) -> DataFrame:
+    """Counts (pair, key, n) of all words, and at least half of those of frequent pairs.
 
-def _count(docs: DataFrame, text: str, names: list[str], columns) -> DataFrame:
-    """Sum up ``columns(texts)``, for each chunk an array for each of ``names``, over all
-    documents (the names, n)."""
+    Each task leaves out pairs that are rare in what it has just summed up. Over all tasks
+    that is less than one in 2 * ``FREQUENT`` of all pairs, for any pair.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summed = _Summed(names)
+        words, pairs = _Summed(), _Summed()
         for batch in batches:
-            for part in columns(batch.column(0).to_pylist()):
-                summed.add(part)
-                if summed.size > SUMMED:
-                    yield summed.take()
-        yield summed.take()
-
-    counts = docs.select(text).mapInArrow(run, ", ".join(f"{c} bigint" for c in (*names, "n")))
-    return counts.groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-class _Words:
-    """Numbers for words: a common one's place, from 1, among their sorted hashes, else the
-    hash. (Only 0 is a likely hash of all small numbers: that of a NUL character.)"""
-
-    def __init__(self, hashes: np.ndarray) -> None:
-        self.hashes, self.start = hashes, len(hashes) + 1
-
-    def pairs(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each chunk: the number of the word before each word, that of the word, and
-        where each text's begin. A text's first word follows the start."""
-        for hashes, first in hashed_words(texts):
-            words = hashes.view(np.int64)
-            at = np.searchsorted(self.hashes, words)
-            common = (np.append(self.hashes, 0)[at] == words) & (at < len(self.hashes))
-            ids = np.where(common, at + 1, words)
-            before = np.roll(ids, 1)
-            before[first[:-1][np.diff(first) > 0]] = self.start
-            yield before, ids, first
-
-
-def _repeats(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct row first occurs, and for every row how often it does."""
-    _, at, to, n = np.unique(
-        _key(columns), return_index=True, return_inverse=True, return_counts=True
-    )
+            for before, ids, first in _pairs(batch.column(0).to_pylist()):
+                words.add(np.append(ids, before[before == START]))
+                pairs.add(_key(before, ids))
+                if words.size > SUMMED:
+                    yield words.take()
+                if pairs.size > SUMMED:
+                    yield pairs.take(2 * FREQUENT)
+        yield words.take()
+        yield pairs.take(2 * FREQUENT)
+
+    counts = docs.select(text).mapInArrow(run, "pair boolean, key bigint, n bigint")
+    return counts.groupBy("pair", "key").agg(F.sum("n").alias("n"))
+
+
+class _Known:
+    """Sorted keys with a number for each."""
+
+    def __init__(self, counts: DataFrame) -> None:
+        rows = counts.select("key", "n").toPandas().sort_values("key")
+        self.keys, self.n = (np.append(rows[c].to_numpy(np.int64), 0) for c in ("key", "n"))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are known, and the places of all."""
+        at = np.searchsorted(self.keys[:-1], keys)
+        return (self.keys[at] == keys) & (at < len(self.keys) - 1), at
+
+
+def _count_exactly(docs: DataFrame, text: str, known: _Known) -> DataFrame:
+    """The counts (key, n) of the pairs in ``known``."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        n = np.zeros(len(own.keys), np.int64)
+        for batch in batches:
+            for before, ids, _ in _pairs(batch.column(0).to_pylist()):
+                found, at = own.find(_key(before, ids))
+                n += np.bincount(at[found], minlength=len(n))
+        yield pa.RecordBatch.from_arrays([pa.array(own.keys[:-1]), pa.array(n[:-1])], ["key", "n"])
+
+    counts = docs.select(text).mapInArrow(run, "key bigint, n bigint")
+    return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, and for every key how often it does."""
+    _, at, to, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     return np.sort(at), n[to]
 
 
+def _score_pairs(
+    rows: pa.Array, texts: Iterable[str | None], words: _Known, frequent: _Known, total: int
+) -> Iterator[pa.RecordBatch]:
+    """Each text's score (as if no other text held its rare pairs), then its rare pairs."""
+    names = [field.split()[0] for field in _PAIR.split(", ")]
+    done = 0
+    for before, ids, first in _pairs(texts):
+        count = len(first) - 1
+        row = rows[done : done + count]
+        done += count
+        n_words = np.diff(first)
+        of = np.repeat(np.arange(count), n_words)
+        _, own_second = _repeats(_key(ids, of))
+        own_first = np.where(before == START, 1, np.roll(own_second, 1))
+        one, times = _repeats(_key(_key(before, ids), of))
+        before, ids, of, times, own_first, own_second = (
+            c[one] for c in (before, ids, of, times, own_first, own_second)
+        )
+        (first_known, a), (second_known, b) = words.find(before), words.find(ids)
+        follows = np.where(first_known, np.log(np.maximum(words.n[a] - own_first, 1)), 0)
+        alone = np.log(BACKOFF / (total - n_words[of]))
+        alone += np.where(second_known, np.log(np.maximum(words.n[b] - own_second + 1, 1)), 0)
+
+        often, at = frequent.find(_key(before, ids))
+        often &= first_known & second_known
+        others = frequent.n[at] - times
+        shared = often & (others > 0)
+        score = np.where(shared, np.log(np.where(shared, others, 1)) - follows, alone)
+        sums = np.bincount(of, times * score, count)
+        none = pa.nulls(count, pa.int64())
+        zero = np.zeros(count, np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [row, pa.array(_key(np.asarray(row), zero)), pa.array(zero * 0.0), pa.array(zero),
+             none, none, none, none, pa.array(sums), pa.array(n_words)], names
+        )
+        rare = ~often
+        n = int(rare.sum())
+        unknown = lambda column, known: pa.array(column[rare], mask=known[rare])
+        yield pa.RecordBatch.from_arrays(
+            [row.take(pa.array(of[rare])), pa.array(_key(before, ids)[rare]),
+             pa.array((-times * (follows + alone))[rare]), pa.array(times[rare]),
+             unknown(before, first_known), unknown(own_first, first_known),
+             unknown(ids, second_known), unknown(own_second, second_known),
+             pa.nulls(n, pa.float64()), pa.nulls(n, pa.int64())], names
+        )
+
+
 def score_documents(
     docs: DataFrame, keep: list[str], text: str = "text", common: int = COMMON
 ) -> DataFrame:
@@ -123,101 +204,55 @@ def score_documents(
     natural logarithm of the words' scores. Columns of these names are replaced.
 
     Words are lower-cased (A-Z) and parted by ASCII white space. A text without words, or
-    null, has 0 words and no score. ``common`` changes the way to the scores, not them.
+    null, has 0 words and no score; an empty table gives an empty one. ``common`` changes the
+    way to the scores, not them. ``docs`` is read several times and must give its rows in the
+    same order each time, as stored tables do.
     """
     spark = docs.sparkSession
-    hashes = lambda texts: ((found.view(np.int64),) for found, _ in hashed_words(texts))
-    words = stored(_count(docs, text, ["word"], hashes), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
-    top = words.orderBy(F.desc("n"), "word").limit(common).toPandas().sort_values("word")
-    numbers = _Words(top["word"].to_numpy(np.int64))
-    start = numbers.start
-    shared = spark.sparkContext.broadcast(numbers)
-
-    pairs = lambda texts: (found[:2] for found in shared.value.pairs(texts))
-    counts = stored(_count(docs, text, ["first", "second"], pairs), "pairs")
-    starts = counts.where(F.col("first") == start).agg(F.sum("n").alias("n")).head()["n"] or 0
-    each = np.array([0, *top["n"], starts])
-    table = spark.createDataFrame(pa.table({"word": np.arange(1, start + 1), "n": each[1:]}))
-
-    def with_count(pairs: DataFrame, name: str) -> DataFrame:
-        """Add ``n_<name>``, the count of the word in column ``name``."""
-        known = F.col(name).between(1, start)
-        near, far = (t.select("word", "n").toDF(name, f"n_{name}") for t in (table, words))
-        return pairs.where(known).join(F.broadcast(near), name).unionByName(
-            pairs.where(~known).join(far, name)
-        )
-
-    often = counts.where(
-        (F.col("n") * FREQUENT >= total)
-        & F.col("first").between(1, start) & F.col("second").between(1, start)
-    ).toPandas()
-    key = _key([often[c].to_numpy(np.int64) for c in ("first", "second")])
-    order = np.argsort(key)
-    facts = spark.sparkContext.broadcast((each, key[order], often["n"].to_numpy(np.int64)[order]))
+    counts = stored(_count(docs, text), "counts")
+    words = counts.where("not pair").select(F.col("key").alias("word"), "n")
+    total = words.where(F.col("word") != int(START)).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")
+    ).head()
+    top = counts.where("not pair").orderBy(F.desc("n"), "key").limit(common)
+    likely = _Known(counts.where(F.col("pair") & (F.col("n") * (2 * FREQUENT) >= total["n"])))
+    known = _Known(top), _Known(_count_exactly(docs, text, likely)), sum(total)
+    shared = spark.sparkContext.broadcast(known)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, (each, keys, counted) = shared.value, facts.value
         for batch in batches:
-            done = 0
-            for before, ids, first in own.pairs(batch.column("text").to_pylist()):
-                texts = len(first) - 1
-                rows, kept = (batch.column(c).slice(done, texts) for c in ("row", "kept"))
-                done += texts
-                of = np.repeat(np.arange(texts), np.diff(first))
-                _, own_second = _repeats([ids, of])
-                own_first = np.where(before == own.start, 1, np.roll(own_second, 1))
-                one, times = _repeats([before, ids, of])
-                before, ids, of, times, own_first, own_second = (
-                    c[one] for c in (before, ids, of, times, own_first, own_second)
-                )
-                key = _key([before, ids])
-                at = np.searchsorted(keys, key)
-                often = (np.append(keys, 0)[at] == key) & (at < len(keys))
-                others = counted[at[often]] - times[often]
-                a = each[before[often]] - own_first[often]
-                b = each[ids[often]] - own_second[often] + 1
-                n_words = np.diff(first)
-                alone = BACKOFF * b / (total + distinct - n_words[of[often]])
-                share = np.where(others > 0, others / np.maximum(a, 1), alone)
-                sums = np.bincount(of[often], times[often] * np.log(share), texts)
-                yield pa.RecordBatch.from_arrays(
-                    [rows, kept, pa.array(n_words), pa.array(sums, pa.float64()),
-                     *[pa.nulls(texts, pa.int64())] * 5], names
-                )
-                rare = ~often
-                n = int(rare.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [rows.take(pa.array(of[rare])), pa.nulls(n, kept.type),
-                     pa.array(n_words[of[rare]]), pa.nulls(n, pa.float64()),
-                     *(pa.array(c[rare]) for c in (before, ids, times, own_first, own_second))],
-                    names,
-                )
-
-    own_columns = [c for c in keep if c not in ("n_words", "log_score")]
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.struct(*own_columns).alias("kept"),
-        F.col(text).alias("text"),
+            yield from _score_pairs(batch.column(0), batch.column(1).to_pylist(), *shared.value)
+
+    row = unused_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    pairs = numbered.select(row, text).mapInArrow(run, _PAIR)
+    met = pairs.withColumn("n", F.sum("times").over(Window.partitionBy("key")))
+    # A word that isn't common lowers the score of a pair that others hold, or raises that of
+    # one that they don't, by the logarithm of its count in their texts.
+    held = F.col("n") > F.col("times")
+    parts = met.select(
+        "row", "n_words",
+        (F.coalesce("score", F.lit(0.0)) + F.when(
+            held, F.col("times") * F.log(F.col("n") - F.col("times")) + F.col("gain")
+        ).otherwise(0.0)).alias("score"),
+        F.when(held, F.col("first")).otherwise(F.col("second")).alias("word"),
+        F.when(held, F.col("own_first")).otherwise(F.col("own_second") - 1).alias("own"),
+        F.when(held, -F.col("times")).otherwise(F.col("times")).alias("power"),
+    )
+    sums = stored(
+        parts.groupBy("row", "word", "own")
+        .agg(*(F.sum(c).alias(c) for c in ("score", "power", "n_words"))), "scores",
     )
-    made = StructType.fromDDL(
-        "row bigint, n_words bigint, score double, first bigint, second bigint, times bigint, "
-        "own_first bigint, own_second bigint"
-    ).fields
-    kept = StructField("kept", rows.schema["kept"].dataType)
-    schema = StructType([made[0], kept, *made[1:]])
-    names = schema.names
-    parts = stored(rows.mapInArrow(run, schema), "scores")
-    share = F.expr(
-        f"if(n > times, (n - times) / (n_first - own_first), "
-        f"{BACKOFF}D * (n_second - own_second + 1) / ({total + distinct} - n_words))"
+    looked_up = sums.where("word is not null").join(words, "word").withColumn(
+        "score", F.col("score") + F.col("power") * F.log(F.col("n") - F.col("own"))
     )
-    rare = (
-        parts.where("first is not null").drop("kept", "score")
-        .join(with_count(with_count(counts, "first"), "second"), ["first", "second"])
-        .groupBy("row").agg(F.sum(F.col("times") * F.log(share)).alias("more"))
+    columns = ["row", "score", "n_words"]
+    scores = (
+        sums.where("word is null").select(columns).unionByName(looked_up.select(columns))
+        .groupBy("row").agg(F.sum("score").alias("score"), F.sum("n_words").alias("all_words"))
     )
-    total_score = F.col("score") + F.coalesce("more", F.lit(0.0))
-    return parts.where("first is null").join(rare, "row", "left").select(
-        "kept.*", "n_words", F.try_divide(total_score, "n_words").alias("log_score")
+    kept = F.struct(*(c for c in keep if c not in ("n_words", "log_score"))).alias("kept")
+    return numbered.select(F.col(row).alias("row"), kept).join(scores, "row", "left").select(
+        "kept.*", F.col("all_words").alias("n_words"),
+        F.try_divide("score", "all_words").alias("log_score"),
     )

@@ -17,13 +17,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from eventide.plans import core, fleet, jobs, quality, upkeep
+from eventide.plans import core, fleet, jobs, quality, series, upkeep
 from eventide.session import apply_recommended_conf
 from eventide.sources.sinks import write_next_version
 from eventide.streaming import alerts, sensor_state
 from eventide.streaming import jobs as stream_jobs
 
-MODULES = (core, quality, fleet, jobs, upkeep, stream_jobs, alerts, sensor_state)
+MODULES = (core, quality, fleet, jobs, upkeep, series, stream_jobs, alerts, sensor_state)
 
 
 def _find(name: str):

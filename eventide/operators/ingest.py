@@ -16,7 +16,7 @@ aggregation. ``msg_id`` hashes evenly, so a hot queue does not skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.payload import decode_columns, reading_columns
@@ -142,3 +142,25 @@ def payload_rejects(messages: DataFrame, sensors: DataFrame, deduplicate: bool =
     )
     out = rejected.select("msg_id", "queue", "received_at", "payload", reason.alias("reason"))
     return out.dropDuplicates(["msg_id"]) if deduplicate else out
+
+
+def plain_queue(queue: Column) -> Column:
+    """A queue's name without white space at its ends, A-Z in lower case, dots as slashes."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.btrim(queue, F.lit(" \t\r\n")), f"{upper}.", f"{upper.lower()}/")
+
+
+def misrouted_readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Readings sent to unregistered queues, with the sensor that was probably meant.
+
+    That is the only one whose queue has the same plain name (see :func:`plain_queue`);
+    ``sensor_id`` is null where there is none, or several. One row per ``msg_id``.
+    """
+    lost = valid_readings(messages).join(registered_queues(sensors), "queue", "left_anti")
+    meant = registered_queues(sensors).groupBy(plain_queue(F.col("queue")).alias("plain")).agg(
+        F.min("sensor_id").alias("sensor_id"), F.count("*").alias("n")
+    ).where("n = 1")
+    found = lost.dropDuplicates(["msg_id"]).withColumn("plain", plain_queue(F.col("queue")))
+    return found.join(meant, "plain", "left").select(
+        "msg_id", "queue", "sensor_id", "ts", "value", "received_at"
+    )

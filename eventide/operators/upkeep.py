@@ -51,6 +51,43 @@ def outages(
     )
 
 
+def blackouts(found: DataFrame, readings: DataFrame, sensors: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Longest periods in which at least two, and half, of a site's watched sensors are silent.
+
+    ``found`` are outages (see :func:`outages`). A sensor is watched from its first arrival to
+    its last, or without end while in service. Only the beginnings and ends of outages and of
+    watches are put in order for each site, summed up by instant.
+    """
+    one, none = F.lit(1), F.lit(0)
+    step = lambda at, silent, watched: F.struct(
+        F.col(at).alias("at"), silent.alias("silent"), watched.alias("watched")
+    )
+    silences = found.select(
+        "sensor_id", F.inline(F.array(step("outage_start", one, none), step("outage_end", -one, none)))
+    )
+    served = readings.groupBy("sensor_id").agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    ).join(sensors.select("sensor_id", "retired_at"), "sensor_id").join(F.broadcast(as_of))
+    retired = F.coalesce(F.col("retired_at") <= F.col("as_of"), F.lit(False))
+    watches = served.withColumn("last", F.when(retired, F.col("last"))).select(
+        "sensor_id", F.inline(F.array(step("first", none, one), step("last", none, -one)))
+    )
+    steps = silences.unionByName(watches).where("at is not null").join(
+        sensors.select("sensor_id", "site_id"), "sensor_id"
+    ).groupBy("site_id", "at").agg(F.sum("silent").alias("silent"), F.sum("watched").alias("watched"))
+    site = Window.partitionBy("site_id").orderBy("at")
+    states = steps.select(
+        "site_id", "at", F.lead("at").over(site).alias("until"),
+        F.sum("silent").over(site).alias("silent"), F.sum("watched").over(site).alias("watched"),
+    ).withColumn("dark", (F.col("silent") >= 2) & (2 * F.col("silent") >= F.col("watched")))
+    # Dark instants without a lit one between them have as many lit ones before them.
+    periods = states.withColumn("lit", F.count_if(~F.col("dark")).over(site)).where("dark")
+    return periods.groupBy("site_id", "lit").agg(
+        F.min("at").alias("dark_from"), F.max_by("until", "at").alias("dark_to"),
+        F.max("silent").alias("silent"),
+    ).drop("lit")
+
+
 def covering_tickets(found: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add to outages the earliest ticket (ticket_id, fault) that covers each, or null."""
     t = tickets.where("sensor_id is not null").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timecols import utc_day
 from eventide.operators import ingest, upkeep
+from eventide.operators.revisions import window_revisions
 from eventide.plans.core import READINGS_SQL, messages_of, readings_of
 from eventide.session import fresh_dir
 from eventide.sources.sinks import read_latest, write_next_version
@@ -28,6 +29,42 @@ def outage_report(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.covering_tickets(found, read_table(spark, root, "maintenance_log"))
 
 
+def site_blackout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which at least half of a site's sensors were silent together."""
+    messages, sensors = messages_of(spark, root), read_table(spark, root, "sensors")
+    as_of = messages.agg(F.max("received_at").alias("as_of"))
+    readings = ingest.routed_readings(messages, sensors)
+    return upkeep.blackouts(upkeep.outages(readings, sensors, as_of), readings, sensors, as_of)
+
+
+def misrouted_recovery_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Recover readings that were sent to misspelt queue names.
+
+    Writes them to ``recovered``, which it returns, and those that fit no sensor or several
+    to ``quarantine``. A rerun replaces both.
+    """
+    out = out_dir or fresh_dir(spark, "misrouted_recovery")
+    found = ingest.misrouted_readings(messages_of(spark, root), read_table(spark, root, "sensors")).persist()
+    write_next_version(
+        spark, found.where("sensor_id is null").drop("sensor_id"), os.path.join(out, "quarantine")
+    )
+    target = write_next_version(spark, found.where("sensor_id is not null"), os.path.join(out, "recovered"))
+    found.unpersist()
+    return spark.read.schema(found.schema).parquet(target)
+
+
+def window_revision_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each closed window's statistics to ``revisions``.
+
+    A rerun changes nothing; after further messages it adds versions, and older ones change
+    only in ``valid_to``.
+    """
+    readings = ingest.routed_readings(messages_of(spark, root), read_table(spark, root, "sensors"))
+    made = window_revisions(readings)
+    path = os.path.join(out_dir or fresh_dir(spark, "window_revisions"), "revisions")
+    return spark.read.schema(made.schema).parquet(write_next_version(spark, made, path))
+
+
 def sensor_availability_daily(spark: SparkSession, root: str) -> DataFrame:
     """Share of the expected readings that came, per queue sensor and day in service."""
     sensors = read_table(spark, root, "sensors")
@@ -88,7 +125,7 @@ def age_rollup(spark: SparkSession, out_dir: str, as_of: datetime.date) -> DataF
     return spark.read.schema(SUMMARY_SCHEMA).parquet(target)
 
 
-OUTAGE_REPORT_SQL = READINGS_SQL + """
+_OUTAGES_SQL = READINGS_SQL + """
 , as_of AS (SELECT max(received_at) AS until FROM queue_messages),
 gaps AS (SELECT sensor_id, received_at AS outage_start,
            lead(received_at) OVER (PARTITION BY sensor_id ORDER BY received_at, msg_id) AS outage_end
@@ -96,6 +133,9 @@ gaps AS (SELECT sensor_id, received_at AS outage_start,
 outages AS (SELECT g.*, a.until FROM gaps g JOIN sensors s USING (sensor_id), as_of a
             WHERE coalesce(outage_end, until) - outage_start > INTERVAL 12 HOUR
               AND (outage_end IS NOT NULL OR retired_at IS NULL OR retired_at > until))
+"""
+
+OUTAGE_REPORT_SQL = _OUTAGES_SQL + """
 SELECT o.sensor_id, o.outage_start, o.outage_end,
        arg_min(t.ticket_id, (t.opened_at, t.ticket_id)) AS ticket_id,
        (list(t.fault ORDER BY t.opened_at, t.ticket_id))[1] AS fault
@@ -170,3 +210,58 @@ SELECT sensor_id, CASE WHEN age < 7 THEN 'raw' WHEN age < 21 THEN 'hour' ELSE 'd
        CAST(sum(value) AS BIGINT) AS sum, min(value) AS min, max(value) AS max, count(*) AS count
 FROM aged GROUP BY ALL
 """
+
+SITE_BLACKOUT_REPORT_SQL = _OUTAGES_SQL + """
+, served AS (SELECT sensor_id, site_id, min(received_at) AS first,
+               CASE WHEN retired_at <= (SELECT until FROM as_of) THEN max(received_at) END AS last
+             FROM readings JOIN sensors USING (sensor_id) GROUP BY sensor_id, site_id, retired_at),
+points AS (SELECT site_id, unnest([outage_start, outage_end]) AS moment
+           FROM outages JOIN sensors USING (sensor_id)
+           UNION SELECT site_id, unnest([first, last]) FROM served),
+states AS (
+  SELECT p.site_id, p.moment,
+    (SELECT count(*) FROM outages o JOIN served s USING (sensor_id)
+     WHERE s.site_id = p.site_id AND outage_start <= p.moment AND (outage_end IS NULL OR outage_end > p.moment)) AS silent,
+    (SELECT count(*) FROM served s
+     WHERE s.site_id = p.site_id AND first <= p.moment AND (last IS NULL OR last > p.moment)) AS watched
+  FROM points p WHERE p.moment IS NOT NULL),
+marked AS (SELECT *, silent >= 2 AND 2 * silent >= watched AS dark, lead(moment) OVER w AS until
+           FROM states WINDOW w AS (PARTITION BY site_id ORDER BY moment)),
+runs AS (SELECT *, count(*) FILTER (NOT dark) OVER (PARTITION BY site_id ORDER BY moment) AS run FROM marked)
+SELECT site_id, min(moment) AS dark_from,
+       CASE WHEN bool_or(until IS NULL) THEN NULL ELSE max(until) END AS dark_to, max(silent) AS silent
+FROM runs WHERE dark GROUP BY site_id, run
+"""
+
+MISROUTED_RECOVERY_SQL = READINGS_SQL + r"""
+, plain AS (SELECT sensor_id, regexp_replace(queue, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS name
+            FROM sensors WHERE queue IS NOT NULL),
+folded AS (SELECT translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ.', 'abcdefghijklmnopqrstuvwxyz/') AS name,
+                  any_value(sensor_id) AS sensor_id
+           FROM plain GROUP BY 1 HAVING count(*) = 1)
+SELECT msg_id, queue, f.sensor_id, make_timestamp(ms * 1000)::TIMESTAMPTZ AS ts, v AS value, received_at
+FROM routed r JOIN folded f
+  ON f.name = translate(regexp_replace(r.queue, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ.', 'abcdefghijklmnopqrstuvwxyz/')
+WHERE reason = 'unknown_queue'
+"""
+
+WINDOW_REVISION_SQL = READINGS_SQL + """
+, closed AS (
+  SELECT l.*, (SELECT min(r.received_at) FROM readings r
+               WHERE r.sensor_id = l.sensor_id AND r.ts >= l.window_end) AS closed_at FROM lateness l),
+published AS (
+  SELECT sensor_id, window_start, is_late, msg_id, received_at AS valid_from,
+    sum(value) OVER w AS sum, min(value) OVER w AS min, max(value) OVER w AS max, count(*) OVER w AS count
+  FROM closed WHERE closed_at IS NOT NULL
+  WINDOW w AS (PARTITION BY sensor_id, window_start ORDER BY is_late, received_at, msg_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), kept AS (
+  SELECT p.* REPLACE (CASE WHEN p.is_late THEN p.valid_from ELSE c.closed_at END AS valid_from)
+  FROM published p JOIN closed c USING (msg_id)
+  QUALIFY p.is_late OR row_number() OVER (PARTITION BY p.sensor_id, p.window_start, p.is_late
+                                          ORDER BY p.count DESC) = 1)
+SELECT sensor_id, window_start, row_number() OVER v AS version, valid_from, lead(valid_from) OVER v AS valid_to,
+       CAST(sum AS BIGINT) AS sum, min, max, count, CAST(sum AS DOUBLE) / count AS avg
+FROM kept WINDOW v AS (PARTITION BY sensor_id, window_start ORDER BY count)
+"""

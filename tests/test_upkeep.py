@@ -8,11 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import upkeep as ops
-from eventide.plans import upkeep
+from eventide.plans import series, upkeep
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
-REPORTS = ["outage_report", "sensor_availability_daily", "firmware_quality_report", "repair_effect_report"]
-JOBS = {"clock_repair_job": upkeep.CLOCK_REPAIR_SQL, "retention_rollup_job": upkeep.RETENTION_ROLLUP_SQL}
+REPORTS = ["outage_report", "sensor_availability_daily", "firmware_quality_report", "repair_effect_report",
+           "site_blackout_report"]
+JOBS = {
+    "clock_repair_job": (upkeep, upkeep.CLOCK_REPAIR_SQL, "statistics"),
+    "retention_rollup_job": (upkeep, upkeep.RETENTION_ROLLUP_SQL, "rollup"),
+    "misrouted_recovery_job": (upkeep, upkeep.MISROUTED_RECOVERY_SQL, "recovered"),
+    "window_revision_job": (upkeep, upkeep.WINDOW_REVISION_SQL, "revisions"),
+    "regular_series_job": (series, series.REGULAR_SERIES_SQL, "series"),
+    "site_energy_job": (series, series.SITE_ENERGY_SQL, "energy"),
+}
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -25,10 +33,10 @@ def test_report_matches_duckdb(spark, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_duckdb_also_when_run_again(spark, scratch_dir, name):
     root = data_dir("odd")
-    getattr(upkeep, name)(spark, root, scratch_dir)
-    got = getattr(upkeep, name)(spark, root, scratch_dir)
-    assert_same_rows(got, duck(root), JOBS[name])
-    table = {"clock_repair_job": "statistics", "retention_rollup_job": "rollup"}[name]
+    module, sql, table = JOBS[name]
+    getattr(module, name)(spark, root, scratch_dir)
+    got = getattr(module, name)(spark, root, scratch_dir)
+    assert_same_rows(got, duck(root), sql)
     assert spark.read.parquet(f"{scratch_dir}/{table}").count() == got.count()
 
 

@@ -6,11 +6,12 @@ the corpus counts, but a text is scored by what all others hold: its own counts
 subtracted first. One is added to a word's count where its own share is taken, so that
 words of no other text have a score too, the lowest.
 
-The documents' pairs are shuffled once, by pair, and counted where they meet. They carry
-what the pair adds to its text's score if another text holds it too. Workers know the
-counts of common words; those of others are looked up by a join. Frequent pairs, of which
-there can only be a bounded number, are counted first and scored without a shuffle, so
-that no task meets all of one.
+The documents' pairs are shuffled once, by pair, and counted where they meet. Each text is
+scored first as if no other held its pairs; a pair that another holds then corrects that.
+Common words have numbers, and two of them with the text's own counts make a short record;
+the counts of other words are looked up by a join. Frequent pairs, of which there can only
+be a bounded number, are counted first and scored without a shuffle, so that no task meets
+all of one.
 
 Words and pairs are told apart by 64-bit hashes.
 """
@@ -32,8 +33,10 @@ BACKOFF = 0.4
 #: A pair is frequent if it makes up at least one in so many of all pairs.
 FREQUENT = 100_000
 
-#: Words that every worker knows. The words of frequent pairs are among them.
-COMMON = 2 * FREQUENT
+#: Words that every worker knows. The words of frequent pairs are among them, as they can't
+#: be more than 2 * FREQUENT; and their numbers take up to ``WORD_BITS`` bits.
+COMMON = 500_000
+WORD_BITS = 20
 
 #: Distinct words or pairs that a task sums up before it passes them on.
 SUMMED = 2_000_000
@@ -41,15 +44,22 @@ SUMMED = 2_000_000
 #: Joins two numbers to one key, modulo 2^64.
 _SPREAD = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
 
+#: The sign bit, set in keys that are hashes.
+_HASHED = np.int64(-1 << 63)
+
 #: Stands before each text's first word, and is counted as a word where pairs begin.
 START = np.int64(0x5354415254)
 
-#: What a document's pair carries through the shuffle. ``gain`` is what it adds to the
-#: text's score if others hold it too, but for the logarithm of their number. ``first`` and
-#: ``second`` are set where the word isn't common, beside the text's own count of it.
+#: What a document's pair carries through the shuffle. For two common words, which appear
+#: under 256 times in the text, ``key`` holds their numbers and ``own`` these counts. For
+#: others it is a negative hash; ``gain`` is what the common one of the words adds if other
+#: texts hold the pair, and ``first`` and ``second`` are set where a word isn't common. The
+#: last three columns are for each text's own record: its first score, the words in it that
+#: follow as in other texts, and all its words.
 _PAIR = (
-    "row bigint, key bigint, gain double, times bigint, first bigint, own_first bigint, "
-    "second bigint, own_second bigint, score double, n_words bigint"
+    "row bigint, key bigint, times bigint, own bigint, gain double, first bigint, "
+    "own_first bigint, second bigint, own_second bigint, score double, followed bigint, "
+    "n_words bigint"
 )
 
 
@@ -151,10 +161,22 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score_pairs(
-    rows: pa.Array, texts: Iterable[str | None], words: _Known, frequent: _Known, total: int
+    rows: pa.Array, texts: Iterable[str | None], words: _Known, frequent: _Known
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's score (as if no other text held its rare pairs), then its rare pairs."""
+    """Each text's score, as if no other text held its rare pairs, and then these pairs.
+
+    The share of all words that a word without a known predecessor is measured by comes last.
+    """
     names = [field.split()[0] for field in _PAIR.split(", ")]
+
+    def records(n: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        made = {"times": np.zeros(n, np.int64)} | columns
+        arrays = [pa.array(made[c]) if c in made else pa.nulls(n, pa.int64()) for c in names]
+        floats = {"gain", "score"}
+        return pa.RecordBatch.from_arrays(
+            [a.cast(pa.float64()) if c in floats else a for c, a in zip(names, arrays)], names
+        )
+
     done = 0
     for before, ids, first in _pairs(texts):
         count = len(first) - 1
@@ -170,30 +192,31 @@ def _score_pairs(
         )
         (first_known, a), (second_known, b) = words.find(before), words.find(ids)
         follows = np.where(first_known, np.log(np.maximum(words.n[a] - own_first, 1)), 0)
-        alone = np.log(BACKOFF / (total - n_words[of]))
-        alone += np.where(second_known, np.log(np.maximum(words.n[b] - own_second + 1, 1)), 0)
+        alone = np.where(second_known, np.log(np.maximum(words.n[b] - own_second + 1, 1)), 0)
+        key, both = _key(before, ids), first_known & second_known
 
-        often, at = frequent.find(_key(before, ids))
-        often &= first_known & second_known
+        often, at = frequent.find(key)
+        often &= both
         others = frequent.n[at] - times
         shared = often & (others > 0)
         score = np.where(shared, np.log(np.where(shared, others, 1)) - follows, alone)
-        sums = np.bincount(of, times * score, count)
-        none = pa.nulls(count, pa.int64())
-        zero = np.zeros(count, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [row, pa.array(_key(np.asarray(row), zero)), pa.array(zero * 0.0), pa.array(zero),
-             none, none, none, none, pa.array(sums), pa.array(n_words)], names
+        yield records(
+            count, row=row, key=_key(np.asarray(row), START) | _HASHED,
+            score=np.bincount(of, times * score, count), n_words=n_words,
+            followed=np.bincount(of, times * shared, count).astype(np.int64),
+        )
+        short = both & ~often & (own_first < 256) & (own_second < 256)
+        yield records(
+            int(short.sum()), row=row.take(pa.array(of[short])), times=times[short],
+            key=(a[short] << WORD_BITS) + b[short], own=(own_first[short] << 8) + own_second[short],
         )
-        rare = ~often
-        n = int(rare.sum())
-        unknown = lambda column, known: pa.array(column[rare], mask=known[rare])
-        yield pa.RecordBatch.from_arrays(
-            [row.take(pa.array(of[rare])), pa.array(_key(before, ids)[rare]),
-             pa.array((-times * (follows + alone))[rare]), pa.array(times[rare]),
-             unknown(before, first_known), unknown(own_first, first_known),
-             unknown(ids, second_known), unknown(own_second, second_known),
-             pa.nulls(n, pa.float64()), pa.nulls(n, pa.int64())], names
+        long = ~often & ~short
+        unknown = lambda column, known: pa.array(column[long], mask=known[long])
+        yield records(
+            int(long.sum()), row=row.take(pa.array(of[long])), times=times[long],
+            key=key[long] | _HASHED, gain=(-times * (follows + alone))[long],
+            first=unknown(before, first_known), own_first=unknown(own_first, first_known),
+            second=unknown(ids, second_known), own_second=unknown(own_second, second_known),
         )
 
 
@@ -214,9 +237,9 @@ def score_documents(
     total = words.where(F.col("word") != int(START)).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")
     ).head()
-    top = counts.where("not pair").orderBy(F.desc("n"), "key").limit(common)
+    top = counts.where("not pair").orderBy(F.desc("n"), "key").limit(min(common, 1 << WORD_BITS))
     likely = _Known(counts.where(F.col("pair") & (F.col("n") * (2 * FREQUENT) >= total["n"])))
-    known = _Known(top), _Known(_count_exactly(docs, text, likely)), sum(total)
+    known = _Known(top), _Known(_count_exactly(docs, text, likely))
     shared = spark.sparkContext.broadcast(known)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,32 +250,44 @@ def score_documents(
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
     pairs = numbered.select(row, text).mapInArrow(run, _PAIR)
     met = pairs.withColumn("n", F.sum("times").over(Window.partitionBy("key")))
+    n = known[0].n
+    numbers = spark.createDataFrame(pa.table({"number": np.arange(len(n)), "n": n}))
+    for name, number in (("a", F.shiftright("key", WORD_BITS)), ("b", F.col("key") % (1 << WORD_BITS))):
+        near = F.broadcast(numbers.toDF(f"number_{name}", f"n_{name}"))
+        met = met.join(near, F.when(F.col("key") >= 0, number) == F.col(f"number_{name}"), "left")
     # A word that isn't common lowers the score of a pair that others hold, or raises that of
     # one that they don't, by the logarithm of its count in their texts.
-    held = F.col("n") > F.col("times")
+    times, own = F.col("times"), F.col("own")
+    held = F.col("n") > times
+    gain = F.coalesce("gain", -times * (
+        F.log(F.col("n_a") - F.shiftright(own, 8)) + F.log(F.col("n_b") - own % 256 + 1)
+    ), F.lit(0.0))
     parts = met.select(
         "row", "n_words",
         (F.coalesce("score", F.lit(0.0)) + F.when(
-            held, F.col("times") * F.log(F.col("n") - F.col("times")) + F.col("gain")
+            held & (times > 0), times * F.log(F.col("n") - times) + gain
         ).otherwise(0.0)).alias("score"),
+        F.coalesce("followed", F.when(held, times), F.lit(0)).alias("followed"),
         F.when(held, F.col("first")).otherwise(F.col("second")).alias("word"),
         F.when(held, F.col("own_first")).otherwise(F.col("own_second") - 1).alias("own"),
-        F.when(held, -F.col("times")).otherwise(F.col("times")).alias("power"),
+        F.when(held, -times).otherwise(times).alias("power"),
     )
     sums = stored(
         parts.groupBy("row", "word", "own")
-        .agg(*(F.sum(c).alias(c) for c in ("score", "power", "n_words"))), "scores",
+        .agg(*(F.sum(c).alias(c) for c in ("score", "power", "followed", "n_words"))), "scores",
     )
     looked_up = sums.where("word is not null").join(words, "word").withColumn(
         "score", F.col("score") + F.col("power") * F.log(F.col("n") - F.col("own"))
     )
-    columns = ["row", "score", "n_words"]
-    scores = (
-        sums.where("word is null").select(columns).unionByName(looked_up.select(columns))
-        .groupBy("row").agg(F.sum("score").alias("score"), F.sum("n_words").alias("all_words"))
+    columns = ["row", "score", "followed", "n_words"]
+    scores = sums.where("word is null").select(columns).unionByName(looked_up.select(columns))
+    scores = scores.groupBy("row").agg(
+        F.sum("score").alias("score"), F.sum("followed").alias("followed"), F.sum("n_words").alias("all_words")
     )
+    share = F.lit(BACKOFF) / (F.lit(sum(total)) - F.col("all_words"))
+    score = F.col("score") + (F.col("all_words") - F.col("followed")) * F.log(share)
     kept = F.struct(*(c for c in keep if c not in ("n_words", "log_score"))).alias("kept")
     return numbered.select(F.col(row).alias("row"), kept).join(scores, "row", "left").select(
         "kept.*", F.col("all_words").alias("n_words"),
-        F.try_divide("score", "all_words").alias("log_score"),
+        F.try_divide(score, "all_words").alias("log_score"),
     )

@@ -51,13 +51,14 @@ _HASHED = np.int64(-1 << 63)
 START = np.int64(0x5354415254)
 
 #: What a document's pair carries through the shuffle. For two common words, which appear
-#: under 256 times in the text, ``key`` holds their numbers and ``own`` these counts. For
+#: under 256 times in the text, ``key`` holds their numbers and, above them, these counts. For
 #: others it is a negative hash; ``gain`` is what the common one of the words adds if other
 #: texts hold the pair, and ``first`` and ``second`` are set where a word isn't common. The
 #: last three columns are for each text's own record: its first score, the words in it that
-#: follow as in other texts, and all its words.
+#: follow as in other texts, and all its words. Columns that differ from record to record
+#: stand together, as they compress better so.
 _PAIR = (
-    "row bigint, key bigint, times bigint, own bigint, gain double, first bigint, "
+    "times bigint, key bigint, row bigint, gain double, first bigint, "
     "own_first bigint, second bigint, own_second bigint, score double, followed bigint, "
     "n_words bigint"
 )
@@ -137,6 +138,19 @@ class _Known:
         return (self.keys[at] == keys) & (at < len(self.keys) - 1), at
 
 
+def _least_count(words: DataFrame, most: int) -> float:
+    """The binary logarithm of the least count that at most ``most`` words reach, in steps
+    of a sixteenth."""
+    step = F.floor(F.log2("n") * 16).alias("step")
+    least = float("inf")
+    for row in words.groupBy(step).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        most -= row["words"]
+        if most < 0:
+            break
+        least = row["step"] / 16
+    return least
+
+
 def _count_exactly(docs: DataFrame, text: str, known: _Known) -> DataFrame:
     """The counts (key, n) of the pairs in ``known``."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
@@ -208,7 +222,7 @@ def _score_pairs(
         short = both & ~often & (own_first < 256) & (own_second < 256)
         yield records(
             int(short.sum()), row=row.take(pa.array(of[short])), times=times[short],
-            key=(a[short] << WORD_BITS) + b[short], own=(own_first[short] << 8) + own_second[short],
+            key=(((own_first << 8) + own_second << 2 * WORD_BITS) + (a << WORD_BITS) + b)[short],
         )
         long = ~often & ~short
         unknown = lambda column, known: pa.array(column[long], mask=known[long])
@@ -237,7 +251,8 @@ def score_documents(
     total = words.where(F.col("word") != int(START)).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")
     ).head()
-    top = counts.where("not pair").orderBy(F.desc("n"), "key").limit(min(common, 1 << WORD_BITS))
+    least = _least_count(words, min(common, (1 << WORD_BITS) - 1))
+    top = counts.where(~F.col("pair") & (F.log2("n") >= least))
     likely = _Known(counts.where(F.col("pair") & (F.col("n") * (2 * FREQUENT) >= total["n"])))
     known = _Known(top), _Known(_count_exactly(docs, text, likely))
     shared = spark.sparkContext.broadcast(known)
@@ -249,15 +264,20 @@ def score_documents(
     row = unused_name(docs, "row")
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
     pairs = numbered.select(row, text).mapInArrow(run, _PAIR)
-    met = pairs.withColumn("n", F.sum("times").over(Window.partitionBy("key")))
+    # The texts' own counts travel in the key, but don't tell pairs apart.
+    key = F.col("key")
+    pair = F.when(key < 0, key).otherwise(key % (1 << 2 * WORD_BITS))
+    met = pairs.repartition(pair).withColumn("pair", pair).withColumn(
+        "n", F.sum("times").over(Window.partitionBy("pair"))
+    )
     n = known[0].n
-    numbers = spark.createDataFrame(pa.table({"number": np.arange(len(n)), "n": n}))
-    for name, number in (("a", F.shiftright("key", WORD_BITS)), ("b", F.col("key") % (1 << WORD_BITS))):
+    numbers = stored(spark.createDataFrame(pa.table({"number": np.arange(len(n)), "n": n})), "numbers")
+    for name, number in (("a", F.shiftright("pair", WORD_BITS)), ("b", F.col("pair") % (1 << WORD_BITS))):
         near = F.broadcast(numbers.toDF(f"number_{name}", f"n_{name}"))
-        met = met.join(near, F.when(F.col("key") >= 0, number) == F.col(f"number_{name}"), "left")
+        met = met.join(near, F.when(key >= 0, number) == F.col(f"number_{name}"), "left")
     # A word that isn't common lowers the score of a pair that others hold, or raises that of
     # one that they don't, by the logarithm of its count in their texts.
-    times, own = F.col("times"), F.col("own")
+    times, own = F.col("times"), F.shiftright(key, 2 * WORD_BITS)
     held = F.col("n") > times
     gain = F.coalesce("gain", -times * (
         F.log(F.col("n_a") - F.shiftright(own, 8)) + F.log(F.col("n_b") - own % 256 + 1)

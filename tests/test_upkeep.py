@@ -115,3 +115,14 @@ def test_repairs_and_firmware_by_hand(spark):
         (2, 1, None, 1, 20, 20, 20.0, 1, 30, 30, 30.0),
         (3, 9, "drift", 0, None, None, None, 0, None, None, None),
     ]
+
+
+def test_firmware_report_counts_times_beyond_any_timestamp_as_malformed(spark):
+    # Payloads made up for this test: nanoseconds, and the ends of what 64 bits hold.
+    sent = ["5 1772323200000", "5 1772323200000000000", f"5 {2**63 - 1}", f"5 {-2**63}", "5 -9223372036854775"]
+    messages = spark.createDataFrame(
+        [(i, "q", at(1), bytearray(text.encode()), '{"fw": "1.2"}') for i, text in enumerate(sent)],
+        "msg_id bigint, queue string, received_at timestamp, payload binary, props string",
+    )
+    sensors = spark.createDataFrame([("q", 1)], "queue string, sensor_id bigint")
+    assert [tuple(r) for r in ops.firmware_quality(messages, sensors).collect()] == [("1.2", 5, 1, 4, 1, 0, 0)]

@@ -4,11 +4,11 @@ A sensor's profile is its mean window average at each time of day (the
 four six-hour windows starting 00:00, 06:00, 12:00 and 18:00 UTC); a
 missing slot takes the sensor's overall mean. Sensors of one kind are
 grouped by k-means (Lloyd's iterations) run for all kinds at once with
-DataFrame operations: each iteration joins every profile with the ``k``
-centroids of its own kind (``k`` rows per sensor, never pairs of sensors),
-keeps the nearest, and averages the members of each cluster. Profiles (one
-row per sensor) and centroids are checkpointed, so readings are read once
-however many iterations there are.
+DataFrame operations: each iteration compares every profile with the ``k``
+centroids of its own kind and averages the members of each cluster. Profiles
+(one row per sensor) are checkpointed, so readings are read once however many
+iterations there are. They stay on the executors: only the centroids, ``k``
+for each kind, pass through the driver.
 Initial centroids are deterministic: the sensors at evenly spaced ranks of
 their kind ordered by overall mean.
 """
@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from eventide.functions.timecols import SIX_HOURS_MS
 from eventide.session import checkpoint_root
@@ -58,17 +59,11 @@ def _initial_centroids(points: DataFrame, group: str, features: list[str], k: in
     return seeds.select(group, "cluster", *features)
 
 
-def _assign(points: DataFrame, centroids: DataFrame, group: str, features: list[str]) -> DataFrame:
-    c = centroids.select(group, "cluster", *[F.col(f).alias(f"_c_{f}") for f in features])
-    pairs = points.join(c, group)
-    d2 = reduce(lambda a, b: a + b, [(F.col(f) - F.col(f"_c_{f}")) ** 2 for f in features])
-    best = pairs.withColumn("_d2", d2).groupBy("_id").agg(
-        F.min(F.struct("_d2", "cluster")).alias("_best")
-    )
-    return points.join(best, "_id").select(
-        *points.columns,
-        F.col("_best.cluster").alias("cluster"),
-        F.sqrt(F.col("_best._d2")).alias("distance"),
+def _nearest(centroids: str, features: list[str]) -> Column:
+    """Squared distance ``d2`` and number ``cluster`` of the nearest in a list of centroids."""
+    d2 = lambda c: reduce(lambda a, b: a + b, [(F.col(f) - c[i]) ** 2 for i, f in enumerate(features)])
+    return F.array_min(
+        F.transform(centroids, lambda c, i: F.struct(d2(c).alias("d2"), i.alias("cluster")))
     )
 
 
@@ -85,26 +80,31 @@ def kmeans_by_group(
     Iterations end when no point changes its cluster. If that takes more than
     ``max_iterations``, a RuntimeError is raised instead of returning unsettled clusters.
     """
-    checkpoint_root(points.sparkSession)
+    spark = points.sparkSession
+    checkpoint_root(spark)
     pts = points.withColumnRenamed(id_col, "_id").checkpoint()
-    centroids = _initial_centroids(pts, group, features, k).checkpoint()
-    pts = pts.withColumn("_before", F.lit(None).cast("int"))
+    centroids: dict[object, list[list[float]]] = {}
+    for seed in sorted(_initial_centroids(pts, group, features, k).collect(), key=lambda r: r["cluster"]):
+        centroids.setdefault(seed[group], []).append([float(seed[f]) for f in features])
+    places = ArrayType(ArrayType(DoubleType()))
+    lists = StructType([pts.schema[group]]).add("_now", places).add("_before", places)
+    before: dict[object, list[list[float]]] = {}
     for _ in range(max_iterations):
-        assigned = _assign(pts, centroids, group, features).checkpoint()
-        if assigned.where(~F.col("cluster").eqNullSafe(F.col("_before"))).isEmpty():
-            return assigned.drop("_before").withColumnRenamed("_id", id_col)
-        moved = assigned.groupBy(group, "cluster").agg(*[F.avg(f).alias(f) for f in features])
-        centroids = (
-            centroids.alias("o")
-            .join(moved.alias("n"), [group, "cluster"], "left")
-            .select(
-                group,
-                "cluster",
-                *[F.coalesce(F.col(f"n.{f}"), F.col(f"o.{f}")).alias(f) for f in features],
-            )
-            .checkpoint()
-        )
-        pts = assigned.withColumn("_before", F.col("cluster")).drop("cluster", "distance")
+        known = spark.createDataFrame([(g, c, before.get(g)) for g, c in centroids.items()], lists)
+        assigned = pts.join(F.broadcast(known), group).withColumns({
+            "_best": _nearest("_now", features), "_was": _nearest("_before", features),
+        }).withColumn("cluster", F.col("_best.cluster"))
+        moved = assigned.groupBy(group, "cluster").agg(
+            *[F.avg(f).alias(f) for f in features],
+            F.count_if(~F.col("cluster").eqNullSafe(F.col("_was.cluster"))).alias("_moves"),
+        ).collect()
+        if not any(r["_moves"] for r in moved):
+            distance = F.sqrt("_best.d2").alias("distance")
+            return assigned.select(*pts.columns, "cluster", distance).withColumnRenamed("_id", id_col)
+        # A cluster without members keeps its centroid.
+        before, centroids = centroids, {g: list(c) for g, c in centroids.items()}
+        for r in moved:
+            centroids[r[group]][r["cluster"]] = [r[f] for f in features]
     raise RuntimeError(f"clusters still change after {max_iterations} iterations")
 
 

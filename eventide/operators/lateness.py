@@ -21,8 +21,9 @@ it. So
 The join is salted: each reading goes to (sensor, window, hash(msg_id) mod
 ``salt_buckets``) and the small window table is repeated once per salt, so
 a sensor window holding a third of all readings is spread over that many
-tasks; adaptive execution may still turn it into a broadcast join when the
-window table is measured small.
+tasks. It is always a sort-merge join: Spark measures the window table before
+it is repeated, so it would broadcast one of many times the size it allows,
+all of which the driver has to hold.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def mark_late(
         "_salt",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(int(salt_buckets) - 1).cast("bigint"))),
     )
-    joined = windowed.withColumn("_salt", salt).join(salted, [*keys, "_salt"], "inner").drop("_salt")
+    joined = windowed.withColumn("_salt", salt).join(salted.hint("merge"), [*keys, "_salt"]).drop("_salt")
     is_late = F.coalesce(arrival_rank() > F.col("closed_by"), F.lit(False))
     return joined.select(
         *[c for c in windowed.columns],

@@ -54,3 +54,16 @@ def test_unsettled_clusters_raise_an_error(spark):
     df = spark.createDataFrame([(i, "a", float(i * i)) for i in range(40)], "id INT, grp STRING, x DOUBLE")
     with pytest.raises(RuntimeError):
         kmeans_by_group(df, "id", "grp", ["x"], k=3, max_iterations=1)
+
+
+def test_iterations_take_few_jobs(spark):
+    """Points aren't stored or joined with each other anew in each iteration."""
+    df = spark.createDataFrame([(i, "a", float(i * i)) for i in range(200)], "id INT, grp STRING, x DOUBLE")
+    context = spark.sparkContext
+    context.setJobGroup("clusters", "k-means of one group")
+    try:
+        assert kmeans_by_group(df, "id", "grp", ["x"], k=3).count() == 200
+        jobs = len(context.statusTracker().getJobIdsForGroup("clusters"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 60

@@ -100,3 +100,14 @@ def test_repartitioning_changes_nothing(spark):
     base = answer(messages, 16)
     assert answer(messages.repartition(7), 16) == base
     assert answer(messages.repartition(3, "queue"), 5) == base
+
+
+def test_repeated_window_table_is_not_broadcast(spark):
+    readings = spark.range(1000).selectExpr(
+        "id as msg_id", "id % 7 as sensor_id", "timestamp_seconds(id * 600) as ts",
+        "cast(id as int) as value", "timestamp_seconds(id * 600 + 5) as received_at",
+    )
+    marked = lateness.classify_lateness(readings)
+    assert len(marked.collect()) == 1000
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

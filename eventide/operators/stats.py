@@ -88,11 +88,13 @@ def with_avg(df: DataFrame) -> DataFrame:
     return df.withColumn("avg", (F.col("sum") / F.col("count")).cast("double"))
 
 
-def running_window_stats(classified: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+def running_window_stats(classified: DataFrame, block_ms: int = DEFAULT_BLOCK_MS * 60) -> DataFrame:
     """For each on-time reading, the statistics of its window so far in arrival order.
 
     Computed with a two-level prefix (blocks of arrivals, then a scan within a
-    block), so a busy window is spread over many tasks.
+    block), so a busy window is spread over several tasks. Most sensors send a
+    reading every few minutes, so blocks of an hour sum up many readings; those
+    of a minute would be as many as the readings, and shuffled like them.
     """
     keys = ["sensor_id", "window_start"]
     running = prefix_aggregate(

@@ -36,6 +36,14 @@ def _open(
     return stream_table(spark, source, name, max_files_per_trigger)
 
 
+def _new_messages(stream: DataFrame) -> DataFrame:
+    """Each message once, with only the columns that readings and rejects are made of.
+
+    All columns that are left go through a shuffle, and the others hold most of the bytes.
+    """
+    return stream.select("msg_id", "queue", "received_at", "payload").dropDuplicates(["msg_id"])
+
+
 def _start(stream: DataFrame, work: Callable, checkpoint: str, available_now: bool):
     """Run ``work`` on each micro-batch: of what has arrived by now, or until stopped."""
     writer = stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
@@ -69,7 +77,7 @@ def start_sensor_stream(
     """
     stream = _open(spark, source, "queue_messages", max_files_per_trigger)
     work = SensorStreamBatch(spark, sensors, out, length_ms, sink, derived, follow, part_days)
-    return _start(stream.dropDuplicates(["msg_id"]), work, checkpoint, available_now)
+    return _start(_new_messages(stream), work, checkpoint, available_now)
 
 
 def statistics_table(spark: SparkSession, out: str) -> DataFrame:
@@ -158,7 +166,7 @@ def start_message_ingest(
     """Start the continuous ingest over ``source``, a landing folder or a stream."""
     stream = _open(spark, source, "queue_messages", max_files_per_trigger)
     work = IngestBatch(sensors, out)
-    return _start(stream.dropDuplicates(["msg_id"]), work, checkpoint, available_now)
+    return _start(_new_messages(stream), work, checkpoint, available_now)
 
 
 def ingested_readings(spark: SparkSession, out: str) -> DataFrame:
@@ -349,7 +357,7 @@ def start_ingest_monitor(
     raw = _open(spark, source, "queue_messages", max_files_per_trigger)
     rows_q = _start(raw, RowCountBatch(out), os.path.join(checkpoint, "rows"), available_now)
     msgs_q = _start(
-        raw.dropDuplicates(["msg_id"]),
+        _new_messages(raw),
         MessageCountBatch(sensors, out),
         os.path.join(checkpoint, "messages"),
         available_now,

@@ -12,7 +12,7 @@ import pytest
 from eventide.operators import lateness, stats
 from eventide.plans.core import readings_of
 from eventide.plans.jobs import LATE_TEXT_SQL, READINGS_TEXT_SQL
-from eventide.sources.tables import read_table, stream_table, table_path
+from eventide.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from eventide.streaming import alerts, sensor_state
 from eventide.streaming import jobs as sj
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -227,3 +227,13 @@ def test_alert_runs_by_hand(spark):
         (1, hour(1), hour(4), hour(5), 2, -1, 12), (1, hour(6), hour(6), None, 1, 0, 10),
         (2, hour(1), hour(1), None, 1, -5, 1),
     ]
+
+
+def test_streams_shuffle_only_the_columns_they_use(spark):
+    at = datetime.datetime(2026, 3, 1)
+    messages = spark.createDataFrame(
+        [(i, "q", at, False, 4, bytearray(b"5 1772323200000"), "{}") for i in (1, 2, 2)], SCHEMAS["queue_messages"]
+    )
+    once = sj._new_messages(messages)
+    assert once.columns == ["msg_id", "queue", "received_at", "payload"]
+    assert sorted(r["msg_id"] for r in once.collect()) == [1, 2]

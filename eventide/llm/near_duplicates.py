@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import stored, unused_name, with_results
@@ -194,6 +194,29 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return roots if more.isEmpty() else connected_components(links.union(more))
 
 
+def _marks(numbers: DataFrame) -> DataFrame:
+    """Bitmaps in which each ``number`` has one bit."""
+    return numbers.groupBy(F.bitmap_bucket_number("number").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")
+    )
+
+
+def _by_mark(rows: DataFrame, number: Column, marks: DataFrame, marked: bool) -> DataFrame:
+    """The ``rows`` whose ``number`` is in ``marks``, or isn't. They stay where they are;
+    only the bitmaps are sent to all executors."""
+    block, bits = (unused_name(rows, name) for name in ("block", "bits"))
+    place = F.bitmap_bit_position(number)
+    byte = F.substring(bits, (place / 8).cast("int") + 1, F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (place % 8).cast("int"))
+    return (
+        rows.join(
+            F.broadcast(marks.toDF(block, bits)), F.bitmap_bucket_number(number) == F.col(block), "left"
+        )
+        .where(F.coalesce(bit == 1, F.lit(False)) == marked)
+        .drop(block, bits)
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     keep: list[str] | None = None,
@@ -253,7 +276,16 @@ def near_duplicates(
     wanted = members.select("node").distinct().join(nodes, "node").select(
         F.col("first.id").alias("wanted")
     )
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    wanted = stored(wanted, "wanted")
+    # Hashes of ids leave out most other texts before the join moves them.
+    places = F.lit(16 * max(1, wanted.count()))
+    hashed = lambda name: F.pmod(F.xxhash64(name), places)
+    source = _by_mark(
+        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")),
+        hashed("id"),
+        _marks(wanted.select(hashed("wanted").alias("number"))),
+        True,
+    )
     sets = with_results(
         source.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi"),
         "text",
@@ -261,7 +293,8 @@ def near_duplicates(
         "node bigint, shingles array<bigint>",
         whole_batches=True,
     )
-    sets = sets.where("node is not null").select("node", "shingles").dropDuplicates(["node"])
+    # A filter on ``node`` would be moved below the join, and hash all texts there.
+    sets = sets.select("node", "shingles").dropDuplicates(["node"])
     roots = _links(members, stored(sets, "sets"), percent)
 
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -286,7 +319,8 @@ def near_duplicates(
 
 def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Keep one row of each group of near duplicates, with all its columns."""
-    held = unused_name(docs, "held")
-    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias(held))
-    found = near_duplicates(packed, keep=[held], percent=percent)
-    return found.where("is_first").select(f"{held}.*")
+    row = unused_name(docs, "place")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(numbered.select("doc_id", "text", row), keep=[row], percent=percent)
+    others = stored(_marks(found.where("not is_first").select(F.col(row).alias("number"))), "others")
+    return _by_mark(numbered, F.col(row), others, False).drop(row)

@@ -50,6 +50,23 @@ def test_near_duplicates(spark, docs, texts):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_texts_stay_in_place(spark, texts, capsys):
+    """Dropping near duplicates shuffles no whole rows, however large the tables are."""
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    docs = docs.withColumns({"block": F.lit(1), "bits": F.lit("x"), "place": F.lit(2)})
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = without_near_duplicates(docs)
+        capsys.readouterr()
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert "Scan parquet" in plan and "Exchange hashpartitioning" not in plan
+        assert kept.columns == docs.columns and kept.count() == plain_groups(texts)[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+
+
 def test_near_duplicates_in_a_chain(spark):
     # Made up: each text changes the one before, so that the ends are unlike the middle.
     words = [f"w{k}" for k in range(120)]

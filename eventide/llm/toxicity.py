@@ -45,6 +45,19 @@ def _words(text: str) -> Column:
     return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}']+"))
 
 
+def _unnamed(rows: DataFrame, vector: str, size: int) -> DataFrame:
+    """``rows`` whose column ``vector`` has a size, but no name for each entry.
+
+    Every plan, task and file of these rows would repeat all the names.
+    """
+    return rows.withMetadata(vector, {"ml_attr": {"num_attrs": size}})
+
+
+def _bags(rows: DataFrame, words: CountVectorizerModel) -> DataFrame:
+    """Replace ``words`` by ``bag``, the vector of those that the model knows."""
+    return _unnamed(words.transform(rows).drop("words"), "bag", len(words.vocabulary))
+
+
 def _probability(rows: DataFrame, model: LogisticRegressionModel, k: int) -> DataFrame:
     """Add ``p<k>``; the model reads ``x<k>``."""
     scored = model.transform(rows)
@@ -56,7 +69,8 @@ def _probability(rows: DataFrame, model: LogisticRegressionModel, k: int) -> Dat
 def _inputs(rows: DataFrame, k: int) -> DataFrame:
     """Add ``x<k>``: the words, and the probabilities of the categories before."""
     columns = ["bag", *(f"p{j}" for j in range(k))]
-    return VectorAssembler(inputCols=columns, outputCol=f"x{k}").transform(rows)
+    made = VectorAssembler(inputCols=columns, outputCol=f"x{k}").transform(rows)
+    return _unnamed(made, f"x{k}", rows.schema["bag"].metadata["ml_attr"]["num_attrs"] + k)
 
 
 def _threshold(rows: DataFrame, k: int) -> float:
@@ -90,7 +104,7 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
     words = CountVectorizer(
         inputCol="words", outputCol="bag", vocabSize=VOCABULARY, minDF=FEWEST_DOCUMENTS, binary=True
     ).fit(known)
-    rows = words.transform(known).drop("words")
+    rows = _bags(known, words)
     models, thresholds = [], []
     for k, category in enumerate(categories):
         rows = stored(_inputs(rows, k).coalesce(PARTITIONS), "inputs")
@@ -122,7 +136,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, keep: list[str]) -> Da
     made = [f"{kind}_{c}" for c in chain.categories for kind in ("p", "is")]
     held = unused_name(docs, "held")
     packed = docs.select(F.struct(*keep).alias(held), _words("text").alias("words"))
-    rows = chain.words.transform(packed).drop("words")
+    rows = _bags(packed, chain.words)
     for k, model in enumerate(chain.models):
         rows = _probability(_inputs(rows, k), model, k).drop(f"x{k}")
     results = {

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import quality_rules as quality
-from eventide.llm import sharding, warc
+from eventide.llm import sharding, toxicity, warc
+from eventide.llm.batches import stored
 from eventide.llm.components import connected_components
 from eventide.llm.language_model import BACKOFF, score_documents
 from eventide.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -258,6 +259,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_toxicity(empty, chain, ["doc_id"]).count() == 2
 
 
+def test_word_vectors_do_not_name_their_entries(spark, monkeypatch):
+    """Else every plan and file of the training would hold the whole vocabulary many times."""
+    schemas = []
+    keep = lambda df, name: schemas.append(df.schema.json()) or stored(df, name)
+    monkeypatch.setattr(toxicity, "stored", keep)
+    rows = [(prose(k, 40), k % 2) for k in range(600)]
+    docs = spark.createDataFrame(rows, "text string, insult int")
+    words = train_chain(docs, ["insult"]).words.vocabulary
+    assert len(words) > 10 and len(schemas) == 3
+    assert not any(f'"{word}"' in schema or "bag_0" in schema for word in words for schema in schemas)
+
+
 def test_labelled_documents_are_read_in_all_partitions(spark):
     task = F.translate(F.spark_partition_id().cast("string"), "0123456789", "abcdefghij")
     rows = spark.range(0, 480, 1, 12).select(

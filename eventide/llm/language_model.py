@@ -6,232 +6,147 @@ the corpus counts, but a text is scored by what all others hold: its own counts
 subtracted first. One is added to a word's count where its own share is taken, so that
 words of no other text have a score too, the lowest.
 
-The documents' pairs are shuffled once, by pair, and counted where they meet. Each text is
-scored first as if no other held its pairs; a pair that another holds then corrects that.
-Common words have numbers, and two of them with the text's own counts make a short record;
-the counts of other words are looked up by a join. Frequent pairs, of which there can only
-be a bounded number, are counted first and scored without a shuffle, so that no task meets
-all of one.
-
-Words and pairs are told apart by 64-bit hashes.
+Some megabytes of texts make a block. Each block counts its words and pairs and sends every
+distinct one once, with its count, to where those of all blocks are added up. The sums come
+back in the same order, without the words, and meet the block's texts. So what is shuffled
+grows with the texts, and a word or pair that is in all of them comes once from each block.
+
+Words and pairs are told apart by 63-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import stored, unused_name
+from eventide.llm.batches import slices, unused_name
 from eventide.llm.shingles import hashed_words
 
 BACKOFF = 0.4
 
-#: A pair is frequent if it makes up at least one in so many of all pairs.
-FREQUENT = 100_000
-
-#: Words that every worker knows. The words of frequent pairs are among them, as they can't
-#: be more than 2 * FREQUENT; and their numbers take up to ``WORD_BITS`` bits.
-COMMON = 500_000
-WORD_BITS = 20
+#: Bytes of text that are counted in common, in a block, on average; and its most texts.
+COMMON = 1 << 23
+BLOCK_ROWS = 1 << 16
 
-#: Distinct words or pairs that a task sums up before it passes them on.
-SUMMED = 2_000_000
+#: Sums are taken in parts, by the first bits of the hashes: one part for so many bytes of
+#: text, but at least 2 ** ``LEAST_BITS``.
+PART_BYTES = 1 << 24
+LEAST_BITS = 8
 
 #: Joins two numbers to one key, modulo 2^64.
-_SPREAD = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
-#: The sign bit, set in keys that are hashes.
-_HASHED = np.int64(-1 << 63)
+#: The last bit, set in the keys of words only.
+_WORD = np.uint64(1)
 
-#: Stands before each text's first word, and is counted as a word where pairs begin.
-START = np.int64(0x5354415254)
-
-#: What a document's pair carries through the shuffle. For two common words, which appear
-#: under 256 times in the text, ``key`` holds their numbers and, above them, these counts. For
-#: others it is a negative hash; ``gain`` is what the common one of the words adds if other
-#: texts hold the pair, and ``first`` and ``second`` are set where a word isn't common. The
-#: last three columns are for each text's own record: its first score, the words in it that
-#: follow as in other texts, and all its words. Columns that differ from record to record
-#: stand together, as they compress better so.
-_PAIR = (
-    "times bigint, key bigint, row bigint, gain double, first bigint, "
-    "own_first bigint, second bigint, own_second bigint, score double, followed bigint, "
-    "n_words bigint"
-)
+#: Stands before each text's first word. It is counted, but not as a word.
+START = np.uint64(0x5354415254)
 
 
 def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first * _SPREAD + second
+    return (first * _SPREAD + second) & ~_WORD
 
 
 def _pairs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each chunk: the word before each word, the word, and where each text's begin."""
-    for hashes, first in hashed_words(texts):
-        words = hashes.view(np.int64)
+    """For some texts at a time: the word before each word, the word, and where each text's
+    begin."""
+    for words, first in hashed_words(texts):
         before = np.roll(words, 1)
         before[first[:-1][np.diff(first) > 0]] = START
         yield before, words, first
 
 
-class _Summed:
-    """How often each key came, merged as they come."""
-
-    def __init__(self) -> None:
-        self.parts, self.size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+def _count(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all words and pairs, and how often each comes."""
+    keys = [np.empty(0, np.uint64)]
+    for before, words, _ in _pairs(texts):
+        keys += words | _WORD, _key(before, words), before[before == START]
+    return np.unique(np.concatenate(keys), return_counts=True)
 
-    def add(self, keys: np.ndarray) -> None:
-        self.parts.append(np.unique(keys, return_counts=True))
-        self.size += len(self.parts[-1][0])
 
-    def take(self, share: int | None = None) -> pa.RecordBatch:
-        """All counts so far, which start anew; with ``share``, only those of keys that make
-        up at least one in so many."""
-        keys, n = (np.concatenate(part) for part in zip(*self.parts))
-        self.parts, self.size = self.parts[:1], 0
-        found, to = np.unique(keys, return_inverse=True)
-        total = np.bincount(to, n, len(found)).astype(np.int64)
-        if share:
-            enough = total * share >= total.sum()
-            found, total = found[enough], total[enough]
-        pair = np.full(len(found), share is not None)
-        return pa.RecordBatch.from_arrays([*map(pa.array, (pair, found, total))], ["pair", "key", "n"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers, all their first bytes first: these compress better, as most of the
+    last bytes are 0."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _count(docs: DataFrame, text: str) -> DataFrame:
-    """Counts (pair, key, n) of all words, and at least half of those of frequent pairs.
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
-    Each task leaves out pairs that are rare in what it has just summed up. Over all tasks
-    that is less than one in 2 * ``FREQUENT`` of all pairs, for any pair.
-    """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = _Summed(), _Summed()
-        for batch in batches:
-            for before, ids, first in _pairs(batch.column(0).to_pylist()):
-                words.add(np.append(ids, before[before == START]))
-                pairs.add(_key(before, ids))
-                if words.size > SUMMED:
-                    yield words.take()
-                if pairs.size > SUMMED:
-                    yield pairs.take(2 * FREQUENT)
-        yield words.take()
-        yield pairs.take(2 * FREQUENT)
-
-    counts = docs.select(text).mapInArrow(run, "pair boolean, key bigint, n bigint")
-    return counts.groupBy("pair", "key").agg(F.sum("n").alias("n"))
-
-
-class _Known:
-    """Sorted keys with a number for each."""
-
-    def __init__(self, counts: DataFrame) -> None:
-        rows = counts.select("key", "n").toPandas().sort_values("key")
-        self.keys, self.n = (np.append(rows[c].to_numpy(np.int64), 0) for c in ("key", "n"))
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``keys`` are known, and the places of all."""
-        at = np.searchsorted(self.keys[:-1], keys)
-        return (self.keys[at] == keys) & (at < len(self.keys) - 1), at
-
-
-def _least_count(words: DataFrame, most: int) -> float:
-    """The binary logarithm of the least count that at most ``most`` words reach, in steps
-    of a sixteenth."""
-    step = F.floor(F.log2("n") * 16).alias("step")
-    least = float("inf")
-    for row in words.groupBy(step).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
-        most -= row["words"]
-        if most < 0:
-            break
-        least = row["step"] / 16
-    return least
-
-
-def _count_exactly(docs: DataFrame, text: str, known: _Known) -> DataFrame:
-    """The counts (key, n) of the pairs in ``known``."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        n = np.zeros(len(own.keys), np.int64)
-        for batch in batches:
-            for before, ids, _ in _pairs(batch.column(0).to_pylist()):
-                found, at = own.find(_key(before, ids))
-                n += np.bincount(at[found], minlength=len(n))
-        yield pa.RecordBatch.from_arrays([pa.array(own.keys[:-1]), pa.array(n[:-1])], ["key", "n"])
-
-    counts = docs.select(text).mapInArrow(run, "key bigint, n bigint")
-    return counts.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct key first occurs, and for every key how often it does."""
-    _, at, to, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return np.sort(at), n[to]
-
-
-def _score_pairs(
-    rows: pa.Array, texts: Iterable[str | None], words: _Known, frequent: _Known
-) -> Iterator[pa.RecordBatch]:
-    """Each text's score, as if no other text held its rare pairs, and then these pairs.
-
-    The share of all words that a word without a known predecessor is measured by comes last.
-    """
-    names = [field.split()[0] for field in _PAIR.split(", ")]
-
-    def records(n: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-        made = {"times": np.zeros(n, np.int64)} | columns
-        arrays = [pa.array(made[c]) if c in made else pa.nulls(n, pa.int64()) for c in names]
-        floats = {"gain", "score"}
-        return pa.RecordBatch.from_arrays(
-            [a.cast(pa.float64()) if c in floats else a for c, a in zip(names, arrays)], names
+def _block_counts(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """For each block of (block, text) its counts, in a row for each part of the keys, even
+    an empty one."""
+    parts = np.arange(1 << bits)
+    borders = parts[1:].astype(np.uint64) << np.uint64(64 - bits)
+    rows = (
+        row for batch in batches for some in slices(batch)
+        for row in zip(*(column.to_pylist() for column in some.columns))
+    )
+    for block, texts in groupby(rows, itemgetter(0)):
+        keys, n = _count(text for _, text in texts)
+        at = np.searchsorted(keys, borders)
+        steps = [_packed(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, at)]
+        counts = [_packed(own) for own in np.split(n, at)]
+        yield pa.RecordBatch.from_pydict(
+            {"block": np.full(len(parts), block), "part": parts, "keys": steps, "n": counts}
         )
 
-    done = 0
-    for before, ids, first in _pairs(texts):
-        count = len(first) - 1
-        row = rows[done : done + count]
-        done += count
+
+def _add_up(counts: pa.Table) -> pa.Table:
+    """For each block's keys of one part, how often they come in all blocks; and, for the
+    whole part, the number of words plus that of distinct words."""
+    keys = [np.cumsum(_unpacked(steps), dtype=np.uint64) for steps in counts["keys"].to_pylist()]
+    n = np.concatenate([_unpacked(own) for own in counts["n"].to_pylist()])
+    found, to = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(to, n, len(found)).astype(np.uint64)
+    word = (found & _WORD) > 0
+    sums = np.split(total[to], np.cumsum([len(own) for own in keys])[:-1])
+    return pa.table({
+        "block": counts["block"], "part": counts["part"], "n": [*map(_packed, sums)],
+        "words": np.full(len(keys), int(total[word].sum()) + int(word.sum())),
+    })
+
+
+def _repeats(keys: np.ndarray) -> np.ndarray:
+    """For every key, how often it comes."""
+    _, to, n = np.unique(keys, return_inverse=True, return_counts=True)
+    return n[to]
+
+
+def _score_block(docs: pa.Table, sums: pa.Table) -> pa.Table:
+    """The scores of a block's texts by the sums for its keys."""
+    texts = docs["text"].to_pylist()
+    sums = sums.sort_by("part")
+    keys, _ = _count(texts)
+    n = np.concatenate([_unpacked(own) for own in sums["n"].to_pylist()]).astype(np.int64)
+    all_words = sum(sums["words"].to_pylist())
+    find = lambda wanted: n[np.searchsorted(keys, wanted)]
+    sizes, scores = [], []
+    for before, words, first in _pairs(texts):
         n_words = np.diff(first)
-        of = np.repeat(np.arange(count), n_words)
-        _, own_second = _repeats(_key(ids, of))
-        own_first = np.where(before == START, 1, np.roll(own_second, 1))
-        one, times = _repeats(_key(_key(before, ids), of))
-        before, ids, of, times, own_first, own_second = (
-            c[one] for c in (before, ids, of, times, own_first, own_second)
-        )
-        (first_known, a), (second_known, b) = words.find(before), words.find(ids)
-        follows = np.where(first_known, np.log(np.maximum(words.n[a] - own_first, 1)), 0)
-        alone = np.where(second_known, np.log(np.maximum(words.n[b] - own_second + 1, 1)), 0)
-        key, both = _key(before, ids), first_known & second_known
-
-        often, at = frequent.find(key)
-        often &= both
-        others = frequent.n[at] - times
-        shared = often & (others > 0)
-        score = np.where(shared, np.log(np.where(shared, others, 1)) - follows, alone)
-        yield records(
-            count, row=row, key=_key(np.asarray(row), START) | _HASHED,
-            score=np.bincount(of, times * score, count), n_words=n_words,
-            followed=np.bincount(of, times * shared, count).astype(np.int64),
-        )
-        short = both & ~often & (own_first < 256) & (own_second < 256)
-        yield records(
-            int(short.sum()), row=row.take(pa.array(of[short])), times=times[short],
-            key=(((own_first << 8) + own_second << 2 * WORD_BITS) + (a << WORD_BITS) + b)[short],
-        )
-        long = ~often & ~short
-        unknown = lambda column, known: pa.array(column[long], mask=known[long])
-        yield records(
-            int(long.sum()), row=row.take(pa.array(of[long])), times=times[long],
-            key=key[long] | _HASHED, gain=(-times * (follows + alone))[long],
-            first=unknown(before, first_known), own_first=unknown(own_first, first_known),
-            second=unknown(ids, second_known), own_second=unknown(own_second, second_known),
-        )
+        of = np.repeat(np.arange(len(n_words)), n_words)
+        text = of.astype(np.uint64)
+        pair = _key(before, words)
+        # What the other texts hold.
+        alone = find(words | _WORD) - _repeats(words * _SPREAD + text)
+        both = find(pair) - _repeats(pair * _SPREAD + text)
+        begins = before == START
+        ahead = np.roll(alone, 1)
+        ahead[begins] = find(before[begins]) - 1
+        score = np.log(np.where(
+            both > 0, both / np.maximum(ahead, 1), BACKOFF * (alone + 1) / (all_words - n_words[of])
+        ))
+        sizes.append(n_words)
+        scores.append(np.bincount(of, score, len(n_words)) / np.maximum(n_words, 1))
+    size, score = np.concatenate(sizes), np.concatenate(scores)
+    return pa.table({"row": docs["row"], "size": size, "score": pa.array(score, mask=size == 0)})
 
 
 def score_documents(
@@ -245,69 +160,29 @@ def score_documents(
     way to the scores, not them. ``docs`` is read several times and must give its rows in the
     same order each time, as stored tables do.
     """
-    spark = docs.sparkSession
-    counts = stored(_count(docs, text), "counts")
-    words = counts.where("not pair").select(F.col("key").alias("word"), "n")
-    total = words.where(F.col("word") != int(START)).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")
+    size = docs.agg(
+        F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")
     ).head()
-    least = _least_count(words, min(common, (1 << WORD_BITS) - 1))
-    top = counts.where(~F.col("pair") & (F.log2("n") >= least))
-    likely = _Known(counts.where(F.col("pair") & (F.col("n") * (2 * FREQUENT) >= total["n"])))
-    known = _Known(top), _Known(_count_exactly(docs, text, likely))
-    shared = spark.sparkContext.broadcast(known)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _score_pairs(batch.column(0), batch.column(1).to_pylist(), *shared.value)
+    rows = min(BLOCK_ROWS, max(1, common * size["rows"] // max(1, size["bytes"])))
+    bits = max(LEAST_BITS, (size["bytes"] // PART_BYTES).bit_length())
+    # As many tasks as the texts need, so that none grows with them.
+    tasks = 1 + size["bytes"] // COMMON
 
     row = unused_name(docs, "row")
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    pairs = numbered.select(row, text).mapInArrow(run, _PAIR)
-    # The texts' own counts travel in the key, but don't tell pairs apart.
-    key = F.col("key")
-    pair = F.when(key < 0, key).otherwise(key % (1 << 2 * WORD_BITS))
-    met = pairs.repartition(pair).withColumn("pair", pair).withColumn(
-        "n", F.sum("times").over(Window.partitionBy("pair"))
-    )
-    n = known[0].n
-    numbers = stored(spark.createDataFrame(pa.table({"number": np.arange(len(n)), "n": n})), "numbers")
-    for name, number in (("a", F.shiftright("pair", WORD_BITS)), ("b", F.col("pair") % (1 << WORD_BITS))):
-        near = F.broadcast(numbers.toDF(f"number_{name}", f"n_{name}"))
-        met = met.join(near, F.when(key >= 0, number) == F.col(f"number_{name}"), "left")
-    # A word that isn't common lowers the score of a pair that others hold, or raises that of
-    # one that they don't, by the logarithm of its count in their texts.
-    times, own = F.col("times"), F.shiftright(key, 2 * WORD_BITS)
-    held = F.col("n") > times
-    gain = F.coalesce("gain", -times * (
-        F.log(F.col("n_a") - F.shiftright(own, 8)) + F.log(F.col("n_b") - own % 256 + 1)
-    ), F.lit(0.0))
-    parts = met.select(
-        "row", "n_words",
-        (F.coalesce("score", F.lit(0.0)) + F.when(
-            held & (times > 0), times * F.log(F.col("n") - times) + gain
-        ).otherwise(0.0)).alias("score"),
-        F.coalesce("followed", F.when(held, times), F.lit(0)).alias("followed"),
-        F.when(held, F.col("first")).otherwise(F.col("second")).alias("word"),
-        F.when(held, F.col("own_first")).otherwise(F.col("own_second") - 1).alias("own"),
-        F.when(held, -times).otherwise(times).alias("power"),
-    )
-    sums = stored(
-        parts.groupBy("row", "word", "own")
-        .agg(*(F.sum(c).alias(c) for c in ("score", "power", "followed", "n_words"))), "scores",
+    block = F.floor(F.col(row) / rows).alias("block")
+    counts = numbered.select(block, text).mapInArrow(
+        lambda batches: _block_counts(batches, bits), "block bigint, part bigint, keys binary, n binary"
     )
-    looked_up = sums.where("word is not null").join(words, "word").withColumn(
-        "score", F.col("score") + F.col("power") * F.log(F.col("n") - F.col("own"))
+    sums = counts.repartition(tasks, "part").groupBy("part").applyInArrow(
+        _add_up, "block bigint, part bigint, n binary, words bigint"
     )
-    columns = ["row", "score", "followed", "n_words"]
-    scores = sums.where("word is null").select(columns).unionByName(looked_up.select(columns))
-    scores = scores.groupBy("row").agg(
-        F.sum("score").alias("score"), F.sum("followed").alias("followed"), F.sum("n_words").alias("all_words")
+    texts = numbered.select(block, F.col(row).alias("row"), F.col(text).alias("text"))
+    texts, sums = (df.repartition(tasks, "block").groupBy("block") for df in (texts, sums))
+    scores = texts.cogroup(sums).applyInArrow(
+        _score_block, "row bigint, size bigint, score double"
     )
-    share = F.lit(BACKOFF) / (F.lit(sum(total)) - F.col("all_words"))
-    score = F.col("score") + (F.col("all_words") - F.col("followed")) * F.log(share)
     kept = F.struct(*(c for c in keep if c not in ("n_words", "log_score"))).alias("kept")
-    return numbered.select(F.col(row).alias("row"), kept).join(scores, "row", "left").select(
-        "kept.*", F.col("all_words").alias("n_words"),
-        F.try_divide(score, "all_words").alias("log_score"),
+    return numbered.select(F.col(row).alias("row"), kept).join(scores, "row").select(
+        "kept.*", F.col("size").alias("n_words"), F.col("score").alias("log_score")
     )

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from math import log
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from eventide.llm import quality_rules as quality
 from eventide.llm import sharding, toxicity, warc
 from eventide.llm.batches import stored
 from eventide.llm.components import connected_components
-from eventide.llm.language_model import BACKOFF, score_documents
+from eventide.llm.language_model import BACKOFF, _block_counts, score_documents
 from eventide.llm.near_duplicates import near_duplicates, without_near_duplicates
 from eventide.llm.toxicity import score_toxicity, train_chain
 from tests.conftest import data_dir
@@ -242,6 +243,31 @@ def test_garbage_scores_below_prose(spark):
     assert scored.orderBy("log_score").head()["doc_id"] == 200
 
 
+def test_scores_after_a_word_that_one_text_repeats(spark):
+    # Made up: the long text of other words makes all pairs rare.
+    rows = ["a " * 300 + "b", "a b", " ".join(map(str, range(500_000)))]
+    scored = score_documents(spark.createDataFrame([(t,) for t in rows], "text string"), ["text"])
+    found = {r["text"]: r["log_score"] for r in scored.where("n_words < 1000").collect()}
+    assert found["a b"] == pytest.approx((log(1 / 2) + log(1 / 300)) / 2)
+
+
+def test_scores_among_many_texts_without_words(spark):
+    docs = spark.range(0, 200_000, 1, 4).selectExpr("id", "if(id % 99999 = 0, 'a b', null) AS text")
+    scored = score_documents(docs, ["id"])
+    assert scored.where("n_words = 0 and log_score is null").count() == 199_997
+    # Each "a" begins a text, as in both others, and "b" follows it.
+    assert [r["log_score"] for r in scored.where("n_words = 2").collect()] == [0.0] * 3
+
+
+def test_blocks_send_each_word_and_pair_once():
+    texts = [prose(k % 500, 100) for k in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"block": [7] * len(texts), "text": texts})
+    sent = pa.Table.from_batches(_block_counts([batch], 8))
+    pairs = {pair for text in texts[:500] for pair in zip(["", *text.split()], text.split())}
+    packed = b"".join(sent["keys"].to_pylist() + sent["n"].to_pylist())
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 8 * len(pairs)
+
+
 def test_toxicity_on_held_out_documents(spark):
     # The insults and threats are made up for the test.
     def text(k):
